@@ -1,0 +1,43 @@
+"""Text cleaning and typed parsing of ERP text fields.
+
+ERP extracts send numbers as text (``'120.000'``), flags as booleans or text,
+and missing values both as NULL and as blank strings.  These helpers turn
+blank text into NULL and parse with ``try_cast`` so that a bad value becomes
+NULL instead of failing the job under ANSI mode.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _c(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def blank_to_null(c: str | Column) -> Column:
+    """The value as given, or NULL when it is empty or only spaces."""
+    c = _c(c)
+    return F.when(F.trim(c) != "", c)
+
+
+def parse_double(c: str | Column) -> Column:
+    """Text number to double; blank or unparsable text gives NULL."""
+    return blank_to_null(c).try_cast("double")
+
+
+def parse_int(c: str | Column) -> Column:
+    """Text integer to int; blank or unparsable text gives NULL."""
+    return F.trim(blank_to_null(c)).try_cast("int")
+
+
+def parse_long(c: str | Column) -> Column:
+    """Text integer to bigint; blank or unparsable text gives NULL."""
+    return F.trim(blank_to_null(c)).try_cast("bigint")
+
+
+def parse_bool_text(c: str | Column) -> Column:
+    """``true``/``false`` in any letter case to a boolean, anything else NULL."""
+    v = F.lower(F.trim(_c(c)))
+    return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
