@@ -2,7 +2,7 @@
 
 from proculus.operators.dedupe import keep_first, latest_first, sort_key
 from proculus.operators.fx import bounded_broadcast, usd_rates, with_usd_rate
-from proculus.operators.ranking import rank_and_running_total
+from proculus.operators.ranking import rank_and_running_total, top_n_per_group
 from proculus.operators.shaping import null_safe_join, stack_metrics, top_k, with_total
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "sort_key",
     "stack_metrics",
     "top_k",
+    "top_n_per_group",
     "usd_rates",
     "with_total",
     "with_usd_rate",

@@ -76,3 +76,18 @@ def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges:
         (F.col("_off_s") + F.col("_run")).alias(running_col),
         F.col("_total").alias(total_col),
     )
+
+
+def top_n_per_group(df: DataFrame, groups: list[str], order: list, n: int, *,
+                    rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, numbered 1..n in ``rank_col``.
+
+    ``row_number() <= n`` over a window is planned with a partial
+    ``WindowGroupLimit`` before the shuffle (``n`` at most
+    ``spark.sql.optimizer.windowGroupLimitThreshold``): each map task forwards
+    only its own best ``n`` rows per group, so a group holding a third of all
+    rows sends ``n`` rows per task, not the whole group.  ``order`` should be a
+    total order so the numbering is deterministic.
+    """
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
