@@ -47,6 +47,11 @@ def purchase_order_headers(headers: DataFrame) -> DataFrame:
     """Current header per PO: needs a PO number and a vendor; latest change wins."""
     h = headers.where(blank_to_null("PurchaseOrder").isNotNull() & blank_to_null("Supplier").isNotNull())
     h = keep_first(h, ["PurchaseOrder"], [-odata_millis("LastChangeDateTime")] + [F.col(c) for c in headers.columns])
+    return typed_po_headers(h)
+
+
+def typed_po_headers(h: DataFrame) -> DataFrame:
+    """Typed header columns of raw PO header rows."""
     return h.select(
         blank_to_null("PurchaseOrder").alias("po_number"),
         blank_to_null("Supplier").alias("vendor_id"),

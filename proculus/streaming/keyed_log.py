@@ -1,0 +1,105 @@
+"""A table kept current from micro-batches: append per batch, choose the best row per key on read.
+
+Each micro-batch writes its own best row per key to ``<root>/log/batch_id=<id>``
+(overwriting that folder, so a replayed batch writes the same rows again and
+changes nothing).  Reading chooses, per key, the row that sorts first by a
+fixed order over the row's content; since "first by a total order" does not
+depend on which batch a row came in, the table is the same whatever the split
+and arrival order of the input.
+
+Every ``compact_every`` batches the current rows are written to
+``<root>/snapshots/upto=<id>``; a read then takes the newest complete snapshot
+plus only the batches after it, so read cost stays bounded by the table size
+plus recent changes rather than the whole history.  Both choices are
+aggregates that combine map-side, so a hot key costs one partial row per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from proculus.operators import keep_first
+
+#: Name of the batch column in the log.
+BATCH_COL = "batch_id"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+class KeyedLog:
+    """Best row per ``keys`` over everything written so far, by ``order(df)`` ascending, NULLs last.
+
+    ``order`` receives the frame being reduced (which carries ``batch_id`` on
+    read) and returns the sort expressions.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], order: Callable[[DataFrame], list[Column]],
+                 schema: StructType, compact_every: int = 20):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.order = order
+        self.schema = schema
+        self.compact_every = compact_every
+
+    # ------------------------------------------------------------------ writing
+    def _best(self, df: DataFrame) -> DataFrame:
+        return keep_first(df, self.keys, self.order(df))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch (idempotent per ``batch_id``), compacting every ``compact_every`` batches."""
+        rows = self._best(batch.select(*self.schema.names).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")))
+        rows.drop(BATCH_COL).write.mode("overwrite").parquet(f"{self.root}/log/{BATCH_COL}={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current rows as the snapshot of every batch up to ``upto``."""
+        current = self._reduce(spark, upto)
+        current.write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={upto}")
+
+    # ------------------------------------------------------------------ reading
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        fs, path = _fs(spark, f"{self.root}/snapshots")
+        if not fs.exists(path):
+            return None
+        done = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if upto is None or n <= upto:
+                    done.append(n)
+        return max(done) if done else None
+
+    def _reduce(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        log_schema = StructType(list(self.schema.fields) + [StructField(BATCH_COL, LongType())])
+        fs, log_path = _fs(spark, f"{self.root}/log")
+        snap = self._latest_snapshot(spark, upto)
+        parts = []
+        if fs.exists(log_path):
+            log = spark.read.schema(log_schema).parquet(f"{self.root}/log")
+            if snap is not None:
+                log = log.where(F.col(BATCH_COL) > snap)
+            if upto is not None:
+                log = log.where(F.col(BATCH_COL) <= upto)
+            parts.append(log)
+        if snap is not None:
+            parts.append(spark.read.schema(log_schema).parquet(f"{self.root}/snapshots/upto={snap}"))
+        if not parts:
+            return spark.createDataFrame([], log_schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self._best(rows)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current best row per key, without the batch column."""
+        return self._reduce(spark).drop(BATCH_COL)
