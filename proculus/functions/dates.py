@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from proculus.functions.sqltext import ident, literal
+
 #: One OData date pattern: optional sign, digits, optional zone offset.
 ODATA_PATTERN = r"^/Date\((-?\d+)(?:[+-]\d{4})?\)/$"
 
@@ -20,26 +22,46 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def odata_millis_sql(name: str) -> str:
+    """SQL text: milliseconds since the epoch of the OData date in column ``name``, NULL when it does not match."""
+    t = f"trim({ident(name)})"
+    pattern = literal(ODATA_PATTERN)
+    return f"CASE WHEN {t} RLIKE {pattern} THEN try_cast(regexp_extract({t}, {pattern}, 1) AS BIGINT) END"
+
+
+def odata_date_sql(name: str) -> str:
+    """SQL text: the UTC calendar day of the OData date in column ``name``."""
+    return f"date_from_unix_date(CAST(floor(({odata_millis_sql(name)}) / {MS_PER_DAY}) AS INT))"
+
+
 def odata_millis(c: str | Column) -> Column:
     """Milliseconds since the epoch of an OData date, NULL when it does not match."""
-    c = F.trim(_c(c))
+    if isinstance(c, str):
+        return F.expr(odata_millis_sql(c))
+    c = F.trim(c)
     return F.when(c.rlike(ODATA_PATTERN), F.regexp_extract(c, ODATA_PATTERN, 1).try_cast("bigint"))
 
 
 def odata_date(c: str | Column) -> Column:
     """OData date text to the UTC calendar day."""
+    if isinstance(c, str):
+        return F.expr(odata_date_sql(c))
     ms = odata_millis(c)
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def odata_timestamp(c: str | Column) -> Column:
     """OData date text to the instant it names."""
+    if isinstance(c, str):
+        return F.expr(f"timestamp_millis({odata_millis_sql(c)})")
     return F.timestamp_millis(odata_millis(c))
 
 
 def iso_date(c: str | Column) -> Column:
     """ISO ``yyyy-MM-dd`` text to a date; anything else gives NULL."""
-    return F.trim(_c(c)).try_cast("date")
+    if isinstance(c, str):
+        return F.expr(f"try_cast(trim({ident(c)}) AS DATE)")
+    return F.trim(c).try_cast("date")
 
 
 def month_start(c: str | Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from proculus.functions.sqltext import blank_to_null_sql, ident
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,26 +20,43 @@ def _c(c: str | Column) -> Column:
 
 def blank_to_null(c: str | Column) -> Column:
     """The value as given, or NULL when it is empty or only spaces."""
-    c = _c(c)
+    if isinstance(c, str):
+        return F.expr(blank_to_null_sql(ident(c)))
     return F.when(F.trim(c) != "", c)
 
 
+def _typed(c: str | Column, sql_type: str, trim: bool) -> Column:
+    if isinstance(c, str):
+        inner = blank_to_null_sql(ident(c))
+        return F.expr(f"try_cast({'trim(' + inner + ')' if trim else inner} AS {sql_type})")
+    v = blank_to_null(c)
+    return (F.trim(v) if trim else v).try_cast(sql_type)
+
+
 def parse_double(c: str | Column) -> Column:
     """Text number to double; blank or unparsable text gives NULL."""
-    return blank_to_null(c).try_cast("double")
+    return _typed(c, "double", False)
+
+
+def parse_decimal(c: str | Column, precision: int = 28, scale: int = 6) -> Column:
+    """Text number to an exact decimal; blank or unparsable text gives NULL."""
+    return _typed(c, f"decimal({precision},{scale})", False)
 
 
 def parse_int(c: str | Column) -> Column:
     """Text integer to int; blank or unparsable text gives NULL."""
-    return F.trim(blank_to_null(c)).try_cast("int")
+    return _typed(c, "int", True)
 
 
 def parse_long(c: str | Column) -> Column:
     """Text integer to bigint; blank or unparsable text gives NULL."""
-    return F.trim(blank_to_null(c)).try_cast("bigint")
+    return _typed(c, "bigint", True)
 
 
 def parse_bool_text(c: str | Column) -> Column:
     """``true``/``false`` in any letter case to a boolean, anything else NULL."""
-    v = F.lower(F.trim(_c(c)))
+    if isinstance(c, str):
+        v = f"lower(trim({ident(c)}))"
+        return F.expr(f"CASE WHEN {v} = 'true' THEN true WHEN {v} = 'false' THEN false END")
+    v = F.lower(F.trim(c))
     return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))

@@ -14,13 +14,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proculus.functions.sqltext import ident
+
+
+class Sql(str):
+    """An order item given as SQL expression text (a plain ``str`` is a column name)."""
+
 
 def _as_col(c: str | Column) -> Column:
+    if isinstance(c, Sql):
+        return F.expr(c)
     return F.col(c) if isinstance(c, str) else c
 
 
+def _as_text(c) -> str | None:
+    if isinstance(c, Sql):
+        return f"({c})"
+    if isinstance(c, str):
+        return ident(c)
+    return None
+
+
 def sort_key(order: Sequence[str | Column]) -> Column:
     """A struct whose natural ascending order is ``order`` ascending, NULLs last."""
+    texts = [_as_text(o) for o in order]
+    if all(t is not None for t in texts):
+        return F.expr("struct(" + ", ".join(f"isnull({t}) AS n{i}, {t} AS v{i}" for i, t in enumerate(texts)) + ")")
     fields = []
     for i, expr in enumerate(order):
         e = _as_col(expr)
@@ -38,12 +57,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
                *, aggregates: Sequence[Column] = ()) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order`` (default: all columns left to right).
 
+    ``order`` items are column names, ``Sql`` expression text or Columns.
     ``aggregates`` are extra per-key aggregate columns computed over all the
     key's rows in the same pass (for example "true if any copy says true").
     """
-    order = list(order) if order is not None else [F.col(c) for c in df.columns]
+    order = list(order) if order is not None else list(df.columns)
     payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(sort_key(order).alias("k"), F.struct(*[F.col(c) for c in payload]).alias("p"))
-    grouped = df.groupBy(*keys).agg(F.min(packed).alias("_first"), *aggregates)
+    texts = [_as_text(o) for o in order]
+    if all(t is not None for t in texts):
+        key = ", ".join(f"isnull({t}) AS n{i}, {t} AS v{i}" for i, t in enumerate(texts))
+        rows = ", ".join(ident(c) for c in payload)
+        packed = F.expr(f"min(struct(struct({key}) AS k, struct({rows}) AS p)) AS _first")
+    else:
+        packed = F.min(F.struct(sort_key(order).alias("k"),
+                                F.struct(*[F.col(c) for c in payload]).alias("p"))).alias("_first")
+    grouped = df.groupBy(*keys).agg(packed, *aggregates)
     extra = [a for a in grouped.columns if a not in keys and a != "_first"]
-    return grouped.select(*keys, *[F.col(f"_first.p.{c}").alias(c) for c in payload], *extra)
+    return grouped.selectExpr(*[ident(k) for k in keys], "_first.p.*", *[ident(a) for a in extra])

@@ -19,82 +19,101 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proculus.functions import (
-    blank_to_null,
-    decode,
-    iso_date,
-    odata_date,
-    odata_millis,
-    parse_bool_text,
-    parse_double,
-    parse_int,
-    parse_long,
-)
-from proculus.operators import keep_first, sort_key
+from proculus.functions.dates import odata_date_sql, odata_millis_sql
+from proculus.functions.sqltext import blank_to_null_sql, ident, literal
+from proculus.operators import Sql, keep_first
 
 
 def _lit_date(as_of: dt.date | str) -> Column:
     return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
 
 
+def _date_sql(as_of: dt.date | str) -> str:
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    return f"DATE'{day.isoformat()}'"
+
+
+def _b(c: str) -> str:
+    """SQL text: column ``c`` with blank text as NULL."""
+    return blank_to_null_sql(ident(c))
+
+
+def _num(c: str, sql_type: str = "DOUBLE") -> str:
+    """SQL text: column ``c`` parsed as a number, NULL when blank or unparsable."""
+    return f"try_cast({_b(c)} AS {sql_type})"
+
+
+def _dec_sql(c: str) -> str:
+    return _num(c, "DECIMAL(28,6)")
+
+
 def _parse_dec(c: str) -> Column:
-    return blank_to_null(c).try_cast("decimal(28,6)")
+    return F.expr(_dec_sql(c))
 
 
 # --------------------------------------------------------------------------- purchasing
 
 def purchase_order_headers(headers: DataFrame) -> DataFrame:
     """Current header per PO: needs a PO number and a vendor; latest change wins."""
-    h = headers.where(blank_to_null("PurchaseOrder").isNotNull() & blank_to_null("Supplier").isNotNull())
-    h = keep_first(h, ["PurchaseOrder"], [-odata_millis("LastChangeDateTime")] + [F.col(c) for c in headers.columns])
+    h = headers.where(f"{_b('PurchaseOrder')} IS NOT NULL AND {_b('Supplier')} IS NOT NULL")
+    h = keep_first(h, ["PurchaseOrder"], [Sql(f"-({odata_millis_sql('LastChangeDateTime')})")] + headers.columns)
     return typed_po_headers(h)
 
 
 def typed_po_headers(h: DataFrame) -> DataFrame:
     """Typed header columns of raw PO header rows."""
-    return h.select(
-        blank_to_null("PurchaseOrder").alias("po_number"),
-        blank_to_null("Supplier").alias("vendor_id"),
-        blank_to_null("CompanyCode").alias("company_code"),
-        blank_to_null("PurchasingOrganization").alias("purchasing_org"),
-        blank_to_null("PurchasingGroup").alias("purchasing_group"),
-        F.upper(blank_to_null("DocumentCurrency")).alias("currency"),
-        blank_to_null("PaymentTerms").alias("payment_terms"),
-        blank_to_null("IncotermsClassification").alias("incoterms"),
-        blank_to_null("AddressCountry").alias("supplier_country"),
-        odata_date("CreationDate").alias("po_creation_date"),
-        odata_date("PurchaseOrderDate").alias("po_date"),
-        F.timestamp_millis(odata_millis("LastChangeDateTime")).alias("last_change_ts"),
+    return h.selectExpr(
+        f"{_b('PurchaseOrder')} AS po_number",
+        f"{_b('Supplier')} AS vendor_id",
+        f"{_b('CompanyCode')} AS company_code",
+        f"{_b('PurchasingOrganization')} AS purchasing_org",
+        f"{_b('PurchasingGroup')} AS purchasing_group",
+        f"upper({_b('DocumentCurrency')}) AS currency",
+        f"{_b('PaymentTerms')} AS payment_terms",
+        f"{_b('IncotermsClassification')} AS incoterms",
+        f"{_b('AddressCountry')} AS supplier_country",
+        f"{odata_date_sql('CreationDate')} AS po_creation_date",
+        f"{odata_date_sql('PurchaseOrderDate')} AS po_date",
+        f"timestamp_millis({odata_millis_sql('LastChangeDateTime')}) AS last_change_ts",
     )
 
 
 def purchase_order_items(items: DataFrame) -> DataFrame:
     """One row per PO item; a flag is true if any copy says so, other fields from the first copy."""
     it = keep_first(items, ["PurchaseOrder", "PurchaseOrderItem"],
-                    aggregates=[F.max("IsCompletelyDelivered").alias("_received"),
-                                F.max("IsFinallyInvoiced").alias("_invoiced")])
-    return it.select(
-        blank_to_null("PurchaseOrder").alias("po_number"),
-        blank_to_null("PurchaseOrderItem").alias("po_item"),
-        blank_to_null("Material").alias("material_number"),
-        blank_to_null("MaterialGroup").alias("material_group"),
-        blank_to_null("Plant").alias("plant"),
-        parse_double("OrderQuantity").alias("order_qty"),
-        parse_double("NetPriceAmount").alias("net_price"),
-        parse_double("NetPriceQuantity").alias("net_price_qty"),
-        F.col("_received").alias("is_fully_received"),
-        F.col("_invoiced").alias("is_fully_invoiced"),
+                    aggregates=[F.expr("max(IsCompletelyDelivered) AS _received"),
+                                F.expr("max(IsFinallyInvoiced) AS _invoiced")])
+    return it.selectExpr(
+        f"{_b('PurchaseOrder')} AS po_number",
+        f"{_b('PurchaseOrderItem')} AS po_item",
+        f"{_b('Material')} AS material_number",
+        f"{_b('MaterialGroup')} AS material_group",
+        f"{_b('Plant')} AS plant",
+        f"{_num('OrderQuantity')} AS order_qty",
+        f"{_num('NetPriceAmount')} AS net_price",
+        f"{_num('NetPriceQuantity')} AS net_price_qty",
+        "_received AS is_fully_received",
+        "_invoiced AS is_fully_invoiced",
     )
 
 
 def purchase_order_schedules(schedule: DataFrame) -> DataFrame:
     """Schedule lines rolled up per PO item: earliest date, summed quantities (copies once)."""
-    s = schedule.distinct()
-    return (s.groupBy(blank_to_null("PurchasingDocument").alias("po_number"),
-                      blank_to_null("PurchasingDocumentItem").alias("po_item"))
-            .agg(F.min(odata_date("ScheduleLineDeliveryDate")).alias("scheduled_delivery_date"),
-                 F.sum(_parse_dec("ScheduleLineOrderQuantity")).cast("double").alias("scheduled_qty"),
-                 F.sum(_parse_dec("ScheduleLineCommittedQuantity")).cast("double").alias("committed_qty")))
+    return (schedule.distinct()
+            .selectExpr(f"{_b('PurchasingDocument')} AS po_number", f"{_b('PurchasingDocumentItem')} AS po_item",
+                        f"{odata_date_sql('ScheduleLineDeliveryDate')} AS _date",
+                        f"{_dec_sql('ScheduleLineOrderQuantity')} AS _qty",
+                        f"{_dec_sql('ScheduleLineCommittedQuantity')} AS _committed")
+            .groupBy("po_number", "po_item")
+            .agg(F.expr("min(_date) AS scheduled_delivery_date"),
+                 F.expr("CAST(sum(_qty) AS DOUBLE) AS scheduled_qty"),
+                 F.expr("CAST(sum(_committed) AS DOUBLE) AS committed_qty")))
+
+
+def delivery_status_sql(received: str, scheduled: str, as_of: dt.date | str) -> str:
+    """SQL text: COMPLETED when received; OVERDUE when due before ``as_of``; PENDING; UNKNOWN with no flag."""
+    return (f"CASE WHEN {received} IS NULL THEN 'UNKNOWN' WHEN {received} THEN 'COMPLETED' "
+            f"WHEN {scheduled} < {_date_sql(as_of)} THEN 'OVERDUE' ELSE 'PENDING' END")
 
 
 def delivery_status(received: Column, scheduled: Column, as_of: dt.date | str) -> Column:
@@ -112,16 +131,15 @@ def purchase_orders(headers: DataFrame, items: DataFrame, schedule: DataFrame,
     it = purchase_order_items(items)
     sc = purchase_order_schedules(schedule)
     j = it.join(h, "po_number", "inner").join(sc, ["po_number", "po_item"], "left")
-    net = F.col("order_qty") * F.col("net_price")
-    return j.select(
+    return j.selectExpr(
         "po_number", "po_item", "vendor_id", "company_code", "purchasing_org", "currency", "payment_terms",
         "incoterms", "supplier_country", "po_creation_date", "po_date", "material_number", "material_group",
         "plant", "order_qty", "net_price", "net_price_qty",
-        net.alias("net_amount"),
-        F.round(net, 2).alias("line_total_amount"),
+        "order_qty * net_price AS net_amount",
+        "round(order_qty * net_price, 2) AS line_total_amount",
         "is_fully_received", "is_fully_invoiced", "scheduled_delivery_date", "scheduled_qty", "committed_qty",
-        F.datediff("scheduled_delivery_date", "po_date").alias("po_to_scheduled_days"),
-        delivery_status(F.col("is_fully_received"), F.col("scheduled_delivery_date"), as_of).alias("delivery_status"),
+        "datediff(scheduled_delivery_date, po_date) AS po_to_scheduled_days",
+        f"{delivery_status_sql('is_fully_received', 'scheduled_delivery_date', as_of)} AS delivery_status",
     )
 
 
@@ -133,55 +151,50 @@ def vendors(suppliers: DataFrame, feed: DataFrame) -> DataFrame:
     Name: ERP full name, ERP short name, feed name.  Location, terms, category
     and creation date come from the feed; flags from the ERP (absent = false).
     """
-    erp = keep_first(suppliers.where(blank_to_null("Supplier").isNotNull()), ["Supplier"])
-    erp = erp.select(
-        F.col("Supplier").alias("vendor_id"),
-        F.coalesce(blank_to_null("SupplierFullName"), blank_to_null("SupplierName")).alias("_erp_name"),
-        F.col("DeletionIndicator").alias("_deleted"),
-        F.col("PaymentIsBlockedForSupplier").alias("_pay_block"),
-        F.col("PurchasingIsBlocked").alias("_purch_block"),
-        F.col("PostingIsBlocked").alias("_post_block"),
-        blank_to_null("SuplrQualityManagementSystem").alias("quality_mgmt_system"),
-        odata_date("SuplrQltyInProcmtCertfnValidTo").alias("quality_cert_valid_to"),
-        odata_date("CreationDate").alias("erp_creation_date"),
-        F.lit(True).alias("_in_erp"),
+    erp = keep_first(suppliers.where(f"{_b('Supplier')} IS NOT NULL"), ["Supplier"])
+    erp = erp.selectExpr(
+        "Supplier AS vendor_id",
+        f"coalesce({_b('SupplierFullName')}, {_b('SupplierName')}) AS _erp_name",
+        "DeletionIndicator AS _deleted",
+        "PaymentIsBlockedForSupplier AS _pay_block",
+        "PurchasingIsBlocked AS _purch_block",
+        "PostingIsBlocked AS _post_block",
+        f"{_b('SuplrQualityManagementSystem')} AS quality_mgmt_system",
+        f"{odata_date_sql('SuplrQltyInProcmtCertfnValidTo')} AS quality_cert_valid_to",
+        f"{odata_date_sql('CreationDate')} AS erp_creation_date",
     )
-    fd = keep_first(feed.where(blank_to_null("vendor_id").isNotNull()), ["vendor_id"])
-    fd = fd.select(
+    fd = keep_first(feed.where(f"{_b('vendor_id')} IS NOT NULL"), ["vendor_id"])
+    active = "lower(trim(is_active))"
+    fd = fd.selectExpr(
         "vendor_id",
-        blank_to_null("vendor_name").alias("_feed_name"),
-        blank_to_null("country").alias("country"),
-        blank_to_null("city").alias("city"),
-        blank_to_null("payment_terms").alias("payment_terms"),
-        F.upper(blank_to_null("currency")).alias("currency"),
-        blank_to_null("vendor_category").alias("vendor_category"),
-        parse_bool_text("is_active").alias("_feed_active"),
-        iso_date(blank_to_null("created_date")).alias("created_date"),
-        F.lit(True).alias("_in_feed"),
+        f"{_b('vendor_name')} AS _feed_name",
+        f"{_b('country')} AS country",
+        f"{_b('city')} AS city",
+        f"{_b('payment_terms')} AS payment_terms",
+        f"upper({_b('currency')}) AS currency",
+        f"{_b('vendor_category')} AS vendor_category",
+        f"CASE WHEN {active} = 'true' THEN true WHEN {active} = 'false' THEN false END AS _feed_active",
+        f"try_cast(trim({_b('created_date')}) AS DATE) AS created_date",
     )
-    j = erp.join(fd, "vendor_id", "full")
-    no = F.lit(False)
-    return j.select(
+    return erp.join(fd, "vendor_id", "full").selectExpr(
         "vendor_id",
-        F.coalesce("_erp_name", "_feed_name").alias("vendor_name"),
+        "coalesce(_erp_name, _feed_name) AS vendor_name",
         "country", "city", "payment_terms", "currency", "vendor_category",
-        F.coalesce(F.col("_feed_active"), ~F.coalesce(F.col("_deleted"), no)).alias("is_active"),
-        F.coalesce(F.col("_deleted"), no).alias("is_deleted"),
-        F.coalesce(F.col("_pay_block"), no).alias("payment_blocked"),
-        F.coalesce(F.col("_purch_block"), no).alias("purchasing_blocked"),
-        F.coalesce(F.col("_post_block"), no).alias("posting_blocked"),
+        "coalesce(_feed_active, NOT coalesce(_deleted, false)) AS is_active",
+        "coalesce(_deleted, false) AS is_deleted",
+        "coalesce(_pay_block, false) AS payment_blocked",
+        "coalesce(_purch_block, false) AS purchasing_blocked",
+        "coalesce(_post_block, false) AS posting_blocked",
         "quality_mgmt_system", "quality_cert_valid_to", "erp_creation_date", "created_date",
     )
 
 
 def vendor_sources(suppliers: DataFrame, feed: DataFrame) -> DataFrame:
     """Which source knows each vendor id: one row per id with ``in_erp`` and ``in_feed`` flags."""
-    erp = suppliers.select(blank_to_null("Supplier").alias("vendor_id")).where("vendor_id IS NOT NULL").distinct()
-    fd = feed.select(blank_to_null("vendor_id").alias("vendor_id")).where("vendor_id IS NOT NULL").distinct()
-    return (erp.withColumn("in_erp", F.lit(True))
-            .join(fd.withColumn("in_feed", F.lit(True)), "vendor_id", "full")
-            .select("vendor_id", F.coalesce("in_erp", F.lit(False)).alias("in_erp"),
-                    F.coalesce("in_feed", F.lit(False)).alias("in_feed")))
+    erp = suppliers.selectExpr(f"{_b('Supplier')} AS vendor_id", "true AS in_erp").where("vendor_id IS NOT NULL")
+    fd = feed.selectExpr(f"{_b('vendor_id')} AS vendor_id", "true AS in_feed").where("vendor_id IS NOT NULL")
+    return (erp.distinct().join(fd.distinct(), "vendor_id", "full")
+            .selectExpr("vendor_id", "coalesce(in_erp, false) AS in_erp", "coalesce(in_feed, false) AS in_feed"))
 
 
 # --------------------------------------------------------------------------- materials
@@ -209,6 +222,17 @@ OUTBOUND_TYPES = ("102", "122", "201", "261", "551", "601")
 TRANSFER_TYPES = ("301", "311")
 
 
+def _in_list(values) -> str:
+    return ", ".join(literal(v) for v in values)
+
+
+def movement_direction_sql(movement_type: str) -> str:
+    """SQL text: INBOUND, OUTBOUND, TRANSFER or OTHER by movement type."""
+    return (f"CASE WHEN {movement_type} IN ({_in_list(INBOUND_TYPES)}) THEN 'INBOUND' "
+            f"WHEN {movement_type} IN ({_in_list(OUTBOUND_TYPES)}) THEN 'OUTBOUND' "
+            f"WHEN {movement_type} IN ({_in_list(TRANSFER_TYPES)}) THEN 'TRANSFER' ELSE 'OTHER' END")
+
+
 def movement_direction(movement_type: Column) -> Column:
     """INBOUND, OUTBOUND, TRANSFER or OTHER by movement type."""
     return (F.when(movement_type.isin(*INBOUND_TYPES), F.lit("INBOUND"))
@@ -217,172 +241,164 @@ def movement_direction(movement_type: Column) -> Column:
             .otherwise(F.lit("OTHER")))
 
 
+def movement_description_sql(movement_type: str) -> str:
+    """SQL text: the description of a movement type; unknown codes as themselves, NULL as 'Unknown'."""
+    cases = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in MOVEMENT_DESCRIPTIONS.items())
+    return f"CASE WHEN {movement_type} IS NULL THEN 'Unknown' ELSE CASE {movement_type} {cases} ELSE {movement_type} END END"
+
+
 MATERIAL_DOCUMENT_KEYS = ("MaterialDocument", "MaterialDocumentYear", "MaterialDocumentItem")
 
 
-def movement_preference(movements: DataFrame) -> Column:
+def movement_preference_order(columns) -> list:
     """Order among copies of one document item: latest extraction, then first by raw columns."""
-    return sort_key([-F.unix_micros("ExtractedAt")] + [F.col(c) for c in movements.columns])
+    return [Sql("-unix_micros(ExtractedAt)")] + list(columns)
 
 
 def conform_movements(rows: DataFrame) -> DataFrame:
     """Typed material-document columns of raw (already deduplicated) movement rows."""
-    mtype = blank_to_null("GoodsMovementType")
-    posting = odata_date("PostingDate")
-    return rows.select(
-        blank_to_null("MaterialDocument").alias("material_doc"),
-        blank_to_null("MaterialDocumentYear").alias("doc_year"),
-        blank_to_null("MaterialDocumentItem").alias("doc_item"),
-        blank_to_null("Material").alias("material_number"),
-        blank_to_null("Plant").alias("plant"),
-        blank_to_null("StorageLocation").alias("storage_location"),
-        blank_to_null("MaterialBaseUnit").alias("base_unit"),
-        mtype.alias("movement_type"),
-        decode(mtype, MOVEMENT_DESCRIPTIONS, null_label="Unknown").alias("movement_description"),
-        movement_direction(mtype).alias("movement_direction"),
-        parse_double("QuantityInBaseUnit").alias("quantity"),
-        parse_double("GdsMvtExtAmtInCoCodeCrcy").alias("amount_company_currency"),
-        blank_to_null("CompanyCodeCurrency").alias("company_currency"),
-        blank_to_null("Supplier").alias("vendor_id"),
-        blank_to_null("CostCenter").alias("cost_center"),
-        F.col("GoodsMovementIsCancelled").alias("is_cancelled"),
-        posting.alias("posting_date"),
-        odata_date("DocumentDate").alias("document_date"),
-        F.year(posting).alias("posting_year"),
-        F.month(posting).alias("posting_month"),
-        blank_to_null("CreatedByUser").alias("created_by"),
+    mtype = _b("GoodsMovementType")
+    posting = odata_date_sql("PostingDate")
+    return rows.selectExpr(
+        f"{_b('MaterialDocument')} AS material_doc",
+        f"{_b('MaterialDocumentYear')} AS doc_year",
+        f"{_b('MaterialDocumentItem')} AS doc_item",
+        f"{_b('Material')} AS material_number",
+        f"{_b('Plant')} AS plant",
+        f"{_b('StorageLocation')} AS storage_location",
+        f"{_b('MaterialBaseUnit')} AS base_unit",
+        f"{mtype} AS movement_type",
+        f"{movement_description_sql(mtype)} AS movement_description",
+        f"{movement_direction_sql(mtype)} AS movement_direction",
+        f"{_num('QuantityInBaseUnit')} AS quantity",
+        f"{_num('GdsMvtExtAmtInCoCodeCrcy')} AS amount_company_currency",
+        f"{_b('CompanyCodeCurrency')} AS company_currency",
+        f"{_b('Supplier')} AS vendor_id",
+        f"{_b('CostCenter')} AS cost_center",
+        "GoodsMovementIsCancelled AS is_cancelled",
+        f"{posting} AS posting_date",
+        f"{odata_date_sql('DocumentDate')} AS document_date",
+        f"year({posting}) AS posting_year",
+        f"month({posting}) AS posting_month",
+        f"{_b('CreatedByUser')} AS created_by",
     )
 
 
 def material_documents(movements: DataFrame) -> DataFrame:
     """One row per uncancelled document item (latest extraction wins), typed and labelled."""
-    live = movements.where(~F.coalesce(F.col("GoodsMovementIsCancelled"), F.lit(False)))
-    best = keep_first(live, list(MATERIAL_DOCUMENT_KEYS),
-                      [-F.unix_micros("ExtractedAt")] + [F.col(c) for c in movements.columns])
+    live = movements.where("NOT coalesce(GoodsMovementIsCancelled, false)")
+    best = keep_first(live, list(MATERIAL_DOCUMENT_KEYS), movement_preference_order(movements.columns))
     return conform_movements(best)
 
 
-def _dec(c: str) -> Column:
-    return F.col(c).cast("decimal(28,6)")
-
-
 def inventory_snapshot(stock: DataFrame) -> DataFrame:
     """Stock per material, plant, location and unit with type split and stock-out risk."""
-    s = stock.where(blank_to_null("Material").isNotNull() & blank_to_null("Plant").isNotNull()).distinct()
-    s = s.select(
-        blank_to_null("Material").alias("material_number"),
-        blank_to_null("Plant").alias("plant"),
-        blank_to_null("StorageLocation").alias("storage_location"),
-        blank_to_null("MaterialBaseUnit").alias("base_unit"),
-        blank_to_null("Batch").alias("batch"),
-        blank_to_null("InventoryStockType").alias("stock_type"),
-        _parse_dec("MatlWrhsStkQtyInMatlBaseUnit").alias("qty"),
+    s = stock.where(f"{_b('Material')} IS NOT NULL AND {_b('Plant')} IS NOT NULL").distinct()
+    s = s.selectExpr(
+        f"{_b('Material')} AS material_number",
+        f"{_b('Plant')} AS plant",
+        f"{_b('StorageLocation')} AS storage_location",
+        f"{_b('MaterialBaseUnit')} AS base_unit",
+        f"{_b('Batch')} AS batch",
+        f"{_b('InventoryStockType')} AS stock_type",
+        f"{_dec_sql('MatlWrhsStkQtyInMatlBaseUnit')} AS qty",
     )
-    zero = F.lit(0).cast("decimal(28,6)")
-    q = F.col("qty")
+    zero = "CAST(0 AS DECIMAL(28,6))"
     g = s.groupBy("material_number", "plant", "storage_location", "base_unit").agg(
-        F.coalesce(F.sum(F.when(F.col("stock_type") == "01", q)), zero).alias("u"),
-        F.coalesce(F.sum(F.when(F.col("stock_type") == "02", q)), zero).alias("qi"),
-        F.coalesce(F.sum(F.when(F.col("stock_type") == "03", q)), zero).alias("b"),
-        F.sum(q).alias("t"),
-        F.count(F.when(q > 0, F.lit(1))).alias("active_stock_types"),
-        F.countDistinct(F.when(q > 0, F.col("batch"))).alias("batch_count"),
+        F.expr(f"coalesce(sum(CASE WHEN stock_type = '01' THEN qty END), {zero}) AS u"),
+        F.expr(f"coalesce(sum(CASE WHEN stock_type = '02' THEN qty END), {zero}) AS qi"),
+        F.expr(f"coalesce(sum(CASE WHEN stock_type = '03' THEN qty END), {zero}) AS b"),
+        F.expr("sum(qty) AS t"),
+        F.expr("count(CASE WHEN qty > 0 THEN 1 END) AS active_stock_types"),
+        F.expr("count(DISTINCT CASE WHEN qty > 0 THEN batch END) AS batch_count"),
     )
-    u, t = F.col("u"), F.col("t")
-    risk = (F.when(u <= 0, F.lit("CRITICAL"))
-            .when(u <= t * F.lit(0.2), F.lit("HIGH"))
-            .when(u <= t * F.lit(0.5), F.lit("MEDIUM"))
-            .otherwise(F.lit("LOW")))
-    return g.select(
+    return g.selectExpr(
         "material_number", "plant", "storage_location", "base_unit",
-        u.cast("double").alias("unrestricted_qty"),
-        F.col("qi").cast("double").alias("quality_inspection_qty"),
-        F.col("b").cast("double").alias("blocked_qty"),
-        t.cast("double").alias("total_stock_qty"),
+        "CAST(u AS DOUBLE) AS unrestricted_qty",
+        "CAST(qi AS DOUBLE) AS quality_inspection_qty",
+        "CAST(b AS DOUBLE) AS blocked_qty",
+        "CAST(t AS DOUBLE) AS total_stock_qty",
         "active_stock_types", "batch_count",
-        (u + F.col("qi")).cast("double").alias("available_qty"),
-        risk.alias("stockout_risk"),
-        (F.col("qi") > u).alias("quality_hold_exceeds_free"),
+        "CAST(u + qi AS DOUBLE) AS available_qty",
+        "CASE WHEN u <= 0 THEN 'CRITICAL' WHEN u <= t * 0.2 THEN 'HIGH' WHEN u <= t * 0.5 THEN 'MEDIUM' "
+        "ELSE 'LOW' END AS stockout_risk",
+        "qi > u AS quality_hold_exceeds_free",
     )
 
 
 def inventory_from_movements(docs: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Stock, receipts, issues, value, activity and risk per material, plant, location, unit and cost centre."""
-    q = F.col("quantity").cast("decimal(28,6)")
-    d = F.col("movement_direction")
-    mt = F.col("movement_type")
-    zero = F.lit(0).cast("decimal(28,6)")
+    q = "CAST(quantity AS DECIMAL(28,6))"
+    zero = "CAST(0 AS DECIMAL(28,6))"
+    d = "movement_direction"
     g = docs.groupBy("material_number", "plant", "storage_location", "base_unit", "cost_center").agg(
-        F.sum(F.when(d == "INBOUND", q).when(d == "OUTBOUND", -q).otherwise(zero)).alias("stock"),
-        F.sum(F.when(d == "INBOUND", q).otherwise(zero)).alias("received"),
-        F.sum(F.when(d == "OUTBOUND", q).otherwise(zero)).alias("issued"),
-        F.sum(F.when(mt == "551", q).otherwise(zero)).alias("scrapped"),
-        F.sum(F.when(mt.isin("101", "102"), q).otherwise(zero)).alias("po_receipt"),
-        F.sum(F.when(mt == "261", q).otherwise(zero)).alias("production_issue"),
-        F.countDistinct("material_doc", "doc_year").alias("movement_count"),
-        F.min("posting_date").alias("first_movement_date"),
-        F.max("posting_date").alias("last_movement_date"),
-        F.countDistinct("vendor_id").alias("distinct_vendors"),
-        F.round(F.avg(F.when(F.col("amount_company_currency").isNotNull() & (F.col("quantity") != 0),
-                             F.col("amount_company_currency") / F.col("quantity"))), 2).alias("avg_unit_value"),
+        F.expr(f"sum(CASE WHEN {d} = 'INBOUND' THEN {q} WHEN {d} = 'OUTBOUND' THEN -{q} ELSE {zero} END) AS stock"),
+        F.expr(f"sum(CASE WHEN {d} = 'INBOUND' THEN {q} ELSE {zero} END) AS received"),
+        F.expr(f"sum(CASE WHEN {d} = 'OUTBOUND' THEN {q} ELSE {zero} END) AS issued"),
+        F.expr(f"sum(CASE WHEN movement_type = '551' THEN {q} ELSE {zero} END) AS scrapped"),
+        F.expr(f"sum(CASE WHEN movement_type IN ('101', '102') THEN {q} ELSE {zero} END) AS po_receipt"),
+        F.expr(f"sum(CASE WHEN movement_type = '261' THEN {q} ELSE {zero} END) AS production_issue"),
+        F.expr("count(DISTINCT material_doc, doc_year) AS movement_count"),
+        F.expr("min(posting_date) AS first_movement_date"),
+        F.expr("max(posting_date) AS last_movement_date"),
+        F.expr("count(DISTINCT vendor_id) AS distinct_vendors"),
+        F.expr("round(avg(CASE WHEN amount_company_currency IS NOT NULL AND quantity <> 0 "
+               "THEN amount_company_currency / quantity END), 2) AS avg_unit_value"),
     )
-    stock, received, issued = F.col("stock"), F.col("received"), F.col("issued")
-    idle = F.datediff(_lit_date(as_of), F.col("last_movement_date"))
-    activity = (F.when(stock <= 0, F.lit("ZERO/NEGATIVE"))
-                .when(idle > 180, F.lit("SLOW MOVING"))
-                .when(idle > 90, F.lit("MEDIUM MOVING"))
-                .otherwise(F.lit("ACTIVE")))
-    risk = (F.when(stock <= 0, F.lit("CRITICAL"))
-            .when(stock <= received * F.lit(0.1), F.lit("HIGH"))
-            .when(stock <= received * F.lit(0.25), F.lit("MEDIUM"))
-            .otherwise(F.lit("LOW")))
-    stock_d = stock.cast("double")
-    return g.select(
+    idle = f"datediff({_date_sql(as_of)}, last_movement_date)"
+    return g.selectExpr(
         "material_number", "plant", "storage_location", "base_unit", "cost_center",
-        stock_d.alias("current_stock_qty"),
-        received.cast("double").alias("total_received_qty"),
-        issued.cast("double").alias("total_issued_qty"),
-        F.col("scrapped").cast("double").alias("scrapped_qty"),
-        F.col("po_receipt").cast("double").alias("po_receipt_qty"),
-        F.col("production_issue").cast("double").alias("production_issue_qty"),
+        "CAST(stock AS DOUBLE) AS current_stock_qty",
+        "CAST(received AS DOUBLE) AS total_received_qty",
+        "CAST(issued AS DOUBLE) AS total_issued_qty",
+        "CAST(scrapped AS DOUBLE) AS scrapped_qty",
+        "CAST(po_receipt AS DOUBLE) AS po_receipt_qty",
+        "CAST(production_issue AS DOUBLE) AS production_issue_qty",
         "movement_count", "first_movement_date", "last_movement_date",
-        idle.alias("days_since_last_movement"),
+        f"{idle} AS days_since_last_movement",
         "distinct_vendors", "avg_unit_value",
-        F.round(stock_d * F.coalesce(F.col("avg_unit_value"), F.lit(0.0)), 2).alias("estimated_stock_value"),
-        activity.alias("stock_activity_status"),
-        risk.alias("stockout_risk"),
-        F.when(stock > 0, F.round(issued.cast("double") / stock_d, 2)).alias("stock_turnover_ratio"),
+        "round(CAST(stock AS DOUBLE) * coalesce(avg_unit_value, 0.0D), 2) AS estimated_stock_value",
+        f"CASE WHEN stock <= 0 THEN 'ZERO/NEGATIVE' WHEN {idle} > 180 THEN 'SLOW MOVING' "
+        f"WHEN {idle} > 90 THEN 'MEDIUM MOVING' ELSE 'ACTIVE' END AS stock_activity_status",
+        "CASE WHEN stock <= 0 THEN 'CRITICAL' WHEN stock <= received * 0.1 THEN 'HIGH' "
+        "WHEN stock <= received * 0.25 THEN 'MEDIUM' ELSE 'LOW' END AS stockout_risk",
+        "CASE WHEN stock > 0 THEN round(CAST(issued AS DOUBLE) / CAST(stock AS DOUBLE), 2) END "
+        "AS stock_turnover_ratio",
     )
 
 
 def material_master(docs: DataFrame) -> DataFrame:
     """Material dimension per material, plant and unit from movement history and its movement mix."""
-    mt = F.col("movement_type")
     g = docs.groupBy("material_number", "plant", "base_unit").agg(
-        F.countDistinct("material_doc", "doc_year").alias("total_movements"),
-        F.min("posting_date").alias("first_seen_date"),
-        F.max("posting_date").alias("last_seen_date"),
-        F.countDistinct("vendor_id").alias("supplier_count"),
-        F.countDistinct("cost_center").alias("cost_center_count"),
-        F.count(F.when(mt.isin("101", "102"), 1)).alias("po_receipt_movements"),
-        F.count(F.when(mt == "261", 1)).alias("production_movements"),
-        F.count(F.when(mt == "201", 1)).alias("cost_center_movements"),
-        F.count(F.when(mt == "551", 1)).alias("scrap_movements"),
-        F.count(F.when(mt.isin("601", "641"), 1)).alias("_finished_movements"),
+        F.expr("count(DISTINCT material_doc, doc_year) AS total_movements"),
+        F.expr("min(posting_date) AS first_seen_date"),
+        F.expr("max(posting_date) AS last_seen_date"),
+        F.expr("count(DISTINCT vendor_id) AS supplier_count"),
+        F.expr("count(DISTINCT cost_center) AS cost_center_count"),
+        F.expr("count(CASE WHEN movement_type IN ('101', '102') THEN 1 END) AS po_receipt_movements"),
+        F.expr("count(CASE WHEN movement_type = '261' THEN 1 END) AS production_movements"),
+        F.expr("count(CASE WHEN movement_type = '201' THEN 1 END) AS cost_center_movements"),
+        F.expr("count(CASE WHEN movement_type = '551' THEN 1 END) AS scrap_movements"),
+        F.expr("count(CASE WHEN movement_type IN ('601', '641') THEN 1 END) AS _finished_movements"),
     )
-    kind = (F.when((F.col("po_receipt_movements") > 0) & (F.col("production_movements") > 0), F.lit("RAW MATERIAL"))
-            .when(F.col("production_movements") > 0, F.lit("PRODUCTION INPUT"))
-            .when(F.col("_finished_movements") > 0, F.lit("FINISHED GOODS"))
-            .when(F.col("cost_center_movements") > 0, F.lit("CONSUMABLE"))
-            .otherwise(F.lit("GENERAL")))
-    return g.select(
+    return g.selectExpr(
         "material_number", "plant", "base_unit", "total_movements", "first_seen_date", "last_seen_date",
         "supplier_count", "cost_center_count", "po_receipt_movements", "production_movements",
-        "cost_center_movements", "scrap_movements", kind.alias("derived_material_type"))
+        "cost_center_movements", "scrap_movements",
+        "CASE WHEN po_receipt_movements > 0 AND production_movements > 0 THEN 'RAW MATERIAL' "
+        "WHEN production_movements > 0 THEN 'PRODUCTION INPUT' "
+        "WHEN _finished_movements > 0 THEN 'FINISHED GOODS' "
+        "WHEN cost_center_movements > 0 THEN 'CONSUMABLE' ELSE 'GENERAL' END AS derived_material_type")
 
 
 # --------------------------------------------------------------------------- quality, freight, planning
 
+def quality_grade_sql(score: str) -> str:
+    """SQL text: EXCELLENT, GOOD, ACCEPTABLE, POOR or NOT SCORED by quality score."""
+    return (f"CASE WHEN {score} >= 90 THEN 'EXCELLENT' WHEN {score} >= 75 THEN 'GOOD' "
+            f"WHEN {score} >= 50 THEN 'ACCEPTABLE' WHEN {score} > 0 THEN 'POOR' ELSE 'NOT SCORED' END")
+
+
 def quality_grade(score: Column) -> Column:
     """EXCELLENT, GOOD, ACCEPTABLE, POOR or NOT SCORED by quality score."""
     return (F.when(score >= 90, F.lit("EXCELLENT")).when(score >= 75, F.lit("GOOD"))
@@ -390,64 +406,61 @@ def quality_grade(score: Column) -> Column:
             .otherwise(F.lit("NOT SCORED")))
 
 
-def _rate_pct(num: Column, qty: Column) -> Column:
-    return F.when(qty > 0, F.round(num / qty * F.lit(100.0), 4)).otherwise(F.lit(0.0))
+def _rate_pct_sql(num: str, qty: str) -> str:
+    return f"CASE WHEN {qty} > 0 THEN round({num} / {qty} * 100.0D, 4) ELSE 0.0D END"
 
 
 def inspection_lots(lots: DataFrame) -> DataFrame:
     """One row per inspection lot with defect, scrap and return rates, acceptance and grade."""
     best = keep_first(lots, ["InspectionLot"])
-    qty = parse_double("InspectionLotQuantity")
-    defective = parse_double("InspectionLotDefectiveQuantity")
-    scrap = parse_double("InspLotQtyToScrap")
-    returned = parse_double("InspLotQtyReturnedToSupplier")
-    score = parse_double("InspectionLotQualityScore")
-    valuation = blank_to_null("InspLotUsageDecisionValuation")
-    start = odata_date("InspectionLotStartDate")
-    end = odata_date("InspectionLotEndDate")
-    return best.select(
-        blank_to_null("InspectionLot").alias("inspection_lot"),
-        blank_to_null("InspectionLotType").alias("lot_type"),
-        blank_to_null("Material").alias("material_number"),
-        blank_to_null("Plant").alias("plant"),
-        blank_to_null("Supplier").alias("vendor_id"),
-        qty.alias("lot_quantity"),
-        defective.alias("defective_quantity"),
-        scrap.alias("scrap_quantity"),
-        returned.alias("returned_quantity"),
-        score.alias("quality_score"),
-        valuation.alias("usage_decision_valuation"),
-        F.coalesce(valuation == "A", F.lit(False)).alias("is_accepted"),
-        parse_long("InspectionNumberOfDefects").alias("number_of_defects"),
-        _rate_pct(defective, qty).alias("defect_rate_pct"),
-        _rate_pct(scrap, qty).alias("scrap_rate_pct"),
-        _rate_pct(returned, qty).alias("return_rate_pct"),
-        quality_grade(score).alias("quality_grade"),
-        odata_date("InspectionLotCreatedOn").alias("lot_created_date"),
-        start.alias("lot_start_date"),
-        end.alias("lot_end_date"),
-        odata_date("InspectionLotUsageDecidedOn").alias("usage_decided_date"),
-        F.datediff(end, start).alias("inspection_duration_days"),
-        F.year(start).alias("fiscal_year"),
-        F.month(start).alias("fiscal_month"),
+    qty = _num("InspectionLotQuantity")
+    start = odata_date_sql("InspectionLotStartDate")
+    end = odata_date_sql("InspectionLotEndDate")
+    valuation = _b("InspLotUsageDecisionValuation")
+    return best.selectExpr(
+        f"{_b('InspectionLot')} AS inspection_lot",
+        f"{_b('InspectionLotType')} AS lot_type",
+        f"{_b('Material')} AS material_number",
+        f"{_b('Plant')} AS plant",
+        f"{_b('Supplier')} AS vendor_id",
+        f"{qty} AS lot_quantity",
+        f"{_num('InspectionLotDefectiveQuantity')} AS defective_quantity",
+        f"{_num('InspLotQtyToScrap')} AS scrap_quantity",
+        f"{_num('InspLotQtyReturnedToSupplier')} AS returned_quantity",
+        f"{_num('InspectionLotQualityScore')} AS quality_score",
+        f"{valuation} AS usage_decision_valuation",
+        f"coalesce({valuation} = 'A', false) AS is_accepted",
+        f"try_cast(trim({_b('InspectionNumberOfDefects')}) AS BIGINT) AS number_of_defects",
+        f"{_rate_pct_sql(_num('InspectionLotDefectiveQuantity'), qty)} AS defect_rate_pct",
+        f"{_rate_pct_sql(_num('InspLotQtyToScrap'), qty)} AS scrap_rate_pct",
+        f"{_rate_pct_sql(_num('InspLotQtyReturnedToSupplier'), qty)} AS return_rate_pct",
+        f"{quality_grade_sql(_num('InspectionLotQualityScore'))} AS quality_grade",
+        f"{odata_date_sql('InspectionLotCreatedOn')} AS lot_created_date",
+        f"{start} AS lot_start_date",
+        f"{end} AS lot_end_date",
+        f"{odata_date_sql('InspectionLotUsageDecidedOn')} AS usage_decided_date",
+        f"datediff({end}, {start}) AS inspection_duration_days",
+        f"year({start}) AS fiscal_year",
+        f"month({start}) AS fiscal_month",
     )
 
 
 def logistics_rates(quotes: DataFrame) -> DataFrame:
     """Latest quote per shipment, carrier and service, typed; same-day re-quotes by raw columns."""
-    run = iso_date(blank_to_null("run_date"))
+    run = f"try_cast(trim({_b('run_date')}) AS DATE)"
     best = keep_first(quotes.distinct(), ["shipment_id", "carrier", "service"],
-                      [-F.unix_date(run)] + [F.col(c) for c in quotes.columns])
-    return best.select(
-        F.col("shipment_id").cast("bigint").alias("shipment_id"),
-        blank_to_null("carrier").alias("carrier"),
-        blank_to_null("service").alias("service"),
-        blank_to_null("vendor_id").alias("vendor_id"),
-        blank_to_null("plant_code").alias("plant_code"),
-        parse_double("rate_usd").alias("rate_usd"),
-        parse_int("est_delivery_days").alias("est_delivery_days"),
-        parse_bool_text("delivery_guaranteed").alias("delivery_guaranteed"),
-        iso_date(blank_to_null("run_date")).alias("run_date"),
+                      [Sql(f"-unix_date({run})")] + quotes.columns)
+    guaranteed = "lower(trim(delivery_guaranteed))"
+    return best.selectExpr(
+        "CAST(shipment_id AS BIGINT) AS shipment_id",
+        f"{_b('carrier')} AS carrier",
+        f"{_b('service')} AS service",
+        f"{_b('vendor_id')} AS vendor_id",
+        f"{_b('plant_code')} AS plant_code",
+        f"{_num('rate_usd')} AS rate_usd",
+        f"try_cast(trim({_b('est_delivery_days')}) AS INT) AS est_delivery_days",
+        f"CASE WHEN {guaranteed} = 'true' THEN true WHEN {guaranteed} = 'false' THEN false END AS delivery_guaranteed",
+        f"{run} AS run_date",
     )
 
 
@@ -458,28 +471,28 @@ PROCUREMENT_CATEGORIES = {"E": "In-house Production", "F": "External Procurement
 def planned_orders(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
     """One row per planned order and BOM item with open quantity, status, category and timing."""
     best = keep_first(orders, ["PlannedOrder", "BOMItem"])
-    total = parse_double("TotalQuantity")
-    received = parse_double("GoodsReceiptQty")
-    category = blank_to_null("MaterialProcurementCategory")
-    start = odata_date("PlndOrderPlannedStartDate")
-    end = odata_date("PlndOrderPlannedEndDate")
-    status = (F.when(F.col("PlannedOrderIsFirm"), F.lit("FIRM"))
-              .when(F.col("PlannedOrderIsConvertible"), F.lit("CONVERTIBLE"))
-              .otherwise(F.lit("PLANNED")))
-    return best.select(
-        blank_to_null("PlannedOrder").alias("planned_order"),
-        blank_to_null("BOMItem").alias("bom_item"),
-        blank_to_null("Material").alias("material_number"),
-        blank_to_null("Plant").alias("plant"),
-        total.alias("total_quantity"),
-        received.alias("goods_receipt_qty"),
-        (total - F.coalesce(received, F.lit(0.0))).alias("open_quantity"),
-        blank_to_null("FixedSupplier").alias("fixed_supplier"),
-        category.alias("procurement_category"),
-        decode(category, PROCUREMENT_CATEGORIES, null_label="Unknown").alias("procurement_category_desc"),
-        status.alias("planning_status"),
-        start.alias("planned_start_date"),
-        end.alias("planned_end_date"),
-        F.datediff(end, start).alias("planned_duration_days"),
-        F.datediff(start, _lit_date(as_of)).alias("days_until_start"),
+    total = _num("TotalQuantity")
+    received = _num("GoodsReceiptQty")
+    category = _b("MaterialProcurementCategory")
+    cases = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in PROCUREMENT_CATEGORIES.items())
+    start = odata_date_sql("PlndOrderPlannedStartDate")
+    end = odata_date_sql("PlndOrderPlannedEndDate")
+    return best.selectExpr(
+        f"{_b('PlannedOrder')} AS planned_order",
+        f"{_b('BOMItem')} AS bom_item",
+        f"{_b('Material')} AS material_number",
+        f"{_b('Plant')} AS plant",
+        f"{total} AS total_quantity",
+        f"{received} AS goods_receipt_qty",
+        f"{total} - coalesce({received}, 0.0D) AS open_quantity",
+        f"{_b('FixedSupplier')} AS fixed_supplier",
+        f"{category} AS procurement_category",
+        f"CASE WHEN {category} IS NULL THEN 'Unknown' ELSE CASE {category} {cases} ELSE {category} END END "
+        "AS procurement_category_desc",
+        "CASE WHEN PlannedOrderIsFirm THEN 'FIRM' WHEN PlannedOrderIsConvertible THEN 'CONVERTIBLE' "
+        "ELSE 'PLANNED' END AS planning_status",
+        f"{start} AS planned_start_date",
+        f"{end} AS planned_end_date",
+        f"datediff({end}, {start}) AS planned_duration_days",
+        f"datediff({start}, {_date_sql(as_of)}) AS days_until_start",
     )

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from proculus.operators import Sql
 from proculus.plans import conversations
 from proculus.sources.schemas import RAW_SCHEMAS
 from proculus.streaming.keyed_log import BATCH_COL, KeyedLog
@@ -102,7 +103,7 @@ def update_session(key, batches, state):
 
 def context_log(root: str, compact_every: int = 20) -> KeyedLog:
     """Session context rows by session, the latest batch's row winning."""
-    return KeyedLog(root, ["session_id"], lambda df: [-F.col(BATCH_COL)], CONTEXT_SCHEMA, compact_every)
+    return KeyedLog(root, ["session_id"], lambda df: [Sql(f"-{BATCH_COL}")], CONTEXT_SCHEMA, compact_every)
 
 
 def start_chat_context(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,

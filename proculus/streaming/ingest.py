@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from proculus.functions import odata_millis
+from proculus.functions.dates import odata_millis_sql
+from proculus.operators import Sql
 from proculus.plans import conform
 from proculus.sources.schemas import RAW_SCHEMAS
 from proculus.streaming.keyed_log import KeyedLog
@@ -42,7 +43,7 @@ def movement_log(root: str, compact_every: int = 20) -> KeyedLog:
     """The upsert log of raw movement rows, one per document, year and item."""
     schema = RAW_SCHEMAS["goods_movements"]
     return KeyedLog(root, list(conform.MATERIAL_DOCUMENT_KEYS),
-                    lambda df: [-F.unix_micros("ExtractedAt")] + [F.col(c) for c in schema.names],
+                    lambda df: conform.movement_preference_order(schema.names),
                     schema, compact_every)
 
 
@@ -68,7 +69,7 @@ def header_log(root: str, compact_every: int = 20) -> KeyedLog:
     """The upsert log of raw PO headers, one per PO number, latest change first."""
     schema = RAW_SCHEMAS["po_headers"]
     return KeyedLog(root, ["PurchaseOrder"],
-                    lambda df: [-odata_millis("LastChangeDateTime")] + [F.col(c) for c in schema.names],
+                    lambda df: [Sql(f"-({odata_millis_sql('LastChangeDateTime')})")] + list(schema.names),
                     schema, compact_every)
 
 
