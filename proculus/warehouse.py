@@ -11,13 +11,14 @@ starts at those files, not at the raw extracts.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proculus import AS_OF
 from proculus.plans import conform, marts
-from proculus.session import new_run_id, shared_root
+from proculus.session import ensure_checkpoint_dir, new_run_id, shared_root
 from proculus.sources import (
     RAW_SCHEMAS,
     WAREHOUSE_EXTRACTS,
@@ -35,6 +36,15 @@ SILVER_TABLES = ("purchase_orders", "vendors", "material_documents", "inventory"
 #: Marts in build order.
 GOLD_TABLES = ("spend_analytics", "spend_pareto", "po_cycle_time", "vendor_scorecard", "inventory_health")
 
+#: Refresh order: each wave reads only tables written by earlier waves (or raw extracts).
+REFRESH_WAVES = (
+    ("purchase_orders", "vendors", "material_documents", "inventory", "inspection_lots", "logistics_rates",
+     "planned_orders"),
+    ("inventory_from_movements", "material_master", "spend_analytics", "po_cycle_time", "vendor_scorecard",
+     "inventory_health"),
+    ("spend_pareto",),
+)
+
 
 class Warehouse:
     """Conformed tables and marts over the raw extracts in ``landing``, built lazily."""
@@ -119,24 +129,43 @@ class Warehouse:
         self.__dict__[name] = out
         return out
 
+    def materialize(self, *names: str) -> None:
+        """Compute the named tables once and cut their lineage (reliable checkpoint in the shared folder).
+
+        For jobs that read one mart several times; later reads scan the
+        checkpointed rows instead of recomputing the mart from the extracts.
+        """
+        ensure_checkpoint_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+
     def register_raw(self) -> None:
         """Register each raw extract as an external table ``raw.<name>`` with its declared schema."""
         ensure_layers(self.spark)
         for name in WAREHOUSE_EXTRACTS:
             register_extract(self.spark, "raw", name, extract_path(self.landing, name), RAW_SCHEMAS[name])
 
-    def refresh(self, root: str | None = None) -> dict[str, DataFrame]:
+    def refresh(self, root: str | None = None, parallel: int = 4) -> dict[str, DataFrame]:
         """Rebuild every conformed table, then every mart, each written before its readers are built.
 
-        Every table goes to a fresh version folder and the catalog is re-pointed
-        only after the write commits, so a rerun after a stop rebuilds the same
-        rows and no reader ever sees a partial table.
+        Tables of one dependency wave are written concurrently (Spark runs the
+        jobs side by side and shares the cores); a wave starts only after the
+        tables it reads have committed.  Every table goes to a fresh version
+        folder and the catalog is re-pointed only after the write commits, so a
+        rerun after a stop rebuilds the same rows and no reader ever sees a
+        partial table.
         """
         run_id = new_run_id()
         self.register_raw()
+        layer = {name: "silver" for name in SILVER_TABLES} | {name: "gold" for name in GOLD_TABLES}
         written = {}
-        for name in SILVER_TABLES:
-            written[name] = self.write("silver", name, getattr(self, name), root, run_id)
-        for name in GOLD_TABLES:
-            written[name] = self.write("gold", name, getattr(self, name), root, run_id)
-        return written
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for wave in REFRESH_WAVES:
+                # Build every plan of the wave on this thread, then run the writes side by side.
+                plans = {name: getattr(self, name) for name in wave}
+                futures = {name: pool.submit(write_table, df, layer[name], name,
+                                             root or f"{shared_root(self.spark)}/warehouse", run_id)
+                           for name, df in plans.items()}
+                for name, future in futures.items():
+                    written[name] = self.__dict__[name] = future.result()
+        return {name: written[name] for name in SILVER_TABLES + GOLD_TABLES}
