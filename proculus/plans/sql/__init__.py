@@ -6,6 +6,7 @@ the Spark job on the same tables and compare the rows.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 #: Job name -> reference SQL file (without ``.sql``).
@@ -15,12 +16,21 @@ REFERENCE_SQL = {
     "message_insights": "message_insights",
     "purchase_orders_refresh": "purchase_orders",
     "session_summaries": "session_summaries",
+    "spend_analytics": "spend_analytics",
+    "vendors_refresh": "vendors",
     "stockout_risk_report": "stockout_risk_report",
     "table_census": "table_census",
     "vendor_source_coverage": "vendor_source_coverage",
 }
 
 
+def _body(name: str) -> str:
+    """``<name>.sql`` without its comment lines, with its own ``{{...}}`` parts filled in."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: _body(m.group(1)), body)
+
+
 def reference_sql(name: str) -> str:
-    """The text of ``<name>.sql`` in this folder."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The text of ``<name>.sql`` in this folder; ``{{other}}`` inside it stands for the query in other.sql."""
+    return _body(name)

@@ -40,11 +40,13 @@ def _norm(v):
     return v
 
 
-def _close(a, b) -> bool:
+def _close(a, b, abs_tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, int) and isinstance(b, int):
+        return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=abs_tol)
     return a == b
 
 
@@ -52,8 +54,12 @@ def _key(row):
     return tuple((x is None, str(type(x).__name__), round(x, 4) if isinstance(x, float) else x) for x in row)
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False) -> int:
-    """Assert the Spark result equals the DuckDB result: same columns, same rows (as a multiset unless ``ordered``)."""
+def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False, abs_tol: float = 1e-6) -> int:
+    """Assert the Spark result equals the DuckDB result: same columns, same rows (as a multiset unless ``ordered``).
+
+    ``abs_tol`` allows for values rounded to a fixed number of places, where a
+    half-way case may round either way depending on binary representation.
+    """
     cols, ref = duckdb_rows(folder, sql)
     got = spark_df.collect()
     assert spark_df.columns == cols, (spark_df.columns, cols)
@@ -64,5 +70,5 @@ def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False) ->
         mine.sort(key=_key)
         theirs.sort(key=_key)
     for a, b in zip(mine, theirs):
-        assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
+        assert all(_close(x, y, abs_tol) for x, y in zip(a, b)), (a, b)
     return len(mine)
