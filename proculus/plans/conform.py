@@ -291,6 +291,27 @@ def material_documents(movements: DataFrame) -> DataFrame:
     return conform_movements(best)
 
 
+#: Header fields of a material document when items and headers arrive as separate extracts.
+MOVEMENT_HEADER_FIELDS = ("PostingDate", "DocumentDate", "CreatedByUser")
+
+
+def material_documents_from_parts(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Material documents from separate item and header extracts, joined on document and year.
+
+    Items are deduplicated as in ``material_documents`` (uncancelled, latest
+    extraction per document, year and item); headers keep their latest
+    extraction per document and year, so the join matches each item to at
+    most one header.  Items without a header keep NULL header fields.
+    """
+    live = items.where("NOT coalesce(GoodsMovementIsCancelled, false)")
+    best = keep_first(live, list(MATERIAL_DOCUMENT_KEYS), movement_preference_order(items.columns))
+    doc_keys = ["MaterialDocument", "MaterialDocumentYear"]
+    head = keep_first(headers, doc_keys, movement_preference_order(headers.columns))
+    head = head.select(*doc_keys, *MOVEMENT_HEADER_FIELDS)
+    return conform_movements(best.drop(*[c for c in MOVEMENT_HEADER_FIELDS if c in best.columns])
+                             .join(head, doc_keys, "left"))
+
+
 def inventory_snapshot(stock: DataFrame) -> DataFrame:
     """Stock per material, plant, location and unit with type split and stock-out risk."""
     s = stock.where(f"{_b('Material')} IS NOT NULL AND {_b('Plant')} IS NOT NULL").distinct()
@@ -410,13 +431,17 @@ def _rate_pct_sql(num: str, qty: str) -> str:
     return f"CASE WHEN {qty} > 0 THEN round({num} / {qty} * 100.0D, 4) ELSE 0.0D END"
 
 
-def inspection_lots(lots: DataFrame) -> DataFrame:
-    """One row per inspection lot with defect, scrap and return rates, acceptance and grade."""
-    best = keep_first(lots, ["InspectionLot"])
+def _typed_lots(best: DataFrame, decided: str | None) -> DataFrame:
+    """Typed lot columns; ``decided`` is SQL text true when the lot has a usage decision (None: always)."""
     qty = _num("InspectionLotQuantity")
     start = odata_date_sql("InspectionLotStartDate")
     end = odata_date_sql("InspectionLotEndDate")
     valuation = _b("InspLotUsageDecisionValuation")
+    accepted = f"coalesce({valuation} = 'A', false)"
+    grade = quality_grade_sql(_num("InspectionLotQualityScore"))
+    if decided is not None:
+        accepted = f"CASE WHEN {decided} THEN {accepted} END"
+        grade = f"CASE WHEN {decided} THEN {grade} END"
     return best.selectExpr(
         f"{_b('InspectionLot')} AS inspection_lot",
         f"{_b('InspectionLotType')} AS lot_type",
@@ -429,12 +454,12 @@ def inspection_lots(lots: DataFrame) -> DataFrame:
         f"{_num('InspLotQtyReturnedToSupplier')} AS returned_quantity",
         f"{_num('InspectionLotQualityScore')} AS quality_score",
         f"{valuation} AS usage_decision_valuation",
-        f"coalesce({valuation} = 'A', false) AS is_accepted",
+        f"{accepted} AS is_accepted",
         f"try_cast(trim({_b('InspectionNumberOfDefects')}) AS BIGINT) AS number_of_defects",
         f"{_rate_pct_sql(_num('InspectionLotDefectiveQuantity'), qty)} AS defect_rate_pct",
         f"{_rate_pct_sql(_num('InspLotQtyToScrap'), qty)} AS scrap_rate_pct",
         f"{_rate_pct_sql(_num('InspLotQtyReturnedToSupplier'), qty)} AS return_rate_pct",
-        f"{quality_grade_sql(_num('InspectionLotQualityScore'))} AS quality_grade",
+        f"{grade} AS quality_grade",
         f"{odata_date_sql('InspectionLotCreatedOn')} AS lot_created_date",
         f"{start} AS lot_start_date",
         f"{end} AS lot_end_date",
@@ -445,6 +470,28 @@ def inspection_lots(lots: DataFrame) -> DataFrame:
     )
 
 
+def inspection_lots(lots: DataFrame) -> DataFrame:
+    """One row per inspection lot with defect, scrap and return rates, acceptance and grade."""
+    return _typed_lots(keep_first(lots, ["InspectionLot"]), None)
+
+
+def inspection_lots_from_parts(lots: DataFrame, decisions: DataFrame, results: DataFrame) -> DataFrame:
+    """Inspection lots from separate lot, usage-decision and result extracts.
+
+    Each part keeps one row per lot (the first by its columns), and decisions
+    and results are left-joined to the lots, so every join is one-to-one.  A
+    lot with no decision row gets NULL acceptance and grade, not "rejected".
+    """
+    key = ["InspectionLot"]
+    lot = keep_first(lots, key)
+    dec = keep_first(decisions, key).withColumn("_decided", F.lit(True))
+    res = keep_first(results, key)
+    extra = [c for c in dec.columns if c in lot.columns and c not in key]
+    joined = (lot.drop(*extra).join(dec, key, "left")
+              .join(res.drop(*[c for c in res.columns if c in lot.columns and c not in key]), key, "left"))
+    return _typed_lots(joined, "coalesce(_decided, false)")
+
+
 def logistics_rates(quotes: DataFrame) -> DataFrame:
     """Latest quote per shipment, carrier and service, typed; same-day re-quotes by raw columns."""
     run = f"try_cast(trim({_b('run_date')}) AS DATE)"
