@@ -79,8 +79,18 @@ def typed_po_headers(h: DataFrame) -> DataFrame:
 
 
 def purchase_order_items(items: DataFrame) -> DataFrame:
-    """One row per PO item; a flag is true if any copy says so, other fields from the first copy."""
-    it = keep_first(items, ["PurchaseOrder", "PurchaseOrderItem"],
+    """One row per PO item; a flag is true if any copy says so, other fields from the first copy.
+
+    Copies are ordered by their columns left to right.  The two flags and the
+    item text come last and are not taken from the chosen copy (the flags are
+    aggregated over all copies, the text is not kept), so two copies that tie
+    on every earlier column give the same output whichever wins; the order
+    therefore stops before them, and the long item text is never read.
+    """
+    ordered = [c for c in items.columns
+               if c not in ("IsCompletelyDelivered", "IsFinallyInvoiced", "PurchaseOrderItemText")]
+    it = keep_first(items.select(*ordered, "IsCompletelyDelivered", "IsFinallyInvoiced"),
+                    ["PurchaseOrder", "PurchaseOrderItem"], ordered,
                     aggregates=[F.expr("max(IsCompletelyDelivered) AS _received"),
                                 F.expr("max(IsFinallyInvoiced) AS _invoiced")])
     return it.selectExpr(
