@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proculus.session import ensure_checkpoint_dir
+
 
 def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges: int | None = None,
                            rank_col: str = "rank", running_col: str = "running_total",
@@ -45,6 +47,11 @@ def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges:
         F.min(v).over(in_range).alias("_lo"),
     )
 
+    # Both the per-range table below and the final rows read ``local``; a reliable checkpoint fixes its rows
+    # and range ids once (range bounds come from sampling, which must not differ between the two reads) and
+    # keeps the upstream plan from running twice.  ``local`` holds one row per ranked entity.
+    ensure_checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
     # One row per range; rows equal to a range's smallest value matter for ties across ranges.
     stats = local.groupBy("_rng").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -17,6 +17,7 @@ REFERENCE_SQL = {
     "purchase_orders_refresh": "purchase_orders",
     "session_summaries": "session_summaries",
     "spend_analytics": "spend_analytics",
+    "spend_pareto": "spend_pareto",
     "vendors_refresh": "vendors",
     "stockout_risk_report": "stockout_risk_report",
     "table_census": "table_census",

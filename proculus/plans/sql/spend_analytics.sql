@@ -1,5 +1,5 @@
 -- Purchase-order spend in local currency and USD per vendor, terms, material group, organisation, plant,
--- currency and creation month, with delivery counts.  {{name}} stands for the query in name.sql.
+-- currency and creation month, with delivery counts.  Amounts are summed as exact decimals.  {{name}} stands for the query in name.sql.
 WITH po AS ({{purchase_orders}}),
 vendors AS ({{vendors}}),
 usd AS (
@@ -29,8 +29,8 @@ SELECT vendor_id,
        CAST(month(date_trunc('month', po_creation_date)) AS INTEGER) AS spend_month_num,
        count(DISTINCT po_number) AS po_count,
        count(*) AS line_item_count,
-       round(sum(net_amount), 2) AS total_spend_original_currency,
-       round(sum(usd_amount), 2) AS total_spend_usd,
+       CAST(round(sum(CAST(net_amount AS DECIMAL(28, 10))), 2) AS DOUBLE) AS total_spend_original_currency,
+       CAST(round(sum(CAST(usd_amount AS DECIMAL(28, 10))), 2) AS DOUBLE) AS total_spend_usd,
        round(avg(usd_amount), 2) AS avg_po_value_usd,
        count(CASE WHEN is_fully_received THEN 1 END) AS fully_received_pos,
        count(CASE WHEN is_fully_invoiced THEN 1 END) AS fully_invoiced_pos,
