@@ -70,7 +70,8 @@ def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges:
         F.sum("_s").over(everything).alias("_total"),
     )
     earlier = stats.select(F.col("_rng").alias("_rng_e"), F.col("_lo").alias("_lo_e"), F.col("_n_lo").alias("_n_lo_e"))
-    tie_fix = (offsets.join(earlier, (earlier["_lo_e"] == offsets["_hi_r"]) & (earlier["_rng_e"] < offsets["_rng"]), "left")
+    same_value_earlier = (earlier["_lo_e"] == offsets["_hi_r"]) & (earlier["_rng_e"] < offsets["_rng"])
+    tie_fix = (offsets.join(earlier, same_value_earlier, "left")
                .groupBy("_rng").agg(F.coalesce(F.sum("_n_lo_e"), F.lit(0)).alias("_tie_fix")))
     offsets = offsets.join(tie_fix, "_rng")
 

@@ -254,7 +254,8 @@ def movement_direction(movement_type: Column) -> Column:
 def movement_description_sql(movement_type: str) -> str:
     """SQL text: the description of a movement type; unknown codes as themselves, NULL as 'Unknown'."""
     cases = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in MOVEMENT_DESCRIPTIONS.items())
-    return f"CASE WHEN {movement_type} IS NULL THEN 'Unknown' ELSE CASE {movement_type} {cases} ELSE {movement_type} END END"
+    return (f"CASE WHEN {movement_type} IS NULL THEN 'Unknown' "
+            f"ELSE CASE {movement_type} {cases} ELSE {movement_type} END END")
 
 
 MATERIAL_DOCUMENT_KEYS = ("MaterialDocument", "MaterialDocumentYear", "MaterialDocumentItem")

@@ -36,6 +36,11 @@ def register_extract(spark: SparkSession, layer: str, name: str, path: str, sche
     return spark.table(qualified)
 
 
+def table_path(root: str, layer: str, name: str, run_id: str) -> str:
+    """The version folder one run writes ``layer.name`` to."""
+    return f"{root}/{layer}/{name}/v_{run_id}"
+
+
 def write_table(df: DataFrame, layer: str, name: str, root: str, run_id: str, *,
                 fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``layer.name`` and re-point the table to it.
@@ -44,7 +49,7 @@ def write_table(df: DataFrame, layer: str, name: str, root: str, run_id: str, *,
     rows and their plans start from the written files, not from ``df``'s lineage.
     """
     spark = df.sparkSession
-    path = f"{root}/{layer}/{name}/v_{run_id}"
+    path = table_path(root, layer, name, run_id)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
