@@ -189,6 +189,8 @@ class Warehouse:
         """
         ensure_checkpoint_dir(self.spark)
         for name in names:
+            if self.reuse_published and self._key(name) in _PUBLISHED:
+                continue  # already stored; reading it back is as cheap as a checkpoint
             self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
 
     def register_raw(self) -> None:
