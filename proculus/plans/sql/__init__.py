@@ -11,17 +11,28 @@ from importlib import resources
 
 #: Job name -> reference SQL file (without ``.sql``).
 REFERENCE_SQL = {
+    "inventory_control_totals": "inventory_control_totals",
     "inventory_snapshot": "inventory_snapshot",
-    "movement_type_report": "movement_type_report",
     "message_insights": "message_insights",
+    "movement_type_report": "movement_type_report",
+    "overdue_pos_by_vendor": "overdue_pos_by_vendor",
+    "pareto_vendors": "pareto_vendors",
+    "po_control_totals": "po_control_totals",
+    "po_metrics": "po_metrics",
     "purchase_orders_refresh": "purchase_orders",
     "session_summaries": "session_summaries",
     "spend_analytics": "spend_analytics",
+    "spend_by_material_group": "spend_by_material_group",
+    "spend_by_vendor": "spend_by_vendor",
     "spend_pareto": "spend_pareto",
-    "vendors_refresh": "vendors",
+    "spend_trend": "spend_trend",
     "stockout_risk_report": "stockout_risk_report",
     "table_census": "table_census",
+    "top_vendors_by_spend": "top_vendors_by_spend",
+    "vendor_breakdown": "vendor_breakdown",
     "vendor_source_coverage": "vendor_source_coverage",
+    "vendor_tier_summary": "vendor_tier_summary",
+    "vendors_refresh": "vendors",
 }
 
 
