@@ -18,6 +18,7 @@ REFERENCE_SQL = {
     "overdue_pos_by_vendor": "overdue_pos_by_vendor",
     "pareto_vendors": "pareto_vendors",
     "po_control_totals": "po_control_totals",
+    "po_cycle_time": "po_cycle_time",
     "po_metrics": "po_metrics",
     "purchase_orders_refresh": "purchase_orders",
     "session_summaries": "session_summaries",
