@@ -31,6 +31,7 @@ REFERENCE_SQL = {
     "table_census": "table_census",
     "top_vendors_by_spend": "top_vendors_by_spend",
     "vendor_breakdown": "vendor_breakdown",
+    "vendor_scorecard": "vendor_scorecard",
     "vendor_source_coverage": "vendor_source_coverage",
     "vendor_tier_summary": "vendor_tier_summary",
     "vendors_refresh": "vendors",
