@@ -201,11 +201,12 @@ def dashboard_datasets(wh: Warehouse) -> dict[str, DataFrame]:
 def complete_dashboard(spark: SparkSession, landing: str, sections=None) -> DataFrame:
     """All (or the chosen) dashboard sections as named JSON payload rows.
 
-    The marts behind the datasets are computed once and checkpointed, since
-    several datasets read each of them.
+    The purchase orders, vendors and marts behind the datasets are computed
+    once and checkpointed, since several marts and datasets read each of them.
     """
     wh = _wh(spark, landing)
-    wh.materialize("spend_analytics", "spend_pareto", "po_cycle_time", "inventory_health")
+    wh.materialize("purchase_orders", "vendors", "spend_analytics", "spend_pareto", "po_cycle_time",
+                   "inventory_health")
     return dashboards.complete_dashboard(dashboard_datasets(wh), sections)
 
 
