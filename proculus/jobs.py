@@ -330,6 +330,10 @@ def planned_order_urgency(spark: SparkSession, landing: str) -> DataFrame:
     return reports.planned_order_urgency(_wh(spark, landing).planned_orders)
 
 
+def carrier_rate_report(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.carrier_rate_report(_wh(spark, landing).logistics_rates)
+
+
 def spend_tier_report(spark: SparkSession, landing: str) -> DataFrame:
     return reports.spend_tier_report(_wh(spark, landing).spend_pareto)
 

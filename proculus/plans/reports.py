@@ -226,6 +226,23 @@ def planned_order_urgency(planned: DataFrame) -> DataFrame:
                      F.col("planning_status").asc_nulls_last())
 
 
+def carrier_rate_report(rates: DataFrame) -> DataFrame:
+    """Per carrier and service over the latest quotes: shipments, plants, rate mean and range, days, guarantees.
+
+    A grouped aggregate over the conformed freight rates (one partial row per
+    task and carrier), for comparing carriers when choosing a freight offer.
+    """
+    g = rates.groupBy("carrier", "service").agg(
+        F.expr("count(DISTINCT shipment_id) AS shipments"),
+        F.expr("count(DISTINCT plant_code) AS plants"),
+        F.expr("round(avg(rate_usd), 2) AS avg_rate_usd"),
+        F.expr("min(rate_usd) AS min_rate_usd"),
+        F.expr("max(rate_usd) AS max_rate_usd"),
+        F.expr("round(avg(est_delivery_days), 1) AS avg_delivery_days"),
+        F.expr("round(count(CASE WHEN delivery_guaranteed THEN 1 END) * 100.0 / count(1), 2) AS guaranteed_pct"))
+    return g.orderBy(F.col("shipments").desc(), F.col("carrier").asc_nulls_last(), F.col("service").asc_nulls_last())
+
+
 # --------------------------------------------------------------------------- mart reports
 
 def spend_tier_report(pareto: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from importlib import resources
 
 #: Job name -> reference SQL file (without ``.sql``).
 REFERENCE_SQL = {
+    "carrier_rate_report": "carrier_rate_report",
+    "logistics_rates_refresh": "logistics_rates",
     "inventory_control_totals": "inventory_control_totals",
     "inventory_snapshot": "inventory_snapshot",
     "message_insights": "message_insights",
