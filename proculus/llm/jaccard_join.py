@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proculus.llm.components import connected_components
@@ -24,7 +25,9 @@ from proculus.llm.shingles import mixed, shingle_sets
 from proculus.session import ensure_checkpoint_dir
 
 #: Counters of the frequency sketch. Shingles that share a counter count as equally frequent; any order is right.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
+#: Marks for documents whose whole sets are needed, set by the hash of their ids; a mark set by another costs only time.
+MARKS = 1 << 25
 #: Documents in a shingle's group up to which it is turned into pairs, and documents searched together beyond it.
 PAIRED, BLOCK = 64, 2048
 
@@ -33,6 +36,28 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
 
+def _reduced(parts: RDD, join: np.ufunc, none: np.ndarray) -> np.ndarray:
+    """Arrays of fixed size joined in a tree, so that only a handful reach the driver."""
+    return parts.treeReduce(join, depth=3) if parts.getNumPartitions() else none
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit map with the marks of all ids."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(MARKS, dtype=bool)
+        for batch in batches:
+            found[batch.column(0).to_numpy()] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(found).tobytes()], pa.binary())], ["marks"])
+
+    parts = ids.select(_mark("id")).coalesce(max(1, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)).mapInArrow(mark, "marks binary")
+    return _reduced(parts.rdd.map(lambda row: np.frombuffer(row.marks, dtype=np.uint8)), np.bitwise_or, np.zeros(MARKS // 8, np.uint8))
+
+
+def _mark(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(MARKS)).cast("int")
+
+
 def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
     """For each counter, the logarithm of the number of documents whose shingles fall there; over all documents."""
 
@@ -43,11 +68,8 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
             total += np.bincount(found, minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 2**31 - 1).astype("<i4").tobytes()], pa.binary())], ["counts"])
 
-    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a + b
-
     parts = texts.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, dtype="<i4").astype(np.float32))
-    total = parts.treeReduce(add) if parts.getNumPartitions() else np.zeros(COUNTERS)
+    total = _reduced(parts, np.add, np.zeros(COUNTERS))
     return np.minimum(np.log2(np.maximum(total, 1)), 30).astype(np.uint8)
 
 
@@ -75,16 +97,19 @@ def _signatures(docs: DataFrame, classes: np.ndarray, words: int, percent: int)
     return docs.mapInArrow(sign, f"id {kind}, n_shingles long, key_a long, key_b long, prefix array<long>")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """id, shingles: the whole set in rising order of the (unsigned) hashes."""
+def _sets(docs: DataFrame, marks: np.ndarray, words: int) -> DataFrame:
+    """id, shingles of the marked documents: the whole set in rising order of the (unsigned) hashes."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            own = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(shared.value[own >> 3] >> (7 - (own & 7)) & 1 == 1))
             found, ends = shingle_sets(batch.column(1), words)
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "shingles"])
 
-    return docs.mapInArrow(sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
+    return docs.select("id", "text", _mark("id")).mapInArrow(sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
 
 
 def _connections(ids: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
@@ -143,8 +168,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str, text_col: str, *, wo
              .where("possible").select("id_a", "id_b").checkpoint())
 
     many = posted.where(F.col("members") > PAIRED).select("token", "id", "members")
-    wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).unionByName(many.select("id")).distinct()
-    sets = _sets(docs.join(wanted, "id", "left_semi"), words).checkpoint()
+    wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).unionByName(many.select("id"))
+    sets = _sets(docs.where("id is not null"), _marked(wanted), words).checkpoint()
 
     head = lambda s: f"slice(shingles_{s}, 1, size(shingles_{s}) - cast(ceil({percent} * size(shingles_{s}) / 100) as int) + 1)"
     tail = lambda s: f"slice(shingles_{s}, cast(ceil({percent} * size(shingles_{s}) / 100) as int), size(shingles_{s}))"
