@@ -12,7 +12,7 @@ as soon as it is connected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,11 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
 
-def _reduced(parts: RDD, join: np.ufunc, none: np.ndarray) -> np.ndarray:
-    """Arrays of fixed size joined in a tree, so that only a handful reach the driver."""
-    return parts.treeReduce(join, depth=3) if parts.getNumPartitions() else none
+def _reduced(parts: RDD, join: np.ufunc, finish: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Arrays of one size joined in two steps and finished in a task, so that only the end result reaches the driver."""
+    dealt = parts.mapPartitionsWithIndex(lambda k, arrays: ((k % 16, x) for x in arrays)).reduceByKey(join, 16)
+    found = dealt.map(lambda part: (0, part[1])).reduceByKey(join, 1).mapValues(finish).values().collect()
+    return found[0] if found else np.zeros(size, np.uint8)
 
 
 def _marked(ids: DataFrame) -> np.ndarray:
@@ -51,7 +53,7 @@ def _marked(ids: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(found).tobytes()], pa.binary())], ["marks"])
 
     parts = ids.select(_mark("id")).coalesce(max(1, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)).mapInArrow(mark, "marks binary")
-    return _reduced(parts.rdd.map(lambda row: np.frombuffer(row.marks, dtype=np.uint8)), np.bitwise_or, np.zeros(MARKS // 8, np.uint8))
+    return _reduced(parts.rdd.map(lambda row: np.frombuffer(row.marks, dtype=np.uint8)), np.bitwise_or, np.asarray, MARKS // 8)
 
 
 def _mark(id_col: str) -> Column:
@@ -69,8 +71,7 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 2**31 - 1).astype("<i4").tobytes()], pa.binary())], ["counts"])
 
     parts = texts.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, dtype="<i4").astype(np.float32))
-    total = _reduced(parts, np.add, np.zeros(COUNTERS))
-    return np.minimum(np.log2(np.maximum(total, 1)), 30).astype(np.uint8)
+    return _reduced(parts, np.add, lambda total: np.minimum(np.log2(np.maximum(total, 1)), 30).astype(np.uint8), COUNTERS)
 
 
 def _signatures(docs: DataFrame, classes: np.ndarray, words: int, percent: int) -> DataFrame:

@@ -86,8 +86,8 @@ def scan_licences(files: DataFrame, path_col: str, text_col: str, *, least: floa
     steps = F.split("folder", "/")
     upwards = folders.select("folder", F.explode(F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))).alias("above")).distinct()
     nearest = upwards.join(speaks, "above").groupBy("folder").agg(F.max_by("given", F.length("above")).alias("given"))
-    kept = files.drop(text_col).withColumn("_folder", _folder(F.col(path_col)))
-    joined = kept.join(own, kept[path_col] == own["path"], "left").join(nearest, F.col("_folder") == F.col("folder"), "left")
-    return joined.select(*[kept[f"`{c}`"] for c in kept.columns if c != "_folder"], own["licence"].alias("stated_licence"), own["score"],
-                         F.coalesce(own["licence"], F.col("given.licence")).alias("licence"),
-                         F.when(own["licence"].isNotNull(), own["path"]).otherwise(F.col("given.path")).alias("licence_from"))
+    own, nearest = own.select(F.struct("*").alias("_own")), nearest.select(F.struct("*").alias("_above"))
+    joined = files.join(own, F.col(f"`{path_col}`") == F.col("_own.path"), "left").join(nearest, _folder(F.col(f"`{path_col}`")) == F.col("_above.folder"), "left")
+    states = F.col("_own.licence").isNotNull()
+    return joined.select(*[F.col(f"`{c}`") for c in files.columns if c != text_col], F.col("_own.licence").alias("stated_licence"), F.col("_own.score").alias("score"),
+                         F.coalesce("_own.licence", "_above.given.licence").alias("licence"), F.when(states, F.col("_own.path")).otherwise(F.col("_above.given.path")).alias("licence_from"))

@@ -57,7 +57,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text_col: str, *, senten
     byte for byte. NULL texts stay NULL. Rows equal in id and text are one document: they keep and lose the same.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
+    keyed = docs.withColumn("_span_text", F.xxhash64(text_col))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,11 +68,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text_col: str, *, senten
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).take(own), batch.column(1).take(own), pa.array(place.astype(np.int32))], ["run", "id", "key", "place"])
                 at += len(ends) - 1
 
-    spans = keyed.select(F.col(id_col).alias("id"), "_text_key", text_col).mapInArrow(runs, f"run long, id {kind}, key long, place int")
+    spans = keyed.select(F.col(id_col).alias("id"), "_span_text", text_col).mapInArrow(runs, f"run long, id {kind}, key long, place int")
     at = F.struct("id", "key", "place")
     firsts = spans.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("run", "first")
     repeats = (spans.join(firsts, "run").where(~at.eqNullSafe(F.col("first")))
-               .groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_set("place").alias("_places")))
+               .groupBy(F.col("id").alias("_span_id"), F.col("key").alias("_span_key")).agg(F.collect_set("place").alias("_span_places")))
 
     @arrow_udf("struct<text: string, removed: int>")
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -96,6 +96,6 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text_col: str, *, senten
                 removed.append(len(own))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
-    joined = keyed.join(repeats, keyed[id_col].eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-    done = joined.withColumn("_done", without(F.col(text_col), F.col("_places")))
-    return done.select(*[F.col("_done.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns], F.col("_done.removed").alias("removed_sentences"))
+    joined = keyed.join(repeats, keyed[id_col].eqNullSafe(F.col("_span_id")) & (F.col("_span_text") == F.col("_span_key")), "left")
+    done = joined.withColumn("_span_done", without(F.col(text_col), F.col("_span_places")))
+    return done.select(*[F.col("_span_done.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns], F.col("_span_done.removed").alias("removed_sentences"))
