@@ -1,33 +1,23 @@
 """Column expressions shared by every layer (all JVM-side, no Python UDFs)."""
 
 from proculus.functions.dates import (
-    calendar_month_name,
     iso_date,
-    month_start,
     odata_date,
     odata_millis,
     odata_timestamp,
 )
 from proculus.functions.labels import band, decode, ordinal, severity_order
 from proculus.functions.numbers import exact_sum, pct, safe_div
-from proculus.functions.text import blank_to_null, parse_bool_text, parse_double, parse_int, parse_long
 
 __all__ = [
     "band",
-    "blank_to_null",
-    "calendar_month_name",
     "decode",
     "exact_sum",
     "iso_date",
-    "month_start",
     "odata_date",
     "odata_millis",
     "odata_timestamp",
     "ordinal",
-    "parse_bool_text",
-    "parse_double",
-    "parse_int",
-    "parse_long",
     "pct",
     "safe_div",
     "severity_order",

@@ -17,16 +17,16 @@ ODATA_PATTERN = r"^/Date\((-?\d+)(?:[+-]\d{4})?\)/$"
 
 MS_PER_DAY = 86_400_000
 
-
-def _c(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+#: The first and last millisecond of the years 1 to 9999, the range of a date.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def odata_millis_sql(name: str) -> str:
-    """SQL text: milliseconds since the epoch of the OData date in column ``name``, NULL when it does not match."""
+    """SQL text: milliseconds since the epoch of the OData date in column ``name``, NULL when it does not match or is no date."""
     t = f"trim({ident(name)})"
     pattern = literal(ODATA_PATTERN)
-    return f"CASE WHEN {t} RLIKE {pattern} THEN try_cast(regexp_extract({t}, {pattern}, 1) AS BIGINT) END"
+    millis = f"try_cast(regexp_extract({t}, {pattern}, 1) AS BIGINT)"
+    return f"CASE WHEN {t} RLIKE {pattern} AND {millis} BETWEEN {FIRST_MS} AND {LAST_MS} THEN {millis} END"
 
 
 def odata_date_sql(name: str) -> str:
@@ -39,7 +39,8 @@ def odata_millis(c: str | Column) -> Column:
     if isinstance(c, str):
         return F.expr(odata_millis_sql(c))
     c = F.trim(c)
-    return F.when(c.rlike(ODATA_PATTERN), F.regexp_extract(c, ODATA_PATTERN, 1).try_cast("bigint"))
+    millis = F.regexp_extract(c, ODATA_PATTERN, 1).try_cast("bigint")
+    return F.when(c.rlike(ODATA_PATTERN) & millis.between(FIRST_MS, LAST_MS), millis)
 
 
 def odata_date(c: str | Column) -> Column:
@@ -63,12 +64,3 @@ def iso_date(c: str | Column) -> Column:
         return F.expr(f"try_cast(trim({ident(c)}) AS DATE)")
     return F.trim(c).try_cast("date")
 
-
-def month_start(c: str | Column) -> Column:
-    """First day of the month, as a date."""
-    return F.trunc(_c(c), "month")
-
-
-def calendar_month_name(c: str | Column) -> Column:
-    """English three-letter month name (Jan ... Dec) of a date."""
-    return F.date_format(_c(c), "MMM")

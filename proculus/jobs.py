@@ -9,6 +9,7 @@ marts of the same landing folder.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -207,7 +208,7 @@ def complete_dashboard(spark: SparkSession, landing: str, sections=None) -> Data
     wh = _wh(spark, landing)
     wh.materialize("purchase_orders", "vendors", "spend_analytics", "spend_pareto", "po_cycle_time",
                    "inventory_health")
-    return dashboards.complete_dashboard(dashboard_datasets(wh), sections)
+    return dashboards.complete_dashboard(spark, dashboard_datasets(wh), sections)
 
 
 # --------------------------------------------------------------------------- standard questions
@@ -255,11 +256,16 @@ def vendor_score_vs_spend(spark: SparkSession, landing: str) -> DataFrame:
     return questions.vendor_score_vs_spend(wh.vendor_scorecard, wh.spend_analytics)
 
 
-def register_marts(wh: Warehouse) -> None:
-    """Expose the marts and conformed tables as temporary views, by table name."""
-    for name in ("purchase_orders", "vendors", "inventory", "inspection_lots", "planned_orders",
-                 "spend_analytics", "spend_pareto", "po_cycle_time", "vendor_scorecard", "inventory_health"):
-        getattr(wh, name).createOrReplaceTempView(name)
+#: What users may query, by table name.
+QUERYABLE = ("purchase_orders", "vendors", "inventory", "inspection_lots", "planned_orders", "spend_analytics",
+             "spend_pareto", "po_cycle_time", "vendor_scorecard", "inventory_health")
+
+
+def register_marts(wh: Warehouse, sql: str) -> None:
+    """Expose the marts and conformed tables that ``sql`` names as temporary views."""
+    for name in QUERYABLE:
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
+            getattr(wh, name).createOrReplaceTempView(name)
 
 
 #: The query the assistant runs when asked for its largest vendors.
@@ -269,7 +275,7 @@ SAMPLE_USER_QUERY = ("SELECT vendor_id, vendor_name, spend_rank, total_spend_usd
 
 def run_query(spark: SparkSession, landing: str, sql: str = SAMPLE_USER_QUERY, limit: int = 100) -> DataFrame:
     """A user's read-only SELECT over the marts, at most ``limit`` rows."""
-    register_marts(_wh(spark, landing))
+    register_marts(_wh(spark, landing), sql)
     return questions.run_query(spark, sql, limit)
 
 
@@ -391,15 +397,8 @@ def landing_file_listing(spark: SparkSession, landing: str) -> DataFrame:
 def question_catalog(spark: SparkSession, landing: str) -> DataFrame:
     """The standard question catalog with the row count of each question's answer over the current marts."""
     wh = _wh(spark, landing)
-    answers = {
-        "top_vendors_by_spend": questions.top_vendors_by_spend(wh.spend_pareto),
-        "overdue_pos_by_vendor": questions.overdue_pos_by_vendor(wh.spend_analytics),
-        "critical_stock_materials": questions.critical_stock_materials(wh.inventory_health),
-        "vendor_performance_comparison": questions.vendor_performance_comparison(wh.vendor_scorecard),
-        "monthly_spend_trend": questions.monthly_spend_trend(wh.spend_analytics, wh.as_of),
-        "quality_failing_vendors": questions.quality_failing_vendors(wh.vendor_scorecard),
-    }
-    return knowledge.question_catalog(spark, answers)
+    register_marts(wh, " ".join(q.source_table for q in knowledge.STANDARD_QUESTIONS))
+    return knowledge.question_catalog(spark, wh.as_of)
 
 
 def knowledge_documents(spark: SparkSession, landing: str) -> DataFrame:

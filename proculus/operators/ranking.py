@@ -29,19 +29,23 @@ def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges:
     * ``running_col``: the sum of ``value`` over this row and every row before it,
     * ``total_col``: the sum of ``value`` over all rows.
 
-    ``value`` must be non-NULL and exact (a decimal) for exact running totals.
+    ``value`` must be a decimal, so that running totals are exact.  NULL values
+    share the last rank and add nothing to the totals.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    v, t = F.col(value), F.col(tiebreak)
+    kind = df.schema[value].dataType
+    lowest = F.lit("-" + "9" * (kind.precision - kind.scale)).cast(kind)
+    df, columns = df.withColumn("_v", F.coalesce(value, lowest)), df.columns
+    v, amount, t = F.col("_v"), F.coalesce(F.col(value), F.lit(0).cast(kind)), F.col(tiebreak)
     ranged = df.repartitionByRange(ranges, v.desc(), t.asc_nulls_last()).withColumn("_rng", F.spark_partition_id())
 
     in_range = Window.partitionBy("_rng")
     ordered = in_range.orderBy(v.desc(), t.asc_nulls_last())
     local = ranged.select(
         "*",
-        F.sum(v).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
         (F.rank().over(in_range.orderBy(v.desc())) - 1).alias("_larger_here"),
         F.max(v).over(in_range).alias("_hi"),
         F.min(v).over(in_range).alias("_lo"),
@@ -55,7 +59,7 @@ def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges:
     # One row per range; rows equal to a range's smallest value matter for ties across ranges.
     stats = local.groupBy("_rng").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(v).alias("_s"),
+        F.sum(amount).alias("_s"),
         F.min("_lo").alias("_lo"),
         F.max("_hi").alias("_hi_r"),
         F.sum(F.when(v == F.col("_lo"), 1).otherwise(0)).alias("_n_lo"),
@@ -79,7 +83,7 @@ def rank_and_running_total(df: DataFrame, value: str, tiebreak: str, *, ranges:
     rank = (F.lit(1) + F.col("_off_n") + F.col("_larger_here")
             - F.when(v == F.col("_hi"), F.col("_tie_fix")).otherwise(F.lit(0)))
     return out.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in columns],
         rank.cast("int").alias(rank_col),
         (F.col("_off_s") + F.col("_run")).alias(running_col),
         F.col("_total").alias(total_col),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proculus.functions import severity_order
@@ -168,10 +168,10 @@ SECTIONS = {
 }
 
 
-def complete_dashboard(datasets: dict[str, DataFrame], sections: Iterable[str] | None = None) -> DataFrame:
+def complete_dashboard(spark: SparkSession, datasets: dict[str, DataFrame], sections: Iterable[str] | None = None) -> DataFrame:
     """The chosen sections' datasets as (section, dataset, position, payload) rows.
 
-    ``payload`` is one dataset row as JSON; ``position`` increases in each
+    ``payload`` is one dataset row as JSON, NULL fields included; ``position`` increases in each
     dataset's row order.  Unknown section names, and datasets not supplied, are skipped.
     """
     chosen = list(SECTIONS) if sections is None else [s for s in sections if s in SECTIONS]
@@ -181,11 +181,11 @@ def complete_dashboard(datasets: dict[str, DataFrame], sections: Iterable[str] |
             df = datasets.get(name)
             if df is None:
                 continue
-            payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+            payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
             indexed = df.select(payload.alias("payload"), F.monotonically_increasing_id().alias("position"))
             parts.append(indexed.select(F.lit(section).alias("section"), F.lit(name).alias("dataset"),
                                         "position", "payload"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "section string, dataset string, position bigint, payload string")
+    for p in parts:
         out = out.unionByName(p)
     return out

@@ -1,83 +1,64 @@
 """The question catalog the assistant answers from, and its rendering as retrieval documents.
 
-Each standard question carries its wording, the SQL that answers it over the
-mart tables (runnable with ``questions.run_query`` once the marts are
-registered), the mart it reads and search keywords.  The catalog also carries,
-per question, how many rows its answer has over the current marts, so the
-assistant can tell an empty answer from a missing one; those counts are
-global aggregates over the marts.
+Each standard question carries its wording, search keywords and one SQL
+statement over the marts, under the names that ``jobs.run_query`` gives them.
+The number of rows that the statement returns over the current marts stands
+beside it, so the assistant can tell an empty answer from a missing one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Standard questions: id, wording, answering SQL, source mart, keywords.
-STANDARD_QUESTIONS: tuple[tuple[str, str, str, str, str], ...] = (
-    ("top_vendors_by_spend",
-     "Who are our top ten vendors by spend, with their rank and share of total spend?",
-     "SELECT vendor_id, vendor_name, vendor_category, vendor_country, ROUND(total_spend_usd, 2) AS total_spend_usd, "
-     "spend_rank, ROUND(spend_pct_of_total, 2) AS spend_pct FROM gold.spend_pareto "
-     "ORDER BY spend_rank, vendor_id LIMIT 10",
-     "gold.spend_pareto", "top vendors, spend, ranking, share, pareto"),
-    ("overdue_pos_by_vendor",
-     "Which vendors have the most overdue purchase-order lines?",
-     "SELECT vendor_name, vendor_country, vendor_category, SUM(overdue_items) AS total_overdue, "
-     "SUM(po_count) AS total_pos, ROUND(AVG(on_time_delivery_pct), 2) AS avg_on_time_pct "
-     "FROM gold.spend_analytics GROUP BY vendor_name, vendor_country, vendor_category "
-     "HAVING SUM(overdue_items) > 0 ORDER BY total_overdue DESC",
-     "gold.spend_analytics", "overdue, late, purchase orders, vendors, delivery"),
-    ("critical_stock_materials",
-     "Which stock rows need urgent action, least available stock first?",
-     "SELECT material_number, plant, storage_location, base_unit, available_qty, planned_demand_qty, "
-     "open_po_inbound_qty, net_coverage_qty, action_priority FROM gold.inventory_health "
-     "WHERE action_priority IN ('URGENT ACTION REQUIRED', 'CRITICAL - SUPPLY INCOMING', 'HIGH RISK - NO SUPPLY') "
-     "ORDER BY available_qty",
-     "gold.inventory_health", "stock-out, critical, inventory, urgent, coverage"),
-    ("vendor_performance_comparison",
-     "How do all vendors compare by composite score, delivery, quality and spend?",
-     "SELECT vendor_id, vendor_name, vendor_category, country, vendor_score, vendor_tier, "
-     "ROUND(on_time_delivery_pct, 2) AS on_time_pct, ROUND(lot_acceptance_rate_pct, 2) AS quality_acceptance_pct, "
-     "ROUND(avg_defect_rate_pct, 4) AS defect_rate, ROUND(total_spend_usd, 2) AS total_spend_usd "
-     "FROM gold.vendor_scorecard ORDER BY vendor_score DESC, vendor_id",
-     "gold.vendor_scorecard", "vendor score, scorecard, tier, performance, quality"),
-    ("monthly_spend_trend",
-     "What did we spend per month this year, on how many purchase orders, and how punctually?",
-     "SELECT spend_year, spend_month_num, spend_month, SUM(total_spend_usd) AS total_spend_usd, "
-     "SUM(po_count) AS po_count, ROUND(AVG(on_time_delivery_pct), 2) AS avg_on_time_pct "
-     "FROM gold.spend_analytics WHERE spend_year = YEAR(current_date()) "
-     "GROUP BY spend_year, spend_month_num, spend_month ORDER BY spend_year, spend_month_num",
-     "gold.spend_analytics", "monthly, trend, spend, year to date"),
-    ("quality_failing_vendors",
-     "Which inspected vendors fall short on lot acceptance or defect rate?",
-     "SELECT vendor_id, vendor_name, vendor_category, country, total_inspection_lots, "
-     "ROUND(avg_defect_rate_pct, 4) AS defect_rate, ROUND(lot_acceptance_rate_pct, 2) AS acceptance_rate_pct, "
-     "vendor_score, vendor_tier FROM gold.vendor_scorecard WHERE total_inspection_lots > 0 "
-     "AND (lot_acceptance_rate_pct < 80 OR avg_defect_rate_pct > 0.05) ORDER BY acceptance_rate_pct, vendor_id",
-     "gold.vendor_scorecard", "quality, defects, inspection, acceptance, failing vendors"),
-)
 
-CATALOG_FIELDS = ("question_id", "question", "sql_text", "source_table", "keywords")
+class Question(NamedTuple):
+    """A standard question; ``{year}`` in its SQL stands for the business year."""
+
+    question_id: str
+    question: str
+    sql_text: str
+    source_table: str
+    keywords: str
+
+
+STANDARD_QUESTIONS = (
+    Question("top_vendors_by_spend", "Who are our top ten vendors by spend, with their rank and share of total spend?",
+             "SELECT vendor_id, vendor_name, spend_rank, spend_pct_of_total FROM spend_pareto ORDER BY spend_rank, vendor_id LIMIT 10",
+             "spend_pareto", "top vendors, spend, ranking, share, pareto"),
+    Question("overdue_pos_by_vendor", "Which vendors have the most overdue purchase-order lines?",
+             "SELECT vendor_id, sum(overdue_items) AS late_lines FROM spend_analytics GROUP BY vendor_id HAVING late_lines > 0 ORDER BY late_lines DESC, vendor_id",
+             "spend_analytics", "overdue, late, purchase orders, vendors, delivery"),
+    Question("critical_stock_materials", "Which stock rows need urgent action, least available stock first?",
+             "SELECT * FROM inventory_health WHERE action_priority RLIKE '^(URGENT|CRITICAL|HIGH RISK)' ORDER BY available_qty",
+             "inventory_health", "stock-out, critical, inventory, urgent, coverage"),
+    Question("vendor_performance_comparison", "How do all vendors compare by composite score, delivery, quality and spend?",
+             "SELECT * FROM vendor_scorecard ORDER BY vendor_score DESC, vendor_id",
+             "vendor_scorecard", "vendor score, scorecard, tier, performance, quality"),
+    Question("monthly_spend_trend", "What did we spend per month this year?",
+             "SELECT spend_month, sum(total_spend_usd) AS spend_usd FROM spend_analytics WHERE spend_year = {year} GROUP BY spend_month ORDER BY spend_month",
+             "spend_analytics", "monthly, trend, spend, year to date"),
+    Question("quality_failing_vendors", "Which inspected vendors fall short on lot acceptance or defect rate?",
+             "SELECT vendor_id, vendor_name, lot_acceptance_rate_pct, avg_defect_rate_pct FROM vendor_scorecard "
+             "WHERE total_inspection_lots > 0 AND (lot_acceptance_rate_pct < 80 OR avg_defect_rate_pct > 0.05) ORDER BY vendor_id",
+             "vendor_scorecard", "quality, defects, inspection, acceptance, failing vendors"),
+)
 
 
-def question_catalog(spark: SparkSession, answers: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """One row per standard question, with ``answer_rows`` = rows its answer has over ``answers``.
+def question_catalog(spark: SparkSession, as_of: dt.date | str) -> DataFrame:
+    """One row per standard question, with ``answer_rows`` = rows its SQL returns.
 
-    ``answers`` maps a question id to the DataFrame that answers it; questions
-    without one get NULL.  Each count is a global aggregate; the counts are
-    stacked and joined to the catalog rows (both sides hold one row per question).
+    The marts that the questions name must be registered as views.
     """
-    catalog = spark.createDataFrame(list(STANDARD_QUESTIONS), ", ".join(f"{c} string" for c in CATALOG_FIELDS))
-    if not answers:
-        return catalog.withColumn("answer_rows", F.lit(None).cast("bigint"))
-    counts = None
-    for qid, df in answers.items():
-        part = df.agg(F.count(F.lit(1)).alias("answer_rows")).select(F.lit(qid).alias("question_id"), "answer_rows")
-        counts = part if counts is None else counts.unionByName(part)
-    return catalog.join(F.broadcast(counts), "question_id", "left").orderBy("question_id")
+    year = str(as_of)[:4]
+    asked = [q._replace(sql_text=q.sql_text.replace("{year}", year)) for q in STANDARD_QUESTIONS]
+    catalog = spark.createDataFrame(asked, ", ".join(f"{c} string" for c in Question._fields))
+    counts = " UNION ALL ".join(f"SELECT '{q.question_id}' AS question_id, count(*) AS answer_rows FROM ({q.sql_text})" for q in asked)
+    return catalog.join(F.broadcast(spark.sql(counts)), "question_id").orderBy("question_id")
 
 
 def knowledge_documents(catalog: DataFrame, fields: Sequence[str] | None = None,

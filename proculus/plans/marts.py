@@ -46,33 +46,42 @@ SPEND_KEYS = ("vendor_id", "vendor_name", "vendor_category", "vendor_country", "
 
 
 def spend_analytics(po: DataFrame, vendors: DataFrame, fx: DataFrame) -> DataFrame:
-    """PO spend per vendor, terms, material group, organisation, plant, currency and creation month."""
+    """PO spend per vendor, terms, material group, organisation, plant, currency and creation month.
+
+    Lines are first added up by their own columns, which spreads a hot vendor over many tasks, and only the sums are
+    joined to the vendors.  Those columns but plant and material group are the order's, so an order counts in one sum.
+    """
     lines = po.where(F.col("po_creation_date").isNotNull() & F.col("vendor_id").isNotNull())
-    lines = po_lines_in_usd(lines, fx).join(_vendor_dims(vendors), "vendor_id", "left")
-    keyed = lines.select(
-        "vendor_id",
-        F.coalesce("_v_name", "vendor_id").alias("vendor_name"),
-        F.coalesce(F.col("_v_category"), F.lit("Unknown")).alias("vendor_category"),
-        F.coalesce("_v_country", "supplier_country").alias("vendor_country"),
-        F.coalesce("_v_terms", "payment_terms").alias("payment_terms"),
-        "material_group", "company_code", "purchasing_org", "plant",
-        F.col("currency").alias("original_currency"),
-        F.trunc("po_creation_date", "month").alias("spend_month"),
-        "po_number", "net_amount", "usd_amount", "is_fully_received", "is_fully_invoiced", "delivery_status",
-    )
     st = F.col("delivery_status")
-    g = keyed.groupBy(*SPEND_KEYS).agg(
+    sums = po_lines_in_usd(lines, fx).groupBy(
+        "vendor_id", "supplier_country", "payment_terms", "material_group", "company_code", "purchasing_org", "plant",
+        F.col("currency").alias("original_currency"), F.trunc("po_creation_date", "month").alias("spend_month"),
+    ).agg(
         F.countDistinct("po_number").alias("po_count"),
         F.count(F.lit(1)).alias("line_item_count"),
-        _r2_sum("net_amount").alias("total_spend_original_currency"),
-        _r2_sum("usd_amount").alias("total_spend_usd"),
-        F.round(F.avg("usd_amount"), 2).alias("avg_po_value_usd"),
+        exact_sum("net_amount").alias("_net"),
+        exact_sum("usd_amount").alias("_usd"),
+        F.count("usd_amount").alias("_usd_lines"),
         F.count(F.when(F.col("is_fully_received"), 1)).alias("fully_received_pos"),
         F.count(F.when(F.col("is_fully_invoiced"), 1)).alias("fully_invoiced_pos"),
         F.count(F.when(st == "COMPLETED", 1)).alias("completed_items"),
         F.count(F.when(st == "OVERDUE", 1)).alias("overdue_items"),
         F.count(F.when(st == "PENDING", 1)).alias("pending_items"),
     )
+    keyed = sums.join(_vendor_dims(vendors), "vendor_id", "left").withColumns({
+        "vendor_name": F.coalesce("_v_name", "vendor_id"),
+        "vendor_category": F.coalesce(F.col("_v_category"), F.lit("Unknown")),
+        "vendor_country": F.coalesce("_v_country", "supplier_country"),
+        "payment_terms": F.coalesce("_v_terms", "payment_terms"),
+    })
+    counts = ("po_count", "line_item_count", "fully_received_pos", "fully_invoiced_pos", "completed_items",
+              "overdue_items", "pending_items")
+    g = keyed.groupBy(*SPEND_KEYS).agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.round(F.sum("_net"), 2).cast("double").alias("total_spend_original_currency"),
+        F.round(F.sum("_usd"), 2).cast("double").alias("total_spend_usd"),
+        F.round(F.try_divide(F.sum("_usd").cast("double"), F.sum("_usd_lines")), 2).alias("avg_po_value_usd"),
+    )
     return g.select(
         *SPEND_KEYS,
         F.year("spend_month").alias("spend_year"),
@@ -126,8 +135,17 @@ CYCLE_KEYS = ("vendor_id", "vendor_name", "vendor_category", "vendor_country", "
               "plant", "purchasing_org", "payment_terms")
 
 
+#: Copies of each vendor's row that its order lines are dealt over in a join.
+VENDOR_COPIES = 16
+
+
 def _cycle_lines(po: DataFrame, vendors: DataFrame) -> DataFrame:
-    lines = po.where(F.col("po_to_scheduled_days").isNotNull()).join(_vendor_dims(vendors), "vendor_id", "left")
+    # Orders counted and percentiles taken per group need the lines themselves, so a hot vendor's lines are dealt over
+    # several copies of its row instead.
+    copies = _vendor_dims(vendors).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(VENDOR_COPIES - 1))))
+    lines = (po.where(F.col("po_to_scheduled_days").isNotNull())
+             .withColumn("_copy", F.pmod(F.hash("po_number"), F.lit(VENDOR_COPIES)))
+             .join(copies, ["vendor_id", "_copy"], "left"))
     return lines.select(
         "vendor_id",
         F.coalesce("_v_name", "vendor_id").alias("vendor_name"),

@@ -124,7 +124,7 @@ def run_query(spark: SparkSession, sql: str, limit: int = 100) -> DataFrame:
     hygiene, not an access-control boundary.
     """
     text = sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({text}) AS user_query LIMIT {int(limit)}")
+    return spark.sql(f"SELECT * FROM (\n{text}\n) AS user_query LIMIT {int(limit)}")
 
 
 def budget_overrun(bva: DataFrame) -> DataFrame:

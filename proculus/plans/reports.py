@@ -42,9 +42,7 @@ def po_control_totals(po: DataFrame) -> DataFrame:
 
 def vendor_control_totals(vendors: DataFrame, sources: DataFrame) -> DataFrame:
     """One row of control totals over the merged vendor table, with source coverage."""
-    src = F.broadcast(sources.select("vendor_id", "in_erp", "in_feed")) if False else sources.select(
-        "vendor_id", "in_erp", "in_feed")
-    v = vendors.join(src, "vendor_id", "left")
+    v = vendors.join(sources.select("vendor_id", "in_erp", "in_feed"), "vendor_id", "left")
     return v.agg(
         F.count(F.lit(1)).alias("total_vendors"),
         F.countDistinct("country").alias("distinct_countries"),

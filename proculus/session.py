@@ -37,13 +37,17 @@ def build_session(master: str | None = None, app_name: str = "proculus",
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach for written tables and stream progress.
 
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the
-    SQL warehouse folder is used.
+    The cluster names it in ``spark.checkpoint.dir``.  Without that setting a
+    session on one machine uses the SQL warehouse folder; a cluster has no safe
+    default, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

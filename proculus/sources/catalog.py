@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from proculus.functions.sqltext import literal
+
 #: The three layers: raw extracts, conformed tables and marts.
 LAYERS = ("raw", "silver", "gold")
 
@@ -24,7 +26,14 @@ def ensure_layers(spark: SparkSession, layers=LAYERS) -> None:
 
 def _point_table(spark: SparkSession, qualified: str, path: str, fmt: str,
                  schema: StructType | None = None) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    """Point a table at a folder.  A table of the same columns is moved in one step, so it is never missing."""
+    if spark.catalog.tableExists(qualified):
+        new = schema or spark.read.format(fmt).load(path).schema
+        if [(f.name, f.dataType) for f in spark.table(qualified).schema] == [(f.name, f.dataType) for f in new]:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {literal(path)}")
+            spark.catalog.refreshTable(qualified)
+            return
+        spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(qualified, path=path, source=fmt, schema=schema)
 
 

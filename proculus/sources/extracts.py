@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from proculus.sources.schemas import RAW_SCHEMAS
 
 
-def extract_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` when it exists, else ``<root>/<name>``."""
+def extract_path(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` when it exists in its store, else ``<root>/<name>``."""
     file_path = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(file_path):
-        return file_path
-    return os.path.join(root, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file_path)
+    there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return file_path if there else os.path.join(root, name)
 
 
 def read_extract(spark: SparkSession, root: str, name: str, *, fmt: str = "parquet",
@@ -31,7 +31,7 @@ def read_extract(spark: SparkSession, root: str, name: str, *, fmt: str = "parqu
     """One raw extract from a landing folder, read with its declared schema."""
     schema = schema or RAW_SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(extract_path(root, name))
+        return spark.read.schema(schema).parquet(extract_path(spark, root, name))
     if fmt == "json":
         return read_json_entity(spark, os.path.join(root, name), schema)
     if fmt == "csv":

@@ -27,7 +27,6 @@ from proculus.sources import (
     register_extract,
     write_table,
 )
-from proculus.sources.catalog import table_path
 from proculus.sources.extracts import extract_path
 
 #: Conformed tables in build order.
@@ -47,65 +46,25 @@ REFRESH_WAVES = (
 )
 
 
-#: Tables written by a refresh in this process: (application, landing, fingerprint, as_of, table) -> path.
-_PUBLISHED: dict[tuple, str] = {}
-
-
-def landing_fingerprint(spark: SparkSession, landing: str, names=WAREHOUSE_EXTRACTS) -> tuple:
-    """Size, file count and modification time of each extract, so a changed landing folder is noticed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(extract_path(landing, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            out.append((name, None))
-            continue
-        status = fs.getFileStatus(path)
-        summary = fs.getContentSummary(path)
-        out.append((name, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
-    return tuple(out)
-
-
 class Warehouse:
-    """Conformed tables and marts over the raw extracts in ``landing``, built lazily.
-
-    A table that a refresh in this process has written for the same landing
-    folder (same fingerprint of its files) and business date is read back
-    from storage instead of being rebuilt from the extracts, as readers of a
-    warehouse read its published tables.
-    """
+    """Conformed tables and marts over the raw extracts in ``landing``, built lazily and always from the extracts."""
 
-    def __init__(self, spark: SparkSession, landing: str, as_of: dt.date | str = AS_OF, fmt: str = "parquet",
-                 reuse_published: bool = True):
+    def __init__(self, spark: SparkSession, landing: str, as_of: dt.date | str = AS_OF, fmt: str = "parquet"):
         self.spark = spark
         self.landing = landing
         self.as_of = as_of
         self.raw = Extracts(spark, landing, fmt)
-        self.reuse_published = reuse_published
-
-    @cached_property
-    def fingerprint(self) -> tuple:
-        return landing_fingerprint(self.spark, self.landing)
-
-    def _key(self, name: str) -> tuple:
-        return (self.spark.sparkContext.applicationId, self.landing, self.fingerprint, str(self.as_of), name)
-
-    def _published(self, name: str, build):
-        path = _PUBLISHED.get(self._key(name)) if self.reuse_published else None
-        return self.spark.read.parquet(path) if path else build()
 
     # ------------------------------------------------------------------ silver
     @cached_property
     def purchase_orders(self) -> DataFrame:
         r = self.raw
-        return self._published("purchase_orders", lambda: conform.purchase_orders(
-            r.po_headers, r.po_lines, r.po_schedule_lines, self.as_of))
+        return conform.purchase_orders(
+            r.po_headers, r.po_lines, r.po_schedule_lines, self.as_of)
 
     @cached_property
     def vendors(self) -> DataFrame:
-        return self._published("vendors", lambda: conform.vendors(self.raw.supplier_accounts, self.raw.vendor_feed))
+        return conform.vendors(self.raw.supplier_accounts, self.raw.vendor_feed)
 
     @cached_property
     def vendor_sources(self) -> DataFrame:
@@ -113,58 +72,58 @@ class Warehouse:
 
     @cached_property
     def material_documents(self) -> DataFrame:
-        return self._published("material_documents", lambda: conform.material_documents(self.raw.goods_movements))
+        return conform.material_documents(self.raw.goods_movements)
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return self._published("inventory", lambda: conform.inventory_snapshot(self.raw.stock_positions))
+        return conform.inventory_snapshot(self.raw.stock_positions)
 
     @cached_property
     def inventory_from_movements(self) -> DataFrame:
-        return self._published("inventory_from_movements", lambda: conform.inventory_from_movements(
-            self.material_documents, self.as_of))
+        return conform.inventory_from_movements(
+            self.material_documents, self.as_of)
 
     @cached_property
     def material_master(self) -> DataFrame:
-        return self._published("material_master", lambda: conform.material_master(self.material_documents))
+        return conform.material_master(self.material_documents)
 
     @cached_property
     def inspection_lots(self) -> DataFrame:
-        return self._published("inspection_lots", lambda: conform.inspection_lots(self.raw.inspection_lots))
+        return conform.inspection_lots(self.raw.inspection_lots)
 
     @cached_property
     def logistics_rates(self) -> DataFrame:
-        return self._published("logistics_rates", lambda: conform.logistics_rates(self.raw.freight_quotes))
+        return conform.logistics_rates(self.raw.freight_quotes)
 
     @cached_property
     def planned_orders(self) -> DataFrame:
-        return self._published("planned_orders", lambda: conform.planned_orders(self.raw.planned_orders, self.as_of))
+        return conform.planned_orders(self.raw.planned_orders, self.as_of)
 
     # ------------------------------------------------------------------ gold
     @cached_property
     def spend_analytics(self) -> DataFrame:
-        return self._published("spend_analytics", lambda: marts.spend_analytics(
-            self.purchase_orders, self.vendors, self.raw.fx_rates))
+        return marts.spend_analytics(
+            self.purchase_orders, self.vendors, self.raw.fx_rates)
 
     @cached_property
     def spend_pareto(self) -> DataFrame:
-        return self._published("spend_pareto", lambda: marts.spend_pareto(self.spend_analytics))
+        return marts.spend_pareto(self.spend_analytics)
 
     @cached_property
     def po_cycle_time(self) -> DataFrame:
-        return self._published("po_cycle_time", lambda: marts.po_cycle_time(self.purchase_orders, self.vendors))
+        return marts.po_cycle_time(self.purchase_orders, self.vendors)
 
     @cached_property
     def vendor_scorecard(self) -> DataFrame:
-        return self._published("vendor_scorecard", lambda: marts.vendor_scorecard(
+        return marts.vendor_scorecard(
             self.vendors, self.purchase_orders, self.inspection_lots, self.logistics_rates, self.planned_orders,
-            self.raw.fx_rates))
+            self.raw.fx_rates)
 
     @cached_property
     def inventory_health(self) -> DataFrame:
-        return self._published("inventory_health", lambda: marts.inventory_health(
+        return marts.inventory_health(
             self.inventory, self.material_documents, self.planned_orders, self.purchase_orders,
-            self.logistics_rates, self.as_of))
+            self.logistics_rates, self.as_of)
 
     # ------------------------------------------------------------------ writes
     def write(self, layer: str, name: str, df: DataFrame, root: str | None = None,
@@ -174,13 +133,9 @@ class Warehouse:
         root = root or f"{shared_root(self.spark)}/warehouse"
         run_id = run_id or new_run_id()
         out = write_table(df, layer, name, root, run_id)
-        self._publish(name, table_path(root, layer, name, run_id))
         self.__dict__[name] = out
         return out
 
-    def _publish(self, name: str, path: str) -> None:
-        _PUBLISHED[self._key(name)] = path
-
     def materialize(self, *names: str) -> None:
         """Compute the named tables once and cut their lineage (reliable checkpoint in the shared folder).
 
@@ -189,15 +144,13 @@ class Warehouse:
         """
         ensure_checkpoint_dir(self.spark)
         for name in names:
-            if self.reuse_published and self._key(name) in _PUBLISHED:
-                continue  # already stored; reading it back is as cheap as a checkpoint
             self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
 
     def register_raw(self) -> None:
         """Register each raw extract as an external table ``raw.<name>`` with its declared schema."""
         ensure_layers(self.spark)
         for name in WAREHOUSE_EXTRACTS:
-            register_extract(self.spark, "raw", name, extract_path(self.landing, name), RAW_SCHEMAS[name])
+            register_extract(self.spark, "raw", name, extract_path(self.spark, self.landing, name), RAW_SCHEMAS[name])
 
     def refresh(self, root: str | None = None, parallel: int = 4) -> dict[str, DataFrame]:
         """Rebuild every conformed table, then every mart, each written before its readers are built.
@@ -222,5 +175,4 @@ class Warehouse:
                            for name, df in plans.items()}
                 for name, future in futures.items():
                     written[name] = self.__dict__[name] = future.result()
-                    self._publish(name, table_path(base, layer[name], name, run_id))
         return {name: written[name] for name in SILVER_TABLES + GOLD_TABLES}
