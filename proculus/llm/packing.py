@@ -11,16 +11,40 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack as packed
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proculus.llm.bpe import vocabulary
+from proculus.llm.bpe import WORD, BytePairVocabulary
 from proculus.session import ensure_checkpoint_dir
 
 
+class _LibraryWords(BytePairVocabulary):
+    """The same ids, with words new to the worker encoded by the tiktoken library; packing needs no more than ids."""
+
+    def __init__(self, text: str) -> None:
+        super().__init__(text)
+        self._library = tiktoken.Encoding("packing", pat_str=WORD.pattern, mergeable_ranks=self.ids, special_tokens={})
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [packed(f"<{len(ids)}i", *ids) for ids in map(self._library.encode_ordinary, words)]
+
+    def _learn(self, chunks: set[str]) -> None:
+        own = [c for c in chunks if c and not c[0].isspace()]
+        self._chunks.update(dict.fromkeys(chunks.difference(own)))
+        self._chunks.update(zip(own, self._encode_words([" " + c for c in own])))
+
+
+@lru_cache(maxsize=2)
+def _words(text: str) -> _LibraryWords:
+    return _LibraryWords(text)
+
+
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Fillings (lengths, times used) that take up all pieces; counts: pieces of each length from 1 to capacity.
 
@@ -84,7 +108,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary_json: s
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(vocabulary_json)
+        words = _words(vocabulary_json)
         for batch in batches:
             rows, begin, length, number, sums = [], [], [], [], []
             for k, ids in enumerate(words.encode_all(x.as_py() for x in batch.column(1))):
