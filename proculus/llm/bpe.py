@@ -265,7 +265,7 @@ class BytePairVocabulary:
             out.append(np.frombuffer(known, dtype="<i4"))
         return out
 
-    def segments(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def segments(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the characters and the token counts of short runs of words that make it up, in order."""
         if len(self._chunks) > KEPT_WORDS:
             self._chunks = {}
@@ -276,8 +276,10 @@ class BytePairVocabulary:
             words = WORD.findall(text if None in found else head)
             each = [*dict.fromkeys(words)]
             first = dict(zip(each, self._encode_words(each)))
-            rest = [] if None in found else chunks
-            yield [*map(len, words), *(len(c) + 1 for c in rest)], [*(len(first[w]) // 4 for w in words), *(len(x) // 4 for x in found if rest)]
+            rest, found = ([], []) if None in found else (chunks, found)
+            sizes = np.fromiter(map(len, chain(words, rest)), dtype=np.int64)
+            sizes[len(words) :] += 1  # the space before
+            yield sizes, np.fromiter(map(len, chain(map(first.__getitem__, words), found)), dtype=np.int64) // 4
 
     def count_words(self, words: list[str]) -> int:
         """Tokens of words as the tokenizer cuts them."""

@@ -7,12 +7,13 @@ context, goes on to the right until words end again where a leaf ended before, a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
@@ -57,9 +58,8 @@ def _leaf_at(chars: list[int], place: int) -> tuple[int, int]:
 
 
 def build_trees(texts: list[str], words: BytePairVocabulary) -> Iterator[tuple[list[int], list[int]]]:
-    for sizes, counts in words.segments(texts):
-        yield tuple(_tree([b - a for a, b in zip([0, *sums], sums)]) for x in (sizes, counts)
-                    for sums in [[*accumulate(x)][LEAF - 1 :: LEAF] + [sum(x)] * (len(x) % LEAF > 0 or not x)])
+    for runs in words.segments(texts):
+        yield tuple(_tree(np.add.reduceat(x, np.arange(0, len(x), LEAF)).tolist() if len(x) else [0]) for x in runs)
 
 
 def edit_tree(text: str, chars: list[int], tokens: list[int], edits: list[dict], words: BytePairVocabulary) -> tuple[str, int]:
@@ -148,7 +148,7 @@ def matches_column(text: Column, pattern: str, replacement: str) -> Column:
 
     @arrow_udf(EDITS)
     def matches(texts: pa.Array) -> pa.Array:
-        find = regex.compile(pattern).finditer
+        find = re.compile(pattern).finditer
         kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("text", pa.string())]))
         return pa.array([[{"start": m.start(), "length": m.end() - m.start(), "text": replacement} for m in find(t.as_py() or "")] for t in texts], kind)
 
