@@ -13,7 +13,19 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proculus.plans import conversations, dashboards, marts, knowledge, profiling, questions, reports
+from proculus.plans import (
+    conversations,
+    dashboards,
+    finance,
+    knowledge,
+    maintenance,
+    marts,
+    orders,
+    profiling,
+    questions,
+    reports,
+    vendor_matching,
+)
 from proculus.sources import list_landing_files, list_layer_tables, read_extract, table_row_counts
 from proculus.warehouse import Warehouse
 
@@ -258,7 +270,8 @@ def vendor_score_vs_spend(spark: SparkSession, landing: str) -> DataFrame:
 
 #: What users may query, by table name.
 QUERYABLE = ("purchase_orders", "vendors", "inventory", "inspection_lots", "planned_orders", "spend_analytics",
-             "spend_pareto", "po_cycle_time", "vendor_scorecard", "inventory_health")
+             "spend_pareto", "po_cycle_time", "vendor_scorecard", "inventory_health", "manufacturing_analytics",
+             "budget_vs_actuals")
 
 
 def register_marts(wh: Warehouse, sql: str) -> None:
@@ -354,11 +367,14 @@ def vendor_tier_report(spark: SparkSession, landing: str) -> DataFrame:
 
 def operations_tables_health(spark: SparkSession, landing: str) -> DataFrame:
     wh = _wh(spark, landing)
-    return reports.operations_tables_health(wh.inspection_lots, wh.logistics_rates)
+    return reports.operations_tables_health(wh.inspection_lots, wh.logistics_rates, wh.production_order_items,
+                                            wh.sales_orders_by_delivery)
 
 
 def maintenance_tables_health(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.maintenance_tables_health(_wh(spark, landing).planned_orders)
+    wh = _wh(spark, landing)
+    return reports.maintenance_tables_health(wh.planned_orders, wh.maintenance_notifications, wh.maintenance_order_lines,
+                                             wh.info_records)
 
 
 # --------------------------------------------------------------------------- catalog and profiling
@@ -429,3 +445,161 @@ def user_recent_sessions(spark: SparkSession, landing: str) -> DataFrame:
 
 def user_preferences(spark: SparkSession, landing: str) -> DataFrame:
     return conversations.user_preferences(conversations.message_insights(_chat(spark, landing)))
+
+
+# --------------------------------------------------------------------------- production, sales, finance and maintenance
+
+def production_orders_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.production_orders``: one row per live production order with status and completion."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "production_orders", wh.production_orders)
+
+
+def production_order_items_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.production_order_items``: production order items with yield and schedule variance."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "production_order_items", wh.production_order_items)
+
+
+def sales_orders_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.sales_orders``: sales order items with fulfilment by confirmed quantity."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "sales_orders", wh.sales_orders)
+
+
+def sales_orders_flat_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.sales_orders_by_delivery``: sales order items with fulfilment by delivered quantity."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "sales_orders_by_delivery", wh.sales_orders_by_delivery)
+
+
+def budget_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.budget``: budget lines per month in USD."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "budget", wh.budget)
+
+
+def journal_entries_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.journal_entries``: journal lines with signed amounts."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "journal_entries", wh.journal_entries)
+
+
+def maintenance_notifications_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.maintenance_notifications``: notifications with downtime and priority level."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "maintenance_notifications", wh.maintenance_notifications)
+
+
+def maintenance_orders_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.maintenance_orders``: maintenance orders with status and duration."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "maintenance_orders", wh.maintenance_orders)
+
+
+def maintenance_order_lines_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.maintenance_order_lines``: operations and components with work and cost."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "maintenance_order_lines", wh.maintenance_order_lines)
+
+
+def info_records_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``silver.info_records``: purchasing info records with an active mark."""
+    wh = _wh(spark, landing)
+    return wh.write("silver", "info_records", wh.info_records)
+
+
+def manufacturing_analytics(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``gold.manufacturing_analytics``: supply against demand per material and plant."""
+    wh = _wh(spark, landing)
+    return wh.write("gold", "manufacturing_analytics", wh.manufacturing_analytics)
+
+
+def budget_vs_actuals(spark: SparkSession, landing: str) -> DataFrame:
+    """Write ``gold.budget_vs_actuals``: budget lines with actuals, variance and status."""
+    wh = _wh(spark, landing)
+    return wh.write("gold", "budget_vs_actuals", wh.budget_vs_actuals)
+
+
+def production_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.production_metrics(_wh(spark, landing).manufacturing_analytics)
+
+
+def overdue_production(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.overdue_production(_wh(spark, landing).manufacturing_analytics)
+
+
+def supply_status_report(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.supply_status_report(_wh(spark, landing).manufacturing_analytics)
+
+
+def supply_demand_gaps(spark: SparkSession, landing: str) -> DataFrame:
+    return questions.supply_demand_gaps(_wh(spark, landing).manufacturing_analytics)
+
+
+def budget_overrun(spark: SparkSession, landing: str) -> DataFrame:
+    return questions.budget_overrun(_wh(spark, landing).budget_vs_actuals)
+
+
+def budget_status_report(spark: SparkSession, landing: str) -> DataFrame:
+    return finance.budget_status_report(_wh(spark, landing).budget_vs_actuals)
+
+
+def budget_period_report(spark: SparkSession, landing: str) -> DataFrame:
+    return finance.budget_period_report(_wh(spark, landing).budget)
+
+
+def journal_control_totals(spark: SparkSession, landing: str) -> DataFrame:
+    return finance.journal_control_totals(_wh(spark, landing).journal_entries)
+
+
+def received_not_invoiced(spark: SparkSession, landing: str) -> DataFrame:
+    """Month-end accruals for goods received but not finally invoiced."""
+    wh = _wh(spark, landing)
+    return finance.received_not_invoiced(wh.purchase_orders, wh.raw.fx_rates)
+
+
+def production_status_report(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.production_status_report(_wh(spark, landing).production_orders)
+
+
+def schedule_adherence_report(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.schedule_adherence_report(_wh(spark, landing).production_order_items)
+
+
+def demand_signal_report(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.demand_signal_report(_wh(spark, landing).sales_orders_by_delivery)
+
+
+def monthly_sales_report(spark: SparkSession, landing: str) -> DataFrame:
+    return orders.monthly_sales_report(_wh(spark, landing).sales_orders)
+
+
+def downtime_report(spark: SparkSession, landing: str) -> DataFrame:
+    return maintenance.downtime_report(_wh(spark, landing).maintenance_notifications)
+
+
+def maintenance_status_report(spark: SparkSession, landing: str) -> DataFrame:
+    return maintenance.maintenance_status_report(_wh(spark, landing).maintenance_orders)
+
+
+def info_record_coverage(spark: SparkSession, landing: str) -> DataFrame:
+    return maintenance.info_record_coverage(_wh(spark, landing).info_records)
+
+
+def duplicate_vendors(spark: SparkSession, landing: str) -> DataFrame:
+    """Vendor ids that share a company name, with their joint spend."""
+    wh = _wh(spark, landing)
+    return vendor_matching.duplicate_vendors(wh.vendors, wh.spend_analytics)
+
+
+def projected_shortages(spark: SparkSession, landing: str) -> DataFrame:
+    """When stock of each ordered material runs out, given planned receipts and open customer orders."""
+    wh = _wh(spark, landing)
+    return orders.projected_shortages(wh.sales_orders_by_delivery, wh.inventory, wh.planned_orders, wh.as_of)
+
+
+def mart_catalog(spark: SparkSession, landing: str) -> DataFrame:
+    """What each mart holds and how to query it, for the assistant."""
+    wh = _wh(spark, landing)
+    return knowledge.mart_catalog({m.mart_name: getattr(wh, m.mart_name) for m in knowledge.MARTS})

@@ -62,15 +62,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     key's rows in the same pass (for example "true if any copy says true").
     """
     order = list(order) if order is not None else list(df.columns)
-    payload = [c for c in df.columns if c not in keys]
-    texts = [_as_text(o) for o in order]
-    if all(t is not None for t in texts):
-        key = ", ".join(f"isnull({t}) AS n{i}, {t} AS v{i}" for i, t in enumerate(texts))
-        rows = ", ".join(ident(c) for c in payload)
-        packed = F.expr(f"min(struct(struct({key}) AS k, struct({rows}) AS p)) AS _first")
-    else:
-        packed = F.min(F.struct(sort_key(order).alias("k"),
-                                F.struct(*[F.col(c) for c in payload]).alias("p"))).alias("_first")
+    # Key columns are equal within a group, so they cannot decide the order.
+    order = [o for o in order if isinstance(o, (Sql, Column)) or o not in keys]
+    placed = {o: f"_first.k.v{i}" for i, o in enumerate(order) if type(o) is str}
+    # A column that takes part in the order is read back from there, so that no value travels twice.
+    payload = [c for c in df.columns if c not in keys and c not in placed]
+    rest = F.expr("struct(" + ", ".join(["1 AS _", *map(ident, payload)]) + ")")
+    packed = F.min(F.struct(sort_key(order).alias("k") if order else F.lit(0).alias("k"), rest.alias("p"))).alias("_first")
     grouped = df.groupBy(*keys).agg(packed, *aggregates)
     extra = [a for a in grouped.columns if a not in keys and a != "_first"]
-    return grouped.selectExpr(*[ident(k) for k in keys], "_first.p.*", *[ident(a) for a in extra])
+    values = [f"{placed.get(c, '_first.p.' + ident(c))} AS {ident(c)}" for c in df.columns if c not in keys]
+    return grouped.selectExpr(*[ident(k) for k in keys], *values, *[ident(a) for a in extra])

@@ -22,7 +22,9 @@ REFERENCE_SQL = {
     "po_control_totals": "po_control_totals",
     "po_cycle_time": "po_cycle_time",
     "po_metrics": "po_metrics",
+    "projected_shortages": "projected_shortages",
     "purchase_orders_refresh": "purchase_orders",
+    "received_not_invoiced": "received_not_invoiced",
     "session_summaries": "session_summaries",
     "spend_analytics": "spend_analytics",
     "spend_by_material_group": "spend_by_material_group",

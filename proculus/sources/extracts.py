@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from proculus.sources.schemas import RAW_SCHEMAS
+from proculus.sources.schemas import ENTITY_FIELDS, RAW_SCHEMAS
 
 
 def extract_path(spark: SparkSession, root: str, name: str) -> str:
@@ -40,7 +40,7 @@ def read_extract(spark: SparkSession, root: str, name: str, *, fmt: str = "parqu
 
 
 class Extracts:
-    """The raw extracts of one landing folder, read lazily by table name."""
+    """The raw extracts of one landing folder, read lazily by table name, or by entity where a table holds several."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
@@ -53,6 +53,9 @@ class Extracts:
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
             return self[name]
+        for table, kinds in ENTITY_FIELDS.items():
+            if name in kinds:
+                return self[table].where(F.col("Entity") == name).select(*[f.name for f in kinds[name]])
         raise AttributeError(name)
 
 

@@ -100,6 +100,69 @@ CHAT_MESSAGES = StructType([
     StructField("ts", TimestampType(), True),
 ])
 
+#: Fields of each kind of row in the landing tables that hold several entities, in source order.
+ENTITY_FIELDS: dict[str, dict[str, list[StructField]]] = {
+    "order_extracts": {
+        "production_orders": _text(
+            "ManufacturingOrder", "LastChangeDateTime", "ManufacturingOrderType", "Material", "Plant", "TotalQuantity",
+            "MfgOrderConfirmedYieldQty", "MfgOrderPlannedScrapQty", "ProductionUnit", "OrderIsCreated", "OrderIsReleased",
+            "OrderIsPartiallyDelivered", "OrderIsDelivered", "OrderIsConfirmed", "OrderIsTechnicallyCompleted",
+            "OrderIsClosed", "OrderIsLocked", "OrderIsDeleted", "OrderIsMarkedForDeletion", "MfgOrderPlannedStartDate",
+            "MfgOrderPlannedEndDate", "MfgOrderScheduledStartDate", "MfgOrderScheduledEndDate", "MfgOrderCreationDate"),
+        "production_order_items": _text(
+            "ManufacturingOrder", "ManufacturingOrderItem", "Material", "Plant", "WorkCenter", "MfgOrderItemPlannedTotalQty",
+            "MfgOrderConfirmedYieldQty", "MfgOrderItemGoodsReceiptQty", "OrderIsCreated", "OrderIsReleased",
+            "OrderIsPartiallyDelivered", "OrderIsDelivered", "OrderIsConfirmed", "OrderIsTechnicallyCompleted",
+            "OrderIsClosed", "MfgOrderPlannedStartDate", "MfgOrderPlannedEndDate", "MfgOrderItemActualDeliveryDate"),
+        "sales_orders": _text(
+            "SalesOrder", "LastChangeDateTime", "SalesOrderType", "SalesOrganization", "SoldToParty", "TransactionCurrency",
+            "TotalNetAmount", "CreationDate", "RequestedDeliveryDate"),
+        "sales_order_items": _text(
+            "SalesOrder", "SalesOrderItem", "Material", "MaterialGroup", "OriginalPlant", "OrderQuantityUnit",
+            "RequestedQuantity", "ConfdDelivQtyInOrderQtyUnit", "NetAmount", "SalesDocumentRjcnReason"),
+        "sales_schedule_lines": _text(
+            "SalesOrder", "SalesOrderItem", "ScheduleLine", "ConfirmedDeliveryDate", "ScheduleLineOrderQuantity",
+            "DeliveredQtyInOrderQtyUnit"),
+    },
+    "maintenance_extracts": {
+        "maintenance_notifications": (
+            _text("MaintenanceNotification", "NotificationType", "TechnicalObject", "MaintenancePlant", "MaintPriority",
+                  "MaintPriorityDesc")
+            + _flags("MaintenanceObjectIsDown")
+            + _text("MaintObjectDowntimeDuration", "MaintObjDowntimeDurationUnit")
+            + _flags("IsDeleted")
+            + _text("NotificationCreationDate", "NotificationCompletionDate")),
+        "maintenance_orders": _text(
+            "MaintenanceOrder", "MaintenanceOrderType", "TechnicalObject", "Equipment", "MaintenancePlant",
+            "SystemStatusText", "ScheduledBasicStartDate", "ScheduledBasicEndDate", "MaintOrderCreationDateTime"),
+        "maintenance_order_lines": (
+            _text("MaintenanceOrder", "MaintenanceOrderOperation", "MaintenanceOrderComponent", "TechnicalObject",
+                  "MaintenancePlant", "Material", "Supplier", "MaintOrdOpCompRequiredQuantity", "MaintOrderOpComponentPrice",
+                  "ActualWorkQuantity", "Currency", "SystemStatusText")
+            + _flags("IsMarkedForDeletion")
+            + _text("ScheduledBasicStartDate", "ScheduledBasicEndDate")),
+        "info_records": (
+            _text("PurchasingInfoRecord", "Supplier", "Material", "MaterialGroup", "Manufacturer")
+            + _flags("IsRegularSupplier", "IsDeleted")
+            + _text("AvailabilityStartDate", "AvailabilityEndDate", "CreationDate")),
+    },
+}
+
+
+def _all_fields(table: str) -> StructType:
+    """The union of a table's entity fields behind ``Entity``, the name of each row's kind."""
+    fields = {f.name: f for kind in ENTITY_FIELDS[table].values() for f in kind}
+    return StructType(_text("Entity") + list(fields.values()))
+
+
+JOURNAL_LINES = StructType(_text(
+    "CompanyCode", "FiscalYear", "AccountingDocument", "LedgerGLLineItem", "FiscalPeriod", "PostingDate", "GLAccount",
+    "CostCenter", "Supplier", "DebitCreditCode", "TransactionCurrency", "AmountInTransactionCurrency"))
+
+BUDGET_LINES = StructType(_text(
+    "cost_center", "cost_center_name", "gl_account", "gl_description", "fiscal_period", "budget_amount", "currency",
+    "plant", "company_code"))
+
 #: Every raw extract the warehouse reads, by table name.
 RAW_SCHEMAS: dict[str, StructType] = {
     "po_headers": PO_HEADERS,
@@ -114,6 +177,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "inspection_lots": INSPECTION_LOTS,
     "planned_orders": PLANNED_ORDERS,
     "chat_messages": CHAT_MESSAGES,
+    "order_extracts": _all_fields("order_extracts"),
+    "maintenance_extracts": _all_fields("maintenance_extracts"),
+    "journal_lines": JOURNAL_LINES,
+    "budget_lines": BUDGET_LINES,
 }
 
 #: The extracts the warehouse refresh registers in the raw layer.

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from proculus import AS_OF
-from proculus.plans import conform, marts
+from proculus.plans import conform, finance, maintenance, marts, orders
 from proculus.session import ensure_checkpoint_dir, new_run_id, shared_root
 from proculus.sources import (
     RAW_SCHEMAS,
@@ -99,6 +99,48 @@ class Warehouse:
     def planned_orders(self) -> DataFrame:
         return conform.planned_orders(self.raw.planned_orders, self.as_of)
 
+    @cached_property
+    def production_orders(self) -> DataFrame:
+        return orders.production_orders(self.raw.production_orders, self.as_of)
+
+    @cached_property
+    def production_order_items(self) -> DataFrame:
+        return orders.production_order_items(self.raw.production_order_items)
+
+    @cached_property
+    def sales_orders(self) -> DataFrame:
+        r = self.raw
+        return orders.sales_orders(r.sales_orders, r.sales_order_items, r.sales_schedule_lines)
+
+    @cached_property
+    def sales_orders_by_delivery(self) -> DataFrame:
+        r = self.raw
+        return orders.sales_orders_by_delivery(r.sales_orders, r.sales_order_items, r.sales_schedule_lines)
+
+    @cached_property
+    def budget(self) -> DataFrame:
+        return finance.budget(self.raw.budget_lines, self.raw.fx_rates)
+
+    @cached_property
+    def journal_entries(self) -> DataFrame:
+        return finance.journal_entries(self.raw.journal_lines, self.raw.fx_rates)
+
+    @cached_property
+    def maintenance_notifications(self) -> DataFrame:
+        return maintenance.maintenance_notifications(self.raw.maintenance_notifications)
+
+    @cached_property
+    def maintenance_orders(self) -> DataFrame:
+        return maintenance.maintenance_orders(self.raw.maintenance_orders)
+
+    @cached_property
+    def maintenance_order_lines(self) -> DataFrame:
+        return maintenance.maintenance_order_lines(self.raw.maintenance_order_lines)
+
+    @cached_property
+    def info_records(self) -> DataFrame:
+        return maintenance.info_records(self.raw.info_records, self.as_of)
+
     # ------------------------------------------------------------------ gold
     @cached_property
     def spend_analytics(self) -> DataFrame:
@@ -125,6 +167,15 @@ class Warehouse:
             self.inventory, self.material_documents, self.planned_orders, self.purchase_orders,
             self.logistics_rates, self.as_of)
 
+    @cached_property
+    def manufacturing_analytics(self) -> DataFrame:
+        return orders.manufacturing_analytics(
+            self.production_orders, self.sales_orders, self.inventory, self.planned_orders, self.inspection_lots)
+
+    @cached_property
+    def budget_vs_actuals(self) -> DataFrame:
+        return finance.budget_vs_actuals(self.budget, self.journal_entries)
+
     # ------------------------------------------------------------------ writes
     def write(self, layer: str, name: str, df: DataFrame, root: str | None = None,
               run_id: str | None = None) -> DataFrame:

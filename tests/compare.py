@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("po_headers", "po_lines", "po_schedule_lines", "supplier_accounts", "vendor_feed", "fx_rates",
           "freight_quotes", "stock_positions", "goods_movements", "inspection_lots", "planned_orders",
-          "chat_messages")
+          "chat_messages", "order_extracts", "maintenance_extracts", "journal_lines", "budget_lines")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -81,7 +81,7 @@ def test_dashboard_without_datasets_and_with_null_fields(spark):
 
 def test_catalog_sql_runs_and_returns_the_rows_it_promises(spark, landing):
     rows = jobs.question_catalog(spark, landing).collect()
-    assert len(rows) == 6
+    assert len(rows) == 8
     assert next(r for r in rows if r.question_id == "monthly_spend_trend").answer_rows > 0
     for row in rows:
         if row.question_id in ("monthly_spend_trend", "top_vendors_by_spend"):
