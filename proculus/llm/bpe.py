@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,6 +24,8 @@ from pyspark.sql.functions import arrow_udf
 
 #: How byte-level vocabularies cut a text into words before merging.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: A space before anything but white space always starts a new word, so what lies between such spaces is encoded on its own.
+BORDER = re.compile(r" (?=\S)")
 #: Characters of text taken in hand at once, and words kept per worker; both bound memory, not results.
 SLICE_CHARS = 2_000_000
 KEPT_WORDS = 1_000_000
@@ -81,7 +84,7 @@ class BytePairVocabulary:
         self._lengths = {start: sorted(found | {3, 2, 1}, reverse=True) for start, found in lengths.items()}
         self._letters = np.array([self.ids[bytes([b])] for b in range(256)])
         self._made = made
-        self._chunks: dict[str, bytes | None] = {}
+        self._chunks: dict[str, bytes] = {}
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * self.size + b
@@ -206,25 +209,25 @@ class BytePairVocabulary:
         each = [*dict.fromkeys(words)]
         return b"".join(map(dict(zip(each, self._encode_words(each))).__getitem__, words))
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode what stands between two spaces, with the space before it.
-
-        A space before anything but white space always starts a new word, so such chunks can be encoded on their own.
-        None marks those that can't.
-        """
-        own = [c for c in chunks if c and not c[0].isspace()]
-        self._chunks.update(dict.fromkeys(chunks.difference(own)))
-        split = [[" " + c] if c.isalpha() else WORD.findall(" " + c) for c in own]
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of what lies between two borders, with the space before it."""
+        split = [[" " + c] if c.isalpha() else WORD.findall(" " + c) for c in chunks]
         each = [*{w for words in split for w in words}]
         known = dict(zip(each, self._encode_words(each)))
-        self._chunks.update((c, known[w[0]] if len(w) == 1 else b"".join(map(known.__getitem__, w))) for c, w in zip(own, split))
+        return [known[w[0]] if len(w) == 1 else b"".join(map(known.__getitem__, w)) for w in split]
+
+    def _cut(self, texts: list[str]) -> tuple[list[list[str]], dict[str, bytes]]:
+        """Every text cut at its borders, and the words before the first borders with their ids.
 
-    def _known(self, text: str) -> bytes | None:
-        """Ids of a text cut at its spaces; None if a chunk is unknown or can't stand on its own."""
-        try:
-            return b"".join(map(self._chunks.get, text.split(" ")))
-        except TypeError:
-            return None
+        Chunks new to the worker are encoded together and kept.
+        """
+        if len(self._chunks) > KEPT_WORDS:
+            self._chunks = {}
+        cuts = [BORDER.split(t) for t in texts]
+        new = [*{c for _, *chunks in cuts for c in chunks}.difference(self._chunks)]
+        self._chunks.update(zip(new, self._encode_chunks(new)))
+        heads = [*{w for head, *_ in cuts for w in WORD.findall(head)}]
+        return cuts, dict(zip(heads, self._encode_words(heads)))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; strings of special tokens become those tokens."""
@@ -247,39 +250,25 @@ class BytePairVocabulary:
         yield from self._encode_slice(held, cut)
 
     def _encode_slice(self, texts: list[str], cut: regex.Pattern | None) -> list[np.ndarray]:
-        if len(self._chunks) > KEPT_WORDS:
-            self._chunks = {}
-        heads = [t.split(" ", 1) for t in texts]  # the first word has no space before it
-        each = [*{w for head, *_ in heads for w in WORD.findall(head)}]
-        first = dict(zip(each, self._encode_words(each)))
-        rests = [self._known(rest[0]) if rest else b"" for _, *rest in heads]
-        self._learn({c for (_, *rest), known in zip(heads, rests) if known is None for c in rest[0].split(" ")}.difference(self._chunks))
+        cuts, first = self._cut(texts)
         out = []
-        for text, (head, *rest), known in zip(texts, heads, rests):
+        for text, (head, *chunks) in zip(texts, cuts):
             if cut and any(s in text for s in self.special):
-                known = b"".join(pack("<i", self.special[p]) if p in self.special else self._plain(p) for p in cut.split(text))
-            elif known is None and (known := self._known(rest[0])) is None:
-                known = self._plain(text)
+                ids = b"".join(pack("<i", self.special[p]) if p in self.special else self._plain(p) for p in cut.split(text))
             else:
-                known = b"".join(map(first.__getitem__, WORD.findall(head))) + known
-            out.append(np.frombuffer(known, dtype="<i4"))
+                ids = b"".join(chain(map(first.__getitem__, WORD.findall(head)), map(self._chunks.__getitem__, chunks)))
+            out.append(np.frombuffer(ids, dtype="<i4"))
         return out
 
     def segments(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the characters and the token counts of short runs of words that make it up, in order."""
-        if len(self._chunks) > KEPT_WORDS:
-            self._chunks = {}
-        self._learn({c for t in texts if self._known(t) is None for c in t.split(" ")}.difference(self._chunks))
-        for text in texts:
-            head, *chunks = text.split(" ")
-            found = [*map(self._chunks.get, chunks)]
-            words = WORD.findall(text if None in found else head)
-            each = [*dict.fromkeys(words)]
-            first = dict(zip(each, self._encode_words(each)))
-            rest, found = ([], []) if None in found else (chunks, found)
-            sizes = np.fromiter(map(len, chain(words, rest)), dtype=np.int64)
+        cuts, first = self._cut(texts)
+        for head, *chunks in cuts:
+            words = WORD.findall(head)
+            sizes = np.fromiter(map(len, chain(words, chunks)), dtype=np.int64, count=len(words) + len(chunks))
             sizes[len(words) :] += 1  # the space before
-            yield sizes, np.fromiter(map(len, chain(map(first.__getitem__, words), found)), dtype=np.int64) // 4
+            ids = chain(map(first.__getitem__, words), map(self._chunks.__getitem__, chunks))
+            yield sizes, np.fromiter(map(len, ids), dtype=np.int64, count=len(sizes)) // 4
 
     def count_words(self, words: list[str]) -> int:
         """Tokens of words as the tokenizer cuts them."""

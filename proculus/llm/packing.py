@@ -34,10 +34,8 @@ class _LibraryWords(BytePairVocabulary):
     def _encode_words(self, words: list[str]) -> list[bytes]:
         return [packed(f"<{len(ids)}i", *ids) for ids in map(self._library.encode_ordinary, words)]
 
-    def _learn(self, chunks: set[str]) -> None:
-        own = [c for c in chunks if c and not c[0].isspace()]
-        self._chunks.update(dict.fromkeys(chunks.difference(own)))
-        self._chunks.update(zip(own, self._encode_words([" " + c for c in own])))
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        return self._encode_words([" " + c for c in chunks])
 
 
 @lru_cache(maxsize=2)

@@ -130,15 +130,16 @@ def edited_column(text: Column, tree: Column, edits: Column, vocabulary_json: st
         words = vocabulary(vocabulary_json)
         kind = pa.struct([("text", pa.string()), ("tree", pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])), ("encoded_chars", pa.int64())])
         for texts, trees, changes in batches:
-            touched = pc.fill_null(pc.greater(pc.list_value_length(changes), 0), False).to_pylist()
-            out = []
-            for old, own, todo, any_edit in zip(texts, trees, changes, touched):
-                now, tree, anew = old.as_py() or "", own.as_py(), 0
-                if any_edit:
-                    todo = [e | {"text": e["text"] or ""} for e in todo.as_py()]
-                    now, anew = edit_tree(now, tree["chars"], tree["tokens"], todo, words)
+            out, place = [], np.arange(len(texts))
+            for k in np.flatnonzero(pc.fill_null(pc.greater(pc.list_value_length(changes), 0), False)).tolist():
+                tree = trees[k].as_py()
+                todo = [e | {"text": e["text"] or ""} for e in changes[k].as_py()]
+                now, anew = edit_tree(texts[k].as_py() or "", tree["chars"], tree["tokens"], todo, words)
+                place[k] = len(texts) + len(out)
                 out.append({"text": now, "tree": tree, "encoded_chars": anew})
-            yield pa.array(out, kind)
+            # Rows without edits pass through as they are.
+            same = pa.StructArray.from_arrays([pc.fill_null(texts, ""), trees.cast(kind.field("tree").type), pa.repeat(pa.scalar(0, pa.int64()), len(texts))], fields=[*kind])
+            yield pa.concat_arrays([same, pa.array(out, kind)]).take(pa.array(place)) if out else same
 
     return edited(text, tree, edits)
 
