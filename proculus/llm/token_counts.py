@@ -108,12 +108,11 @@ def tree_column(text: Column, vocabulary_json: str) -> Column:
     """The tree of a text column, to be stored beside it; tokens[1] is the text's token count. NULL counts as empty."""
 
     @arrow_udf(TREE)
-    def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def trees(texts: pa.Array) -> pa.Array:  # not an iterator, so that Spark runs it in one Python worker with matches_column
         words = vocabulary(vocabulary_json)
-        for batch in batches:
-            parts = [t for rows in _slices(batch) for t in build_trees([x or "" for x, in rows], words)]
-            ints = pa.list_(pa.int32())
-            yield pa.StructArray.from_arrays([pa.array([t[k] for t in parts], ints) for k in (0, 1)], ["chars", "tokens"])
+        parts = [t for rows in _slices(texts) for t in build_trees([x or "" for x, in rows], words)]
+        ints = pa.list_(pa.int32())
+        return pa.StructArray.from_arrays([pa.array([t[k] for t in parts], ints) for k in (0, 1)], ["chars", "tokens"])
 
     return trees(text)
 
