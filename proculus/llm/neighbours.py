@@ -2,12 +2,16 @@
 
 Vectors close to each other tend to be close along a space-filling curve. Each curve runs through another random
 projection, shifted by another offset, so that neighbours that one curve separates stay together on others. All curves
-are laid end to end in one order that Spark sorts by ranges; equal blocks of that order are the windows, and a query is
-compared exactly with its own window and the two beside it on every curve.
+are laid end to end in one order that Spark sorts by ranges and cuts into blocks; a query is compared exactly with its
+own block and those beside it on every curve.
+
+How far a query must look depends on the vectors. It is read off some queries whose true neighbours are searched in the
+whole table. Where the windows would hold as many candidates as the table has, all vectors are compared instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +22,16 @@ from pyspark.sql import functions as F
 from proculus.session import ensure_checkpoint_dir
 
 #: Coordinates kept by a projection, and bits of each.
-AXES, BITS = 12, 2
-#: Vectors from which the projections' scales are taken.
-SCALE_SAMPLE = 5000
+AXES, BITS = 12, 16
+#: Vectors from which the projections' scales are taken, and queries from which the windows' width is.
+SCALE_SAMPLE, TESTS = 5000, 200
+#: Most vectors, and most queries, that a task compares at once when all are compared.
+GROUP = 20_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Places along the Hilbert curve of grid cells, one row of coordinates below 2**bits for each."""
-    axes = cells.astype(np.int64).T.copy()
+    """Places along the Hilbert curve of grid cells, one row of coordinates below 2**bits for each; as bytes that sort alike."""
+    axes = cells.astype(np.int32).T.copy()
     for level in range(bits - 1, 0, -1):
         low = (1 << level) - 1
         for axis in axes:
@@ -37,13 +43,10 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
         axes[k] ^= axes[k - 1]
     flips = np.zeros_like(axes[0])
     for level in range(bits - 1, 0, -1):
-        flips ^= np.where((axes[-1] >> level) & 1 == 1, (1 << level) - 1, 0)
+        flips ^= np.where((axes[-1] >> level) & 1 == 1, (1 << level) - 1, 0).astype(np.int32)
     axes ^= flips
-    keys = np.zeros_like(axes[0])
-    for level in range(bits - 1, -1, -1):
-        for axis in axes:
-            keys = keys << 1 | (axis >> level) & 1
-    return keys
+    places = np.packbits(np.array([(axis >> level) & 1 for level in range(bits - 1, -1, -1) for axis in axes], dtype=np.uint8), axis=0)
+    return np.ascontiguousarray(places.T).view(f"S{len(places)}").ravel()
 
 
 class Curves:
@@ -70,9 +73,73 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
-def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_query: str, *, k: int = 10, curves: int = 16, window: int = 2000) -> DataFrame:
+def _every_pair(queries: DataFrame, offered: DataFrame) -> DataFrame:
+    """Both tables dealt to groups (chunk, block) of bounded size, so that each query meets each vector in one of them."""
+    chunks = max(1, -(-queries.count() // GROUP))
+    blocks = max(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-offered.count() // GROUP))
+    one = lambda n: F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("long")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    return (queries.select("id", "asks", "vector", one(chunks).alias("chunk"), each(blocks).alias("block"))
+            .unionByName(offered.select("id", "asks", "vector", each(chunks).alias("chunk"), one(blocks).alias("block"))))
+
+
+def _nearest(dealt: DataFrame, k: int) -> DataFrame:
+    """query_id, id, score, rank: the k nearest vectors that each query meets in its groups (chunk, block)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table["asks"].to_numpy()
+        ids, vectors = table["id"].to_numpy(), _matrix(table["vector"].combine_chunks())
+        own, found, queries = ids[~asks], vectors[~asks], vectors[asks]
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        length = (found**2).sum(1)
+        step = max(1, 2_000_000 // max(1, len(own)))
+        for at in range(0, len(queries) if len(own) else 0, step):
+            # Squared distances less the query's own length, but for rounding; what may be among the nearest is measured exactly.
+            rough = length - 2 * (queries[at : at + step] @ found.T)
+            for query, vector, about in zip(ids[asks][at : at + step], queries[at : at + step], rough):
+                about[own == query] = np.inf
+                slack = 1e-14 * len(vector) * (length.max() + (vector**2).sum())
+                near = np.flatnonzero(~(about > np.partition(about, k - 1)[k - 1] + slack)) if len(own) > k else np.arange(len(own))
+                near = near[own[near] != query]
+                score = np.sqrt(((found[near] - vector) ** 2).sum(1))
+                best = np.lexsort((own[near], score))[:k]
+                best = best[np.isfinite(score[best])]
+                out.append((np.full(len(best), query), own[near[best]], score[best]))
+        return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "id", "score"), zip(*out))})
+
+    near = dealt.groupBy("chunk", "block").applyInArrow(compare, "query_id long, id long, score double")
+    best = near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))).where(F.col("rank") <= k)
+
+
+def _places(rows: DataFrame, curves: int) -> DataFrame:
+    """id, asks, curve, at: how many vectors on offer come before a row, all curves laid end to end."""
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SCALE_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    along = Curves(_matrix(sample), curves)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for curve, keys in enumerate(along.keys(_matrix(batch.column(2)))):
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.full(len(batch), curve, np.int32)), pa.array(keys, pa.binary())], ["id", "asks", "curve", "key"])
+
+    # Rows in one cell are put in another order on each curve, so that each offers others of them.
+    order = ["curve", "key", "tie", "id", "asks"]
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (rows.select("id", "asks", "vector").mapInArrow(place, "id long, asks boolean, curve int, key binary").withColumn("tie", F.xxhash64("curve", "id"))
+              .repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()).checkpoint())
+    offers = F.when(F.col("asks"), 0).otherwise(1)
+    # One row for each range: how many vectors come before it.
+    before = placed.groupBy("part").agg(F.sum(offers).alias("count")).select("part", F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    within = F.sum(offers).over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - offers
+    return placed.join(F.broadcast(before), "part").select("id", "asks", "curve", (within + F.col("before")).alias("at")).checkpoint()
+
+
+def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_query: str, *, k: int = 10, curves: int = 16, window: int = 2000, recall: float = 0.95) -> DataFrame:
     """query_id, rank (from 1), id_col, score: the k nearest other vectors found for each row where is_query holds.
 
+    Windows reach at least window vectors to both sides, and as far as it takes to find the share recall of the true
+    neighbours of a sample of the queries.
+
     score is the Euclidean distance; ties go to the smaller id. Vectors that are NULL, zero, hold a NULL or a value that
     isn't finite, or are shorter than the longest take no part, nor do rows without an id. Rows that repeat an id are
     candidates of their own for others, never for that id. Of equal vectors only the k + 1 with the smallest ids are
@@ -90,38 +157,20 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_quer
     offered = valid.withColumn("_n", F.row_number().over(among_equal)).where(F.col("_n") <= k + 1).select("id", "vector", F.lit(False).alias("asks"))
     rows = offered.unionByName(valid.where("asks")).checkpoint()
 
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SCALE_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    along = Curves(_matrix(sample), curves)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for curve, keys in enumerate(along.keys(_matrix(batch.column(2)))):
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.full(len(batch), curve, np.int32)), pa.array(keys)], ["id", "asks", "curve", "key"])
-
-    order = ["curve", "key", "id", "asks"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (rows.select("id", "asks", "vector").mapInArrow(place, "id long, asks boolean, curve int, key long")
-              .repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()).checkpoint())
-    # One row for each range: how many rows come before it.
-    before = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    ranked = placed.join(F.broadcast(before), "part").select("id", "asks", F.floor((F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1 + F.col("before")) / window).alias("block"))
-    beside = F.when(F.col("asks"), F.sequence(F.col("block") - 1, F.col("block") + 1)).otherwise(F.array("block"))
-    windows = ranked.select("id", "asks", F.explode(beside).alias("block")).distinct().join(rows.distinct(), ["id", "asks"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        ids, all_vectors = table["id"].to_numpy(), _matrix(table["vector"].combine_chunks())
-        own, found = ids[~asks], all_vectors[~asks]
-        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for query, vector in zip(ids[asks], all_vectors[asks]):
-            score = np.sqrt(((found - vector) ** 2).sum(1))
-            score[own == query] = np.inf
-            best = np.lexsort((own, score))[:k] if len(own) <= 4 * k else (near := np.flatnonzero(score <= np.partition(score, k - 1)[k - 1]))[np.lexsort((own[near], score[near]))[:k]]
-            best = best[np.isfinite(score[best])]
-            out.append((np.full(len(best), query), own[best], score[best]))
-        return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "id", "score"), zip(*out))})
-
-    near = windows.groupBy("block").applyInArrow(compare, "query_id long, id long, score double")
-    best = near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    offered, queries = rows.where("not asks"), rows.where("asks").distinct()
+    total, reach = offered.count(), window
+    if 3 * curves * reach < total:
+        places = _places(rows, curves)
+        tests = queries.orderBy(F.xxhash64("id"), "id").limit(TESTS).checkpoint()
+        true = F.broadcast(_nearest(_every_pair(tests, offered), k).select("query_id", "id"))  # k rows for each test
+        asking = F.broadcast(true.join(places.where("asks").select(F.col("id").alias("query_id"), "curve", F.col("at").alias("from")), "query_id"))
+        gaps = places.where("not asks").join(asking, ["id", "curve"]).groupBy("query_id", "id").agg(F.min(F.abs(F.col("at") - F.col("from"))).alias("gap"))
+        reach = max(reach, math.ceil(gaps.agg(F.percentile("gap", F.lit(recall))).first()[0] or 0))
+    if 3 * curves * reach < total:
+        beside = -(-reach // GROUP)
+        block = F.floor(F.col("at") / -(-reach // beside))
+        blocks = F.when(F.col("asks"), F.sequence(block - beside, block + beside)).otherwise(F.array(block))
+        dealt = places.select("id", "asks", F.lit(0).alias("chunk"), F.explode(blocks).alias("block")).distinct().join(rows.distinct(), ["id", "asks"])
+    else:
+        dealt = _every_pair(queries, offered)
+    return _nearest(dealt, k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -5,6 +5,7 @@ import uuid
 from base64 import b32encode
 
 import numpy as np
+import pytest
 
 from proculus.llm import neighbours, warc
 from proculus.session import shared_root
@@ -39,6 +40,23 @@ def test_neighbours_recall_and_order(spark):
     assert neighbours.nearest_neighbours(df.limit(0), "vec_id", "embedding", "true").count() == 0
 
 
+@pytest.mark.parametrize("spread", [1.0, 0.02])
+def test_windows_widen_until_neighbours_are_found(spark, spread):
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(300, 16)), 20, axis=0) + spread * random.normal(size=(6000, 16))
+    vectors[::3] = vectors[0] + 1e-3 * random.normal(size=(2000, 16))  # a large group of near copies
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(df, "vec_id", "embedding", "vec_id % 20 = 0", curves=4, window=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = {True: [], False: []}
+    for query in range(0, 6000, 20):
+        distance = ((vectors - vectors[query]) ** 2).sum(1)
+        distance[query] = np.inf
+        hits[query % 3 == 0].append(len({*np.argsort(distance)[:10].tolist()} & found[query]) / 10)
+    assert np.mean(hits[True] + hits[False]) >= 0.9 and np.mean(hits[True]) >= 0.8
+
+
 def test_archives_give_back_pages(spark, monkeypatch):
     monkeypatch.setattr(warc, "SHARD_BYTES", 20_000)
     monkeypatch.setattr(warc, "FILE_BYTES", 2_000)
