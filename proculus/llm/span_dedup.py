@@ -36,23 +36,33 @@ def _sentences(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes, start, begin, np.diff(np.searchsorted(begin, np.r_[0, np.cumsum(count)]))
 
 
+def _run_ends(edge: np.ndarray, count: np.ndarray, sentences: int, words: int) -> np.ndarray:
+    """For each sentence the one after the run that begins there: so many sentences, and more until it has enough words.
+
+    Where the text ends before that, it is a sentence beyond the text's last.
+    """
+    far = np.maximum(np.arange(len(edge) - 1) + sentences, np.searchsorted(edge, edge[:-1] + words))
+    return np.minimum(far, np.repeat(np.cumsum(count), count) + 1)
+
+
 def _runs(raw: np.ndarray, ends: np.ndarray, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and first sentence of each run of so many sentences that has enough words."""
+    """Hash, text and first sentence of each run."""
     hashes, _, begin, count = _sentences(raw, ends)
     up, down = powers(len(hashes))
     total = np.r_[np.uint64(0), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)]
     first = np.repeat(np.r_[0, np.cumsum(count)][:-1], count)
     place = np.arange(len(begin)) - first
     edge = np.r_[begin, len(hashes)]
-    at = np.flatnonzero(place + sentences <= np.repeat(count, count))
-    at = at[edge[at + sentences] - edge[at] >= words]
-    return mixed((total[edge[at + sentences]] - total[edge[at]]) * down[edge[at]]), np.repeat(np.arange(len(count)), count)[at], place[at]
+    to = _run_ends(edge, count, sentences, words)
+    at = np.flatnonzero(to <= np.repeat(np.cumsum(count), count))
+    return mixed((total[edge[to[at]]] - total[edge[at]]) * down[edge[at]]), np.repeat(np.arange(len(count)), count)[at], place[at]
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str, text_col: str, *, sentences: int = 3, words: int = 15) -> DataFrame:
     """docs with text_col freed of repeated passages, and removed_sentences, how many went.
 
-    Runs of so many sentences with at least so many words are compared, without regard to A-Z or a-z and white space.
+    Runs of so many sentences are compared, or of more where those have fewer than so many words, without regard to A-Z
+    or a-z and white space.
     Of equal runs the one with the smallest id, then the first in its text, stays. What stays of a text is unchanged,
     byte for byte. NULL texts stay NULL. Rows equal in id and text are one document: they keep and lose the same.
     """
@@ -78,7 +88,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text_col: str, *, senten
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
         kept, removed, at = [], [], 0
         for raw, ends in slices_of(*text_bytes(texts)):
-            _, start, begin, count = _sentences(raw, ends)
+            hashes, start, begin, count = _sentences(raw, ends)
+            to = _run_ends(np.r_[begin, len(hashes)], count, sentences, words)
             first = np.r_[0, np.cumsum(count)]
             for k in range(len(count)):
                 text, doomed = texts[at], places[at]
@@ -87,7 +98,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text_col: str, *, senten
                     kept.append(text.as_py())
                     removed.append(0)
                     continue
-                own = np.unique((doomed.values.to_numpy()[:, None] + np.arange(sentences)).ravel())
+                begins = doomed.values.to_numpy()
+                covered = np.bincount(begins, minlength=count[k] + 1) - np.bincount(to[first[k] + begins] - first[k], minlength=count[k] + 1)
+                own = np.flatnonzero(np.cumsum(covered) > 0)
                 edge = np.r_[start[begin[first[k] : first[k + 1]]], ends[k + 1]]  # white space goes with the sentence before it
                 stays = np.ones(ends[k + 1] - ends[k], dtype=bool)
                 for a, b in zip(edge[own] - ends[k], edge[own + 1] - ends[k]):

@@ -66,6 +66,14 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert remove_repeated_spans(rows.limit(0), "id", "text").count() == 0
 
 
+def test_repeated_short_lines_go(spark):
+    pick = random.Random(9)
+    menu = "".join(" ".join(words(pick, 1 + k % 4)) + "\n" for k in range(40)) + " ".join(words(pick, 15)) + "\n"
+    texts = [menu, f"One\n{menu}Two words\n", "A\nB\nC\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert [r.text for r in remove_repeated_spans(rows, "id", "text").orderBy("id").collect()] == [menu, "One\nTwo words\n", "A\nB\nC\n"]
+
+
 def test_quality_tells_junk_lines_it_never_saw(spark):
     pick = random.Random(4)
     line = lambda bad: " ".join(w.upper() + "$$$" if bad else w for w in words(pick, pick.randint(5, 20)))
