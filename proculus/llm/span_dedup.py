@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, by hashes of every run of several consecutive sentences.
 
 A run that occurs anywhere before, in the order of document ids and places, is a repeat, and the sentences it covers go.
-Very long sentences count as several, cut every few words, so that passages with few full stops are found too.
+Very long sentences count as several, so that passages with few full stops are found too. The words themselves say where
+they are cut, so that equal passages are cut alike wherever in a sentence they begin.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from proculus.llm.shingles import mixed, powers, slices_of, text_bytes, words_of
 
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
 _ENDS_SENTENCE[[ord(c) for c in ".!?"]] = True
-#: Words after which a sentence that goes on counts as a new one.
-LONGEST = 16
+#: Words up to which a sentence is whole. Longer ones are cut before words whose hash is the least among so many on either side.
+LONGEST, AROUND = 16, 3
 
 
 def _sentences(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -30,9 +31,17 @@ def _sentences(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     opens = np.zeros(n + 1, dtype=bool)
     opens[1:n] = _ENDS_SENTENCE[raw[stop[:-1] - 1]] | (lines[start[1:]] > lines[stop[:-1]]) if n else False
     opens[np.r_[0, np.cumsum(count)]] = True
-    begin = np.flatnonzero(opens[:n])
-    since = np.arange(n) - np.repeat(begin, np.diff(np.r_[begin, n]))
-    begin = np.flatnonzero(since % LONGEST == 0)
+    opens = opens[:n]
+    begin = np.flatnonzero(opens)
+    size = np.diff(np.r_[begin, n])
+    sentence = np.repeat(np.arange(len(begin)), size)
+    pair = mixed(hashes + np.where(opens, np.uint64(0), np.roll(hashes, 1)) * np.uint64(3))
+    cut = np.repeat(size > LONGEST, size)
+    for k in range(1, min(AROUND, n - 1) + 1):
+        apart = sentence[k:] != sentence[:-k]
+        cut[k:] &= apart | (pair[k:] <= pair[:-k])
+        cut[:-k] &= apart | (pair[:-k] <= pair[k:])
+    begin = np.flatnonzero(opens | cut)
     return hashes, start, begin, np.diff(np.searchsorted(begin, np.r_[0, np.cumsum(count)]))
 
 

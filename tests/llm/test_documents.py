@@ -66,6 +66,17 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert remove_repeated_spans(rows.limit(0), "id", "text").count() == 0
 
 
+def test_repeats_are_found_wherever_in_a_sentence_they_begin(spark):
+    pick = random.Random(8)
+    passages = [" ".join(words(pick, 60)) for _ in range(20)]
+    texts = [" ".join([*words(pick, 20 + lead), passage, *words(pick, 30)]) for lead in (0, 7) for passage in passages]
+    got = {r.id: r.text for r in remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()}
+    assert [got[k] for k in range(20)] == texts[:20]
+    left = [len(set(passages[k].split()) & set(got[20 + k].split())) for k in range(20)]
+    assert max(left) < 45 and sum(left) / 20 < 20
+    assert all(set(texts[20 + k].split()) - set(passages[k].split()) <= set(got[20 + k].split()) for k in range(20))
+
+
 def test_repeated_short_lines_go(spark):
     pick = random.Random(9)
     menu = "".join(" ".join(words(pick, 1 + k % 4)) + "\n" for k in range(40)) + " ".join(words(pick, 15)) + "\n"
