@@ -23,10 +23,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_components(docs, "doc_id", "text")
-    kept = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near duplicates.
+
+    Different texts under one id, or without an id, are documents of their own; those without an id come last.
+    """
+    # Sorts as the ids do, and tells apart texts that share one.
+    key = "concat(coalesce(lpad(hex(doc_id ^ bigint('-9223372036854775808')), 16, '0'), 'none'), '-', hex(xxhash64(text)))"
+    keyed = docs.withColumn("_key", F.expr(key))
+    kept = near_duplicate_components(keyed, "_key", "text").where("component_id = _key").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

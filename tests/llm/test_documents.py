@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_kind
 from proculus.llm import jaccard_join
 from proculus.llm.fingerprints import containment, distinct_shingles, fingerprint, merge_parts, merged, resemblance
 from proculus.llm.jaccard_join import near_duplicate_components
@@ -53,6 +54,14 @@ def test_components_of_odd_rows(spark):
     assert sorted(near_duplicate_components(rows, "id", "text").collect(), key=str) == sorted([(None, 2, 4), (4, 2, 4), (4, 2, 4), (None, 0, None)], key=str)
 
 
+def test_documents_that_share_or_lack_an_id_stay(spark):
+    pick = random.Random(7)
+    a, b, c, d, e = (" ".join(words(pick, 30)) for _ in range(5))
+    rows = [(10, a), (9, a), (-1, b), (10, c), (10, c), (None, d), (None, d), (None, e), (None, b)]
+    kept = one_of_each_kind(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(9, a), (-1, b), (10, c), (None, d), (None, e)], key=str)
+
+
 def test_repeated_passages_go_and_the_rest_stays(spark):
     pick = random.Random(2)
     sentence = lambda n: " ".join(words(pick, n)) + "."
