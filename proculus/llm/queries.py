@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from proculus.llm.bpe import decode_column, encode_column, read_vocabulary
 from proculus.llm.jaccard_join import near_duplicate_components
+from proculus.llm.languages import language_column, train_language_model
 from proculus.llm.neighbours import nearest_neighbours
 from proculus.llm.packing import pack, token_pieces
 from proculus.llm.quality import LineModel, quality_column, train_line_model
 from proculus.llm.span_dedup import remove_repeated_spans
 from proculus.llm.token_counts import edited_column, matches_column, tree_column
 from proculus.llm.warc import read_archives, write_archives
+from proculus.llm.whitening import whiten
 from proculus.session import new_run_id, shared_root
 
 #: Documents with at least this quality are good.
@@ -95,3 +97,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{shared_root(spark)}/archives-{new_run_id()}"
     write_archives(_table(spark, folder, "pages"), archive)
     return read_archives(spark, archive, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document with all its spans, and the mark of documents that the model never saw."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = train_language_model(docs.where(~unseen), "doc_id", "text", "lang")
+    found = docs.select("doc_id", unseen.alias("held_out"), language_column(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.spans")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 32 main components, each with unit variance."""
+    return whiten(_table(spark, folder, "embeddings"), "vec_id", "embedding")
