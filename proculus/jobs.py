@@ -22,8 +22,10 @@ from proculus.plans import (
     marts,
     orders,
     profiling,
+    purchasing,
     questions,
     reports,
+    stock,
     vendor_matching,
 )
 from proculus.sources import list_landing_files, list_layer_tables, read_extract, table_row_counts
@@ -603,3 +605,45 @@ def mart_catalog(spark: SparkSession, landing: str) -> DataFrame:
     """What each mart holds and how to query it, for the assistant."""
     wh = _wh(spark, landing)
     return knowledge.mart_catalog({m.mart_name: getattr(wh, m.mart_name) for m in knowledge.MARTS})
+
+
+# --------------------------------------------------------------------------- purchasing and stock analyses
+
+def po_header_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Which terms of an order applied from when to when."""
+    return purchasing.header_history(_wh(spark, landing).raw.po_headers)
+
+
+def spend_subtotals(spark: SparkSession, landing: str) -> DataFrame:
+    """Spend by vendor, material group and month with all subtotals."""
+    wh = _wh(spark, landing)
+    return purchasing.spend_subtotals(wh.purchase_orders, wh.raw.fx_rates)
+
+
+def currency_effect_on_spend(spark: SparkSession, landing: str) -> DataFrame:
+    """How exchange rates moved the USD value of orders since their day."""
+    wh = _wh(spark, landing)
+    return purchasing.currency_effect(wh.purchase_orders, wh.raw.fx_rates, wh.as_of)
+
+
+def materials_ordered_together(spark: SparkSession, landing: str) -> DataFrame:
+    """Materials that buyers could bundle in one contract."""
+    return purchasing.materials_ordered_together(_wh(spark, landing).purchase_orders)
+
+
+def fifo_stock_value(spark: SparkSession, landing: str) -> DataFrame:
+    """Stock value by first in, first out."""
+    wh = _wh(spark, landing)
+    return stock.fifo_stock_value(wh.material_documents, wh.as_of)
+
+
+def sporadic_demand_forecast(spark: SparkSession, landing: str) -> DataFrame:
+    """Monthly demand to expect of rarely used materials."""
+    wh = _wh(spark, landing)
+    return stock.sporadic_demand_forecast(wh.material_documents, wh.as_of)
+
+
+def notification_resolution_curve(spark: SparkSession, landing: str) -> DataFrame:
+    """Share of maintenance notifications still open after so many days."""
+    wh = _wh(spark, landing)
+    return maintenance.resolution_curve(wh.maintenance_notifications, wh.as_of)

@@ -55,9 +55,12 @@ def _parse_dec(c: str) -> Column:
 
 def purchase_order_headers(headers: DataFrame) -> DataFrame:
     """Current header per PO: needs a PO number and a vendor; latest change wins."""
-    h = headers.where(f"{_b('PurchaseOrder')} IS NOT NULL AND {_b('Supplier')} IS NOT NULL")
-    h = keep_first(h, ["PurchaseOrder"], [Sql(f"-({odata_millis_sql('LastChangeDateTime')})")] + headers.columns)
-    return typed_po_headers(h)
+    return typed_po_headers(latest_po_headers(headers.where(f"{_b('PurchaseOrder')} IS NOT NULL AND {_b('Supplier')} IS NOT NULL")))
+
+
+def latest_po_headers(headers: DataFrame) -> DataFrame:
+    """The raw header row with the latest change of each PO number."""
+    return keep_first(headers, ["PurchaseOrder"], [Sql(f"-({odata_millis_sql('LastChangeDateTime')})")] + headers.columns)
 
 
 def typed_po_headers(h: DataFrame) -> DataFrame:
@@ -126,14 +129,6 @@ def delivery_status_sql(received: str, scheduled: str, as_of: dt.date | str) ->
             f"WHEN {scheduled} < {_date_sql(as_of)} THEN 'OVERDUE' ELSE 'PENDING' END")
 
 
-def delivery_status(received: Column, scheduled: Column, as_of: dt.date | str) -> Column:
-    """COMPLETED when received; OVERDUE when due before ``as_of``; PENDING; UNKNOWN with no flag."""
-    return (F.when(received.isNull(), F.lit("UNKNOWN"))
-            .when(received, F.lit("COMPLETED"))
-            .when(scheduled < _lit_date(as_of), F.lit("OVERDUE"))
-            .otherwise(F.lit("PENDING")))
-
-
 def purchase_orders(headers: DataFrame, items: DataFrame, schedule: DataFrame,
                     as_of: dt.date | str) -> DataFrame:
     """One typed row per PO item with header fields, schedule roll-up and delivery status."""
@@ -243,14 +238,6 @@ def movement_direction_sql(movement_type: str) -> str:
             f"WHEN {movement_type} IN ({_in_list(TRANSFER_TYPES)}) THEN 'TRANSFER' ELSE 'OTHER' END")
 
 
-def movement_direction(movement_type: Column) -> Column:
-    """INBOUND, OUTBOUND, TRANSFER or OTHER by movement type."""
-    return (F.when(movement_type.isin(*INBOUND_TYPES), F.lit("INBOUND"))
-            .when(movement_type.isin(*OUTBOUND_TYPES), F.lit("OUTBOUND"))
-            .when(movement_type.isin(*TRANSFER_TYPES), F.lit("TRANSFER"))
-            .otherwise(F.lit("OTHER")))
-
-
 def movement_description_sql(movement_type: str) -> str:
     """SQL text: the description of a movement type; unknown codes as themselves, NULL as 'Unknown'."""
     cases = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in MOVEMENT_DESCRIPTIONS.items())
@@ -431,13 +418,6 @@ def quality_grade_sql(score: str) -> str:
             f"WHEN {score} >= 50 THEN 'ACCEPTABLE' WHEN {score} > 0 THEN 'POOR' ELSE 'NOT SCORED' END")
 
 
-def quality_grade(score: Column) -> Column:
-    """EXCELLENT, GOOD, ACCEPTABLE, POOR or NOT SCORED by quality score."""
-    return (F.when(score >= 90, F.lit("EXCELLENT")).when(score >= 75, F.lit("GOOD"))
-            .when(score >= 50, F.lit("ACCEPTABLE")).when(score > 0, F.lit("POOR"))
-            .otherwise(F.lit("NOT SCORED")))
-
-
 def _rate_pct_sql(num: str, qty: str) -> str:
     return f"CASE WHEN {qty} > 0 THEN round({num} / {qty} * 100.0D, 4) ELSE 0.0D END"
 

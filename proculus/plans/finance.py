@@ -28,6 +28,24 @@ def budget(lines: DataFrame, fx: DataFrame) -> DataFrame:
         "round(budget_amount / usd_rate, 2) AS budget_amount_usd")
 
 
+def budget_file_lines(records: DataFrame) -> DataFrame:
+    """Budget lines read from CSV, typed, each with the first reason why it can't be loaded.
+
+    ``records`` are text columns with ``raw_line`` and ``is_malformed``.  A
+    rejected line keeps its text in ``raw_line``; lines without a
+    ``reject_reason`` are the budget.  Codes stay text, leading zeros included.
+    """
+    month = "CASE WHEN trim(fiscal_period) RLIKE '^[0-9]{4}-[0-9]{2}$' THEN try_cast(concat(trim(fiscal_period), '-01') AS DATE) END"
+    amount = f"CASE WHEN lower(trim(budget_amount)) NOT IN ('nan', 'inf', '-inf', '+inf', 'infinity', '-infinity', '+infinity') THEN {_num('budget_amount')} END"
+    texts = [f"{_b(c)} AS {c}" for c in ("cost_center", "cost_center_name", "gl_account", "gl_description")]
+    typed = records.selectExpr(*texts, f"{month} AS fiscal_month", f"{amount} AS budget_amount",
+                               *[f"{_b(c)} AS {c}" for c in ("currency", "plant", "company_code")], "raw_line", "is_malformed")
+    reason = ("CASE WHEN is_malformed THEN 'MALFORMED' WHEN cost_center IS NULL THEN 'NO COST CENTER' "
+              "WHEN fiscal_month IS NULL THEN 'BAD PERIOD' WHEN budget_amount IS NULL THEN 'BAD AMOUNT' END")
+    return typed.withColumn("reject_reason", F.expr(reason)).selectExpr(
+        *typed.columns[:-2], "reject_reason", "CASE WHEN reject_reason IS NOT NULL THEN raw_line END AS raw_line")
+
+
 JOURNAL_KEYS = ("CompanyCode", "FiscalYear", "AccountingDocument", "LedgerGLLineItem")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proculus.functions.dates import odata_date_sql
@@ -126,3 +126,25 @@ def info_record_coverage(records: DataFrame, n: int = 20) -> DataFrame:
         F.expr("count_if(is_regular_supplier) AS regular_records"), F.expr("count_if(is_active) AS active_records"),
         F.expr("min(creation_date) AS first_created"), F.expr("max(creation_date) AS last_created"))
     return top_k(pairs, [F.desc("info_records"), F.asc_nulls_last("vendor_id"), F.asc_nulls_last("material_group")], n)
+
+
+def resolution_curve(notifications: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Share of notifications still open after so many days, per priority level (Kaplan-Meier).
+
+    Notifications that are open at ``as_of`` count as at risk for as long as
+    they have been watched, so long-running ones are neither left out nor taken
+    as resolved.  One row per level and day on which one was resolved.  All
+    rows are first counted per level and day, so the running totals see a few
+    thousand rows at most.
+    """
+    day = _date_sql(as_of)
+    ended = f"coalesce(completion_date <= {day}, false)"
+    watched = notifications.where(f"creation_date <= {day}").selectExpr(
+        "upper(priority_level) AS priority_level", f"{ended} AS _ended",
+        f"CASE WHEN {ended} THEN greatest(datediff(completion_date, creation_date), 0) ELSE datediff({day}, creation_date) END AS day")
+    days = watched.groupBy("priority_level", "day").agg(F.expr("count(*) AS _left"), F.expr("count_if(_ended) AS resolved_count"))
+    longest_first = Window.partitionBy("priority_level").orderBy(F.desc("day"))
+    at_risk = days.withColumn("at_risk", F.sum("_left").over(longest_first)).where("resolved_count > 0")
+    so_far = Window.partitionBy("priority_level").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return at_risk.select("priority_level", "day", "at_risk", "resolved_count",
+                          F.product(F.expr("1 - resolved_count / at_risk")).over(so_far).alias("share_open"))

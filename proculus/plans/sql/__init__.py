@@ -12,15 +12,19 @@ from importlib import resources
 #: Job name -> reference SQL file (without ``.sql``).
 REFERENCE_SQL = {
     "carrier_rate_report": "carrier_rate_report",
-    "logistics_rates_refresh": "logistics_rates",
+    "currency_effect_on_spend": "currency_effect_on_spend",
+    "fifo_stock_value": "fifo_stock_value",
     "inventory_control_totals": "inventory_control_totals",
     "inventory_snapshot": "inventory_snapshot",
+    "logistics_rates_refresh": "logistics_rates",
     "message_insights": "message_insights",
     "movement_type_report": "movement_type_report",
+    "notification_resolution_curve": "notification_resolution_curve",
     "overdue_pos_by_vendor": "overdue_pos_by_vendor",
     "pareto_vendors": "pareto_vendors",
     "po_control_totals": "po_control_totals",
     "po_cycle_time": "po_cycle_time",
+    "po_header_history": "po_header_history",
     "po_metrics": "po_metrics",
     "projected_shortages": "projected_shortages",
     "purchase_orders_refresh": "purchase_orders",
@@ -30,7 +34,9 @@ REFERENCE_SQL = {
     "spend_by_material_group": "spend_by_material_group",
     "spend_by_vendor": "spend_by_vendor",
     "spend_pareto": "spend_pareto",
+    "spend_subtotals": "spend_subtotals",
     "spend_trend": "spend_trend",
+    "sporadic_demand_forecast": "sporadic_demand_forecast",
     "stockout_risk_report": "stockout_risk_report",
     "table_census": "table_census",
     "top_vendors_by_spend": "top_vendors_by_spend",

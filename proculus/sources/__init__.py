@@ -12,6 +12,7 @@ from proculus.sources.extracts import (
     Extracts,
     list_landing_files,
     read_csv_extract,
+    read_csv_records,
     read_extract,
     read_json_entity,
     read_mixed_entities,
@@ -27,6 +28,7 @@ __all__ = [
     "list_landing_files",
     "list_layer_tables",
     "read_csv_extract",
+    "read_csv_records",
     "read_extract",
     "read_json_entity",
     "read_mixed_entities",

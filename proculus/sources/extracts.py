@@ -10,11 +10,13 @@ push filters into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from proculus.functions.sqltext import ident
 from proculus.sources.schemas import ENTITY_FIELDS, RAW_SCHEMAS
 
 
@@ -78,6 +80,29 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType | None =
     return reader.csv(path)
 
 
+#: Quotes inside a quoted field are doubled, and a quoted field may hold line breaks.
+CSV_OPTIONS = {"escape": '"', "multiLine": "true"}
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str], raw: str = "raw_line") -> DataFrame:
+    """Every record of a CSV folder (sub-folders included, a header in each file): ``columns`` as text, ``raw``, ``is_malformed``.
+
+    ``raw`` is the record as it stands in the file, without its line end.  A
+    record with more or fewer fields than ``columns`` is malformed: its columns
+    are NULL, and the records around it are read as usual.  Empty fields are
+    NULL; other text stays as written.  Empty lines are no records.  A file is
+    read by one task, because quoted fields may hold line breaks.
+    """
+    # No field is ever a date in this format, so the reader hands over the text of every record, except for a lone "".
+    whole = spark.read.schema(f"_never DATE, {ident(raw)} STRING").options(
+        **CSV_OPTIONS, header="true", recursiveFileLookup="true", dateFormat="'\u0001'", columnNameOfCorruptRecord=raw).csv(path)
+    fields = ", ".join(f"{ident(c)} STRING" for c in [*columns, "_malformed"])
+    text = F.coalesce(raw, F.col("_never").cast("string"), F.lit('""')).alias(raw)
+    parsed = whole.select(text).select(raw, F.from_csv(raw, fields, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed"}).alias("_f"))
+    return parsed.selectExpr(*[f"CASE WHEN _f._malformed IS NULL THEN _f.{ident(c)} END AS {ident(c)}" for c in columns],
+                             ident(raw), "_f._malformed IS NOT NULL AS is_malformed")
+
+
 def read_mixed_entities(spark: SparkSession, path: str, schema: StructType | None = None,
                         entity_depth: int = 1) -> DataFrame:
     """A landing folder that mixes several entity types, as one sparse table.

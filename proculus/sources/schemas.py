@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -91,6 +92,12 @@ PLANNED_ORDERS = StructType(
     + _flags("PlannedOrderIsFirm", "PlannedOrderIsConvertible")
     + _text("PlndOrderPlannedStartDate", "PlndOrderPlannedEndDate"))
 
+#: What users did in the portal; times carry no zone.
+EVENTS = StructType([
+    StructField("event_id", LongType()), StructField("ts", TimestampNTZType()), StructField("user_id", LongType()),
+    StructField("event_type", StringType()), StructField("value", DoubleType()), StructField("props", StringType()),
+])
+
 CHAT_MESSAGES = StructType([
     StructField("session_id", StringType(), True),
     StructField("user_id", StringType(), True),

@@ -10,10 +10,10 @@ arrives after later turns, or arrives twice, leaves the same context as an
 in-order, once-only delivery.  The state size is bounded by one session's
 insights, never by a user or by the whole log.
 
-Each micro-batch emits the sessions it changed; they are written to a
-``KeyedLog`` keyed by session with the latest batch winning, so the context
-table can be read at any time and a restart resumes from the stream
-checkpoint (offsets plus state store) without losing or repeating a message.
+Each micro-batch appends the sessions it changed to a Parquet table, numbered
+by how often their memory has changed; the highest number is the current
+context.  A restart resumes from the stream checkpoint (offsets plus state
+store) without losing or repeating a message.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from proculus.operators import Sql
+from proculus.operators import Sql, keep_first
 from proculus.plans import conversations
 from proculus.sources.schemas import RAW_SCHEMAS
-from proculus.streaming.keyed_log import BATCH_COL, KeyedLog
+from proculus.streaming.ingest import ingested, read_landing, start_append
 
 #: Columns of the session context table.
 CONTEXT_SCHEMA = StructType([
@@ -44,6 +44,9 @@ CONTEXT_SCHEMA = StructType([
     StructField("insight_count", IntegerType()),
 ])
 
+#: The same with the number of the change, as the stream writes them.
+CHANGE_SCHEMA = StructType([*CONTEXT_SCHEMA, StructField("change", LongType())])
+
 #: Per-session state: one JSON document (see ``_merge``).
 STATE_SCHEMA = StructType([StructField("memory", StringType())])
 
@@ -86,9 +89,10 @@ def update_session(key, batches, state):
     if state.exists:
         memory = json.loads(state.get[0])
     else:
-        memory = {"user_id": None, "analysis": None, "vendor": None, "snippets": {}}
+        memory = {"user_id": None, "analysis": None, "vendor": None, "snippets": {}, "change": 0}
     for rows in batches:
         memory = _merge(memory, rows)
+    memory["change"] += 1
     state.update((json.dumps(memory),))
     snippets = [memory["snippets"][t] for t in sorted(memory["snippets"], key=int)]
     yield pd.DataFrame({
@@ -98,32 +102,21 @@ def update_session(key, batches, state):
         "vendor_focus": [memory["vendor"][1] if memory["vendor"] else None],
         "snippets": [snippets],
         "insight_count": [len(snippets)],
+        "change": [memory["change"]],
     })
 
 
-def context_log(root: str, compact_every: int = 20) -> KeyedLog:
-    """Session context rows by session, the latest batch's row winning."""
-    return KeyedLog(root, ["session_id"], lambda df: [Sql(f"-{BATCH_COL}")], CONTEXT_SCHEMA, compact_every)
-
-
 def start_chat_context(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
-    """Stream chat-message files from ``source`` and keep the session context table under ``root`` current."""
+                       available_now: bool = True) -> StreamingQuery:
+    """Stream chat-message files from ``source`` and keep the session contexts under ``root`` current."""
     # Ship this module's state function with the job itself, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    reader = spark.readStream.schema(RAW_SCHEMAS["chat_messages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    contexts = (insight_stream(reader.parquet(source)).groupBy("session_id")
-                .applyInPandasWithState(update_session, CONTEXT_SCHEMA, STATE_SCHEMA, "update",
-                                        GroupStateTimeout.NoTimeout))
-    log = context_log(root, compact_every)
-    writer = (contexts.writeStream.outputMode("update").foreachBatch(log.write_batch)
-              .option("checkpointLocation", f"{root}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    messages = read_landing(spark, source, RAW_SCHEMAS["chat_messages"], max_files_per_trigger)
+    contexts = insight_stream(messages).groupBy("session_id").applyInPandasWithState(
+        update_session, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return start_append(contexts, root, available_now)
 
 
 def current_session_context(spark: SparkSession, root: str) -> DataFrame:
     """The session context table as of everything streamed so far."""
-    return context_log(root).read(spark).select(*CONTEXT_SCHEMA.names)
+    return keep_first(ingested(spark, root, CHANGE_SCHEMA), ["session_id"], [Sql("-change")]).select(*CONTEXT_SCHEMA.names)

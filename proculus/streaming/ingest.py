@@ -1,14 +1,13 @@
-"""Continuous ingestion of goods movements and purchase-order headers from a landing folder.
-
-Both jobs read new Parquet files with Structured Streaming and upsert each
-micro-batch into a ``KeyedLog``: a material document item keeps the copy with
-the latest extraction (then the first by its columns), a PO header keeps the
-latest change.  Because that choice is a total order over row content, rows
-may arrive in any split and order, however late, and a replayed batch changes
-nothing; the stream checkpoint records which files are done, so a restart
-after a stop neither loses nor repeats a file.  No watermark is needed: late
-rows are never dropped, and no streaming state grows, since the merge happens
-in the sink.
+"""Continuous ingestion of goods movements, purchase-order headers and user events from a landing folder.
+
+Structured Streaming appends the rows of new files to a Parquet table; its
+checkpoint and the table's own commit log make sure that a restart after a stop
+neither loses nor repeats a file.  The current rows are then chosen by a plain
+query: a material document item keeps the copy with the latest extraction, a
+header its latest change, and visits are put together from all events.  These
+choices depend on what the rows say, never on when they arrived, so rows may
+come in any split and order, however late, and may come twice.  Write the
+current rows with ``sources.write_table`` to publish them.
 """
 
 from __future__ import annotations
@@ -16,72 +15,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from proculus.functions.dates import odata_millis_sql
-from proculus.operators import Sql
 from proculus.plans import conform
-from proculus.sources.schemas import RAW_SCHEMAS
-from proculus.streaming.keyed_log import KeyedLog
+from proculus.plans.visits import visits
+from proculus.sources.schemas import EVENTS, RAW_SCHEMAS
 
 
-def _start(spark: SparkSession, source: str, name: str, log: KeyedLog, checkpoint: str,
-           max_files_per_trigger: int | None, available_now: bool, prepare=None) -> StreamingQuery:
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+def read_landing(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    """New Parquet files of a landing folder as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
-    if prepare is not None:
-        stream = prepare(stream)
-    writer = stream.writeStream.foreachBatch(log.write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return reader.parquet(source)
 
 
-# --------------------------------------------------------------------------- goods movements
+def start_append(rows: DataFrame, root: str, available_now: bool) -> StreamingQuery:
+    """Append a stream's rows to the Parquet table ``<root>/rows``, each once."""
+    writer = rows.writeStream.format("parquet").option("path", f"{root}/rows").option("checkpointLocation", f"{root}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-def movement_log(root: str, compact_every: int = 20) -> KeyedLog:
-    """The upsert log of raw movement rows, one per document, year and item."""
-    schema = RAW_SCHEMAS["goods_movements"]
-    return KeyedLog(root, list(conform.MATERIAL_DOCUMENT_KEYS),
-                    lambda df: conform.movement_preference_order(schema.names),
-                    schema, compact_every)
 
-
-def _uncancelled(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.coalesce(F.col("GoodsMovementIsCancelled"), F.lit(False)))
+def ingested(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All rows appended so far."""
+    return spark.read.schema(schema).parquet(f"{root}/rows")
 
 
 def start_movement_ingest(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,
-                          available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
-    """Stream goods-movement files from ``source`` into the log under ``root``; cancelled items are dropped."""
-    return _start(spark, source, "goods_movements", movement_log(root, compact_every), f"{root}/_checkpoint",
-                  max_files_per_trigger, available_now, _uncancelled)
+                          available_now: bool = True) -> StreamingQuery:
+    """Stream goods-movement files from ``source`` to the table under ``root``; cancelled items are dropped."""
+    rows = read_landing(spark, source, RAW_SCHEMAS["goods_movements"], max_files_per_trigger)
+    return start_append(rows.where(~F.coalesce("GoodsMovementIsCancelled", F.lit(False))), root, available_now)
 
 
 def current_material_documents(spark: SparkSession, root: str) -> DataFrame:
     """The conformed material-document table as of everything ingested so far."""
-    return conform.conform_movements(movement_log(root).read(spark))
-
-
-# --------------------------------------------------------------------------- purchase-order headers
-
-def header_log(root: str, compact_every: int = 20) -> KeyedLog:
-    """The upsert log of raw PO headers, one per PO number, latest change first."""
-    schema = RAW_SCHEMAS["po_headers"]
-    return KeyedLog(root, ["PurchaseOrder"],
-                    lambda df: [Sql(f"-({odata_millis_sql('LastChangeDateTime')})")] + list(schema.names),
-                    schema, compact_every)
-
-
-def _with_po_number(rows: DataFrame) -> DataFrame:
-    return rows.where(F.trim("PurchaseOrder") != "")
+    return conform.material_documents(ingested(spark, root, RAW_SCHEMAS["goods_movements"]))
 
 
 def start_header_upsert(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
-    """Stream PO header files from ``source`` into the log under ``root``; blank PO numbers are dropped."""
-    return _start(spark, source, "po_headers", header_log(root, compact_every), f"{root}/_checkpoint",
-                  max_files_per_trigger, available_now, _with_po_number)
+                        available_now: bool = True) -> StreamingQuery:
+    """Stream PO header files from ``source`` to the table under ``root``; blank PO numbers are dropped."""
+    rows = read_landing(spark, source, RAW_SCHEMAS["po_headers"], max_files_per_trigger)
+    return start_append(rows.where(F.trim("PurchaseOrder") != ""), root, available_now)
 
 
 #: Columns of the current PO header table.
@@ -90,5 +66,16 @@ HEADER_COLUMNS = ("po_number", "vendor_id", "company_code", "purchasing_org", "p
 
 
 def current_po_headers(spark: SparkSession, root: str) -> DataFrame:
-    """The current PO header per PO number, as of everything merged so far."""
-    return conform.typed_po_headers(header_log(root).read(spark)).select(*HEADER_COLUMNS)
+    """The current PO header per PO number, as of everything ingested so far."""
+    return conform.typed_po_headers(conform.latest_po_headers(ingested(spark, root, RAW_SCHEMAS["po_headers"]))).select(*HEADER_COLUMNS)
+
+
+def start_event_ingest(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Stream user-event files from ``source`` to the table under ``root``."""
+    return start_append(read_landing(spark, source, EVENTS, max_files_per_trigger), root, available_now)
+
+
+def current_visits(spark: SparkSession, root: str) -> DataFrame:
+    """All user visits as of everything ingested so far; late events extend a visit or join two."""
+    return visits(ingested(spark, root, EVENTS))
