@@ -210,6 +210,8 @@ def dashboard_datasets(wh: Warehouse) -> dict[str, DataFrame]:
         "inventory_heatmap": dashboards.inventory_heatmap(health),
         "vendor_cycle_times": dashboards.vendor_cycle_times(cycle),
         "delivery_buckets": dashboards.delivery_buckets(cycle),
+        "production_metrics": orders.production_metrics(wh.manufacturing_analytics),
+        "overdue_production": orders.overdue_production(wh.manufacturing_analytics),
     }
 
 
@@ -221,7 +223,7 @@ def complete_dashboard(spark: SparkSession, landing: str, sections=None) -> Data
     """
     wh = _wh(spark, landing)
     wh.materialize("purchase_orders", "vendors", "spend_analytics", "spend_pareto", "po_cycle_time",
-                   "inventory_health")
+                   "inventory_health", "manufacturing_analytics")
     return dashboards.complete_dashboard(spark, dashboard_datasets(wh), sections)
 
 
@@ -316,6 +318,7 @@ def vendor_source_coverage(spark: SparkSession, landing: str) -> DataFrame:
 
 def material_tables_health(spark: SparkSession, landing: str) -> DataFrame:
     wh = _wh(spark, landing)
+    wh.materialize("material_documents")  # all three tables are built from it
     return reports.material_tables_health(wh.material_documents, wh.inventory_from_movements, wh.material_master)
 
 
@@ -412,11 +415,12 @@ def landing_file_listing(spark: SparkSession, landing: str) -> DataFrame:
     return list_landing_files(spark, landing)
 
 
-def question_catalog(spark: SparkSession, landing: str) -> DataFrame:
-    """The standard question catalog with the row count of each question's answer over the current marts."""
+def question_catalog(spark: SparkSession, landing: str, *, count_answers: bool = True) -> DataFrame:
+    """The standard question catalog, with the row count of each question's answer over the current marts if asked."""
     wh = _wh(spark, landing)
-    register_marts(wh, " ".join(q.source_table for q in knowledge.STANDARD_QUESTIONS))
-    return knowledge.question_catalog(spark, wh.as_of)
+    if count_answers:
+        register_marts(wh, " ".join(q.source_table for q in knowledge.STANDARD_QUESTIONS))
+    return knowledge.question_catalog(spark, wh.as_of, count_answers=count_answers)
 
 
 def knowledge_documents(spark: SparkSession, landing: str) -> DataFrame:

@@ -103,7 +103,9 @@ def session_context(insights: DataFrame) -> DataFrame:
 
 def recent_messages(chat: DataFrame, n: int = 5, max_chars: int | None = 500) -> DataFrame:
     """The ``n`` latest turns of every session, numbered from 1 (oldest kept) up, content cut to ``max_chars``."""
-    msgs = unique_messages(chat)
+    # The latest turns are picked before copies are removed, so that no other message's text is shuffled.
+    latest = Window.partitionBy("session_id").orderBy(F.col("turn").desc())
+    msgs = unique_messages(chat.withColumn("_turn", F.dense_rank().over(latest)).where(F.col("_turn") <= n).drop("_turn"))
     top = top_n_per_group(msgs, ["session_id"], [F.col("turn").desc()], n, rank_col="_newest")
     # At most n rows per session remain, so numbering them oldest first is a small window.
     oldest_first = Window.partitionBy("session_id").orderBy("turn")

@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proculus.plans.questions import URGENT_ACTIONS
+
 
 class Question(NamedTuple):
     """A standard question; ``{year}`` in its SQL stands for the business year."""
@@ -35,7 +37,7 @@ STANDARD_QUESTIONS = (
              "SELECT vendor_id, sum(overdue_items) AS late_lines FROM spend_analytics GROUP BY vendor_id HAVING late_lines > 0 ORDER BY late_lines DESC, vendor_id",
              "spend_analytics", "overdue, late, purchase orders, vendors, delivery"),
     Question("critical_stock_materials", "Which stock rows need urgent action, least available stock first?",
-             "SELECT * FROM inventory_health WHERE action_priority RLIKE '^(URGENT|CRITICAL|HIGH RISK)' ORDER BY available_qty",
+             f"SELECT * FROM inventory_health WHERE action_priority IN {URGENT_ACTIONS} ORDER BY available_qty",
              "inventory_health", "stock-out, critical, inventory, urgent, coverage"),
     Question("vendor_performance_comparison", "How do all vendors compare by composite score, delivery, quality and spend?",
              "SELECT * FROM vendor_scorecard ORDER BY vendor_score DESC, vendor_id",
@@ -104,14 +106,17 @@ def mart_catalog(marts: dict[str, DataFrame]) -> DataFrame:
     return catalog.join(counts, "mart_name").orderBy("mart_name")
 
 
-def question_catalog(spark: SparkSession, as_of: dt.date | str) -> DataFrame:
+def question_catalog(spark: SparkSession, as_of: dt.date | str, *, count_answers: bool = True) -> DataFrame:
     """One row per standard question, with ``answer_rows`` = rows its SQL returns.
 
-    The marts that the questions name must be registered as views.
+    The marts that the questions name must be registered as views.  Without
+    ``count_answers`` the catalog is text alone and reads no mart.
     """
     year = str(as_of)[:4]
     asked = [q._replace(sql_text=q.sql_text.replace("{year}", year)) for q in STANDARD_QUESTIONS]
     catalog = spark.createDataFrame(asked, ", ".join(f"{c} string" for c in Question._fields))
+    if not count_answers:
+        return catalog.orderBy("question_id")
     counts = " UNION ALL ".join(f"SELECT '{q.question_id}' AS question_id, count(*) AS answer_rows FROM ({q.sql_text})" for q in asked)
     return catalog.join(F.broadcast(spark.sql(counts)), "question_id").orderBy("question_id")
 

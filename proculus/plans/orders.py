@@ -159,9 +159,9 @@ def sales_orders(headers: DataFrame, items: DataFrame, schedules: DataFrame) ->
 
 
 def sales_orders_by_delivery(headers: DataFrame, items: DataFrame, schedules: DataFrame) -> DataFrame:
-    """One row per sales order item; fulfilment and open demand count what is delivered, with days of delay promised."""
+    """One row per sales order item; fulfilment and open demand count what is delivered (nothing yet: 0), with days of delay promised."""
     lines = _sales_lines(headers, items, schedules).where("sales_order_item IS NOT NULL")
-    return _with_demand(lines, "delivered_qty").selectExpr(
+    return _with_demand(lines, "coalesce(delivered_qty, 0.0D)").selectExpr(
         "*", "datediff(confirmed_delivery_date, requested_delivery_date) AS delivery_date_variance_days")
 
 

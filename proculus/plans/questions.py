@@ -145,8 +145,11 @@ def budget_overrun(bva: DataFrame) -> DataFrame:
 
 
 def supply_demand_gaps(mfg: DataFrame) -> DataFrame:
-    """Material and plant rows where supply falls short of demand, worst balance first."""
+    """Material and plant rows where supply falls short of demand, worst balance first.
+
+    The mart repeats stock, supply and demand for each order status; here each pair has one row.
+    """
     return (mfg.where(F.col("supply_status") == "SUPPLY GAP")
             .select("material_number", "plant", "available_stock", "planned_supply", "open_demand",
-                    "supply_balance", "stockout_risk", "supply_status")
+                    "supply_balance", "stockout_risk", "supply_status").distinct()
             .orderBy(F.col("supply_balance").asc(), "material_number", "plant"))

@@ -17,6 +17,8 @@ WITH live AS (
 SELECT MaterialDocument AS material_doc, MaterialDocumentYear AS doc_year, MaterialDocumentItem AS doc_item,
        CASE WHEN trim(Material) <> '' THEN Material END AS material_number,
        CASE WHEN trim(Plant) <> '' THEN Plant END AS plant,
+       CASE WHEN trim(StorageLocation) <> '' THEN StorageLocation END AS storage_location, CASE WHEN trim(CostCenter) <> '' THEN CostCenter END AS cost_center,
+       CASE WHEN trim(Supplier) <> '' THEN Supplier END AS vendor_id,
        CASE WHEN trim(MaterialBaseUnit) <> '' THEN MaterialBaseUnit END AS base_unit,
        CASE WHEN trim(GoodsMovementType) <> '' THEN GoodsMovementType END AS movement_type,
        CASE WHEN GoodsMovementType IN ('101', '103', '105', '501', '641') THEN 'INBOUND'

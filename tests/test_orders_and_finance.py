@@ -60,7 +60,7 @@ def test_schedule_lines_do_not_multiply_sales_items(spark):
     got = orders.sales_orders(*sales(spark)).select("sales_order", "sales_order_item", "delivered_qty", "fulfillment_pct", "open_demand_qty", "is_active").collect()
     assert sorted(map(tuple, got), key=str) == [("1", "10", 4.0, 80.0, 2.0, True), ("1", "20", None, None, 10.0, False), ("2", None, None, None, None, None)]
     flat = {r.sales_order_item: (r.fulfillment_pct, r.open_demand_qty) for r in orders.sales_orders_by_delivery(*sales(spark)).collect()}
-    assert flat == {"10": (40.0, 6.0), "20": (None, 10.0)}
+    assert flat == {"10": (40.0, 6.0), "20": (0.0, 10.0)}
 
 
 def test_shortage_on_the_day_demand_exceeds_stock_and_receipts(spark):

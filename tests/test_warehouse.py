@@ -90,3 +90,23 @@ def test_catalog_sql_runs_and_returns_the_rows_it_promises(spark, landing):
 
 def test_user_query_may_end_in_a_comment(spark, landing):
     assert jobs.run_query(spark, landing, "SELECT vendor_id FROM vendors -- all of them", 3).count() == 3
+
+
+def test_every_dashboard_section_has_rows(spark, data_dir):
+    got = jobs.complete_dashboard(spark, os.path.join(data_dir, "sf0.01")).select("section", "dataset").distinct().collect()
+    assert {tuple(r) for r in got} == {(section, name) for section, names in dashboards.SECTIONS.items() for name in names}
+
+
+def test_supply_gaps_have_one_row_per_material_and_plant(spark, data_dir):
+    got = [(r.material_number, r.plant) for r in jobs.supply_demand_gaps(spark, os.path.join(data_dir, "sf0.01")).collect()]
+    assert got and len(got) == len(set(got))
+
+
+def test_catalog_counts_answers_as_the_jobs_give_them(spark, data_dir):
+    landing = os.path.join(data_dir, "sf0.01")
+    counted = {r.question_id: r.answer_rows for r in jobs.question_catalog(spark, landing).collect()}
+    for name in ("critical_stock_materials", "supply_demand_gaps", "top_vendors_by_spend", "quality_failing_vendors", "monthly_spend_trend",
+                 "vendor_performance_comparison"):
+        assert counted[name] == getattr(jobs, name)(spark, landing).count(), name
+    text = jobs.question_catalog(spark, "/no/such/folder", count_answers=False)
+    assert "answer_rows" not in text.columns and text.count() == len(counted)
