@@ -62,10 +62,16 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def document_line_model(docs: DataFrame, labels: DataFrame) -> LineModel:
-    """A quality model learnt from the labelled documents, without those held out for testing."""
-    known = labels.where(~_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return train_line_model(docs.select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+def document_line_model(docs: DataFrame, labels: DataFrame, *, sample: int = 4000) -> LineModel:
+    """A quality model learnt from at most sample labelled documents, without those held out for testing.
+
+    The documents are chosen by the hashes of their ids, so only their texts are read.
+    """
+    known = labels.where(~_held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    # A first cut by the share that is needed leaves few labels to put in order.
+    share = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    chosen = known.where(share * known.count() <= 4 * sample).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
+    return train_line_model(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text", "quality", sample=sample)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
