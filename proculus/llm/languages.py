@@ -222,8 +222,12 @@ def train_language_model(texts: DataFrame, id_col: str, text_col: str, language_
     counts of letter groups come to the driver.
     """
     known = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language")).where("id is not null and text is not null and language is not null")
+    ids = known.select("id", "language")
+    # A first cut by the share that is needed leaves some four times the sample, so a common language is no large group.
+    share = F.shiftrightunsigned(F.xxhash64("id"), 1) / 2.0**63
+    rough = ids.join(F.broadcast(ids.groupBy("language").count()), "language").where(share * F.col("count") <= 4 * sample).select("id", "language").distinct()
     smallest = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "language").withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= sample).select("id", "language").distinct()
+    chosen = rough.withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= sample).select("id", "language")
 
     def count(batches):
         for batch in batches:
