@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,8 @@ from proculus.session import ensure_checkpoint_dir
 COUNTERS = 1 << 21
 #: Marks for documents whose whole sets are needed, set by the hash of their ids; a mark set by another costs only time.
 MARKS = 1 << 25
+#: Bytes of an array in one row while tasks' arrays are joined.
+PIECE = 1 << 14
 #: Documents in a shingle's group up to which it is turned into pairs, and documents searched together beyond it.
 PAIRED, BLOCK = 64, 2048
 
@@ -36,11 +37,26 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
 
-def _reduced(parts: RDD, join: np.ufunc, finish: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Arrays of one size joined in two steps and finished in a task, so that only the end result reaches the driver."""
-    dealt = parts.mapPartitionsWithIndex(lambda k, arrays: ((k % 16, x) for x in arrays)).reduceByKey(join, 16)
-    found = dealt.map(lambda part: (0, part[1])).reduceByKey(join, 1).mapValues(finish).values().collect()
-    return found[0] if found else np.zeros(size, np.uint8)
+def _pieces(array: np.ndarray) -> pa.RecordBatch:
+    """An array as rows (piece, data) of PIECE bytes, so that no row or batch grows with it."""
+    data = array.tobytes()
+    parts = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["piece", "data"])
+
+
+def _joined(pieces: DataFrame, kind: str, join: np.ufunc, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The tasks' arrays joined piece by piece and finished in tasks, so that only the end result reaches the driver."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = np.frombuffer(data.as_buffer(), dtype=kind)
+                total[piece] = join(total[piece], found) if piece in total else found
+        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int32()), pa.array([finish(x).tobytes() for x in total.values()], pa.binary())], ["piece", "data"])
+
+    rows = pieces.repartition(16, "piece").mapInArrow(merge, "piece int, data binary").collect()
+    return np.frombuffer(b"".join(bytes(r.data) for r in sorted(rows, key=lambda r: r.piece)), dtype=np.uint8)
 
 
 def _marked(ids: DataFrame) -> np.ndarray:
@@ -50,10 +66,11 @@ def _marked(ids: DataFrame) -> np.ndarray:
         found = np.zeros(MARKS, dtype=bool)
         for batch in batches:
             found[batch.column(0).to_numpy()] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(found).tobytes()], pa.binary())], ["marks"])
+        yield _pieces(np.packbits(found))
 
-    parts = ids.select(_mark("id")).coalesce(max(1, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)).mapInArrow(mark, "marks binary")
-    return _reduced(parts.rdd.map(lambda row: np.frombuffer(row.marks, dtype=np.uint8)), np.bitwise_or, np.asarray, MARKS // 8)
+    parts = ids.select(_mark("id")).coalesce(max(1, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8))
+    found = _joined(parts.mapInArrow(mark, "piece int, data binary"), "u1", np.bitwise_or, np.asarray)
+    return found if len(found) else np.zeros(MARKS // 8, np.uint8)
 
 
 def _mark(id_col: str) -> Column:
@@ -68,10 +85,10 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             found = _counter(shingle_sets(batch.column(0), words)[0])
             total += np.bincount(found, minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 2**31 - 1).astype("<i4").tobytes()], pa.binary())], ["counts"])
+        yield _pieces(total.astype("<f4"))
 
-    parts = texts.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, dtype="<i4").astype(np.float32))
-    return _reduced(parts, np.add, lambda total: np.minimum(np.log2(np.maximum(total, 1)), 30).astype(np.uint8), COUNTERS)
+    found = _joined(texts.mapInArrow(count, "piece int, data binary"), "<f4", np.add, lambda total: np.minimum(np.log2(np.maximum(total, 1)), 30).astype(np.uint8))
+    return found if len(found) else np.zeros(COUNTERS, np.uint8)
 
 
 def _signatures(docs: DataFrame, classes: np.ndarray, words: int, percent: int) -> DataFrame:
