@@ -26,9 +26,11 @@ from pyspark.sql.functions import arrow_udf
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A space before anything but white space always starts a new word, so what lies between such spaces is encoded on its own.
 BORDER = re.compile(r" (?=\S)")
-#: Characters of text taken in hand at once, and words kept per worker; both bound memory, not results.
+#: Characters of text taken in hand at once, and bytes of words kept per worker; both bound memory, not results.
 SLICE_CHARS = 2_000_000
-KEPT_WORDS = 1_000_000
+KEPT_BYTES = 120_000_000
+#: What a kept word takes besides its letters and ids.
+WORD_BYTES = 190
 #: Bytes of a word up to which words are merged together, one merge in each at a time.
 SHORT_WORD = 60
 NEVER = np.iinfo(np.int64).max
@@ -85,6 +87,7 @@ class BytePairVocabulary:
         self._letters = np.array([self.ids[bytes([b])] for b in range(256)])
         self._made = made
         self._chunks: dict[str, bytes] = {}
+        self._kept = 0
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * self.size + b
@@ -221,11 +224,13 @@ class BytePairVocabulary:
 
         Chunks new to the worker are encoded together and kept.
         """
-        if len(self._chunks) > KEPT_WORDS:
-            self._chunks = {}
+        if self._kept > KEPT_BYTES:
+            self._chunks, self._kept = {}, 0
         cuts = [BORDER.split(t) for t in texts]
         new = [*{c for _, *chunks in cuts for c in chunks}.difference(self._chunks)]
-        self._chunks.update(zip(new, self._encode_chunks(new)))
+        ids = self._encode_chunks(new)
+        self._chunks.update(zip(new, ids))
+        self._kept += WORD_BYTES * len(new) + sum(map(len, new)) + sum(map(len, ids))
         heads = [*{w for head, *_ in cuts for w in WORD.findall(head)}]
         return cuts, dict(zip(heads, self._encode_words(heads)))
 
