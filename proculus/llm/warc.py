@@ -25,6 +25,8 @@ from pyspark.sql.functions import arrow_udf
 
 #: Payload bytes that a shard holds on average, and compressed bytes after which a file is closed and the next begun.
 SHARD_BYTES, FILE_BYTES = 32 << 20, 256 << 20
+#: Most shards; beyond them shards grow and hold several files each. Bounds the ids that the driver sees.
+MOST_SHARDS = 20_000
 #: Ids looked at for each shard to find its borders.
 BORDER_IDS = 50
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -86,7 +88,7 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[dict]:
 def _shard_borders(pages: DataFrame) -> np.ndarray:
     """Ids at which shards begin. They come from the ids whose hashes are smallest, so equal pages give equal borders."""
     total = pages.agg(F.sum("bytes").alias("b"), F.count("*").alias("n")).first()
-    shards = -(-(total.b or 0) // SHARD_BYTES)
+    shards = min(MOST_SHARDS, -(-(total.b or 0) // SHARD_BYTES))
     if shards < 2:
         return np.zeros(0, np.int64)
     every = max(1, total.n // (shards * BORDER_IDS))
@@ -111,6 +113,7 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         shard, roll, out, size, records, temporary = None, 0, None, 0, 0, ""
+        noted, firsts = None, {}
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -120,14 +123,19 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
 
         for batch in batches:
             for row in zip(*batch.columns):
-                own, page, url, payload, first = (x.as_py() for x in row)
+                own, page, is_page, url, payload, digest, first = (x.as_py() for x in row)
+                if not is_page:  # notes on a page's payloads come right before it
+                    noted, firsts = page, firsts if noted == page else {}
+                    firsts[digest] = first
+                    continue
                 if out and (own != shard or size >= FILE_BYTES):
                     yield close()
                     out, roll = None, roll + 1 if own == shard else 0
                 if not out:
                     shard, size, records, temporary = own, 0, 0, f"{root}/.{uuid.uuid4().hex}.tmp"
                     out = store.open_output_stream(temporary)
-                data = record(page, url, payload, first, first is not None and first != page and page is not None, date)
+                first = firsts.get(digest) if page is not None and page == noted else None
+                data = record(page, url, payload, first, first is not None, date)
                 out.write(data)
                 size += len(data)
                 records += 1
@@ -136,9 +144,13 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
 
     store, root = _open(folder)
     store.create_dir(root)
-    again = pages.groupBy("digest", "bytes").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    dealt = (pages.join(again, ["digest", "bytes"], "left").select(shard_of("page_id").alias("shard"), "page_id", "url", "payload", "first")
-             .repartition(len(borders) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "payload"))
+    # Repeats are found from ids and digests. Notes on them travel to the pages' shards, so payloads are shuffled once.
+    seen = pages.where("page_id is not null").select("page_id", "digest", "bytes")
+    again = seen.groupBy("digest", "bytes").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    notes = seen.join(again, ["digest", "bytes"]).where("page_id != first").select("page_id", F.lit(False).alias("is_page"), "digest", "first")
+    rows = pages.select("page_id", F.lit(True).alias("is_page"), "url", "payload", "digest").unionByName(notes, allowMissingColumns=True)
+    dealt = (rows.select(shard_of("page_id").alias("shard"), "page_id", "is_page", "url", "payload", "digest", "first")
+             .repartitionById(len(borders) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "is_page", "url", "payload"))
     dealt.mapInArrow(write, "file string, records long, bytes long").write.parquet(f"{folder}/manifest")
 
 
