@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from proculus.plans import (
     conversations,
     dashboards,
+    extract_checks,
     finance,
     knowledge,
     maintenance,
@@ -28,7 +29,7 @@ from proculus.plans import (
     stock,
     vendor_matching,
 )
-from proculus.sources import list_landing_files, list_layer_tables, read_extract, table_row_counts
+from proculus.sources import ensure_layers, list_landing_files, list_layer_tables, read_extract, table_row_counts
 from proculus.warehouse import Warehouse
 
 #: Tables counted by the census: the warehouse extracts and the chat log.
@@ -635,6 +636,27 @@ def materials_ordered_together(spark: SparkSession, landing: str) -> DataFrame:
     return purchasing.materials_ordered_together(_wh(spark, landing).purchase_orders)
 
 
+def off_contract_spend(spark: SparkSession, landing: str) -> DataFrame:
+    """Spend that bypassed vendors with a valid info record for the material."""
+    wh = _wh(spark, landing)
+    return purchasing.off_contract_spend(wh.purchase_orders, wh.raw.info_records, wh.raw.fx_rates)
+
+
+def vendor_consolidation_plan(spark: SparkSession, landing: str) -> DataFrame:
+    """Which vendor to buy each material from, and what moving the spend there changes."""
+    wh = _wh(spark, landing)
+    wh.materialize("purchase_orders", "vendors")  # the scorecard reads both again
+    return purchasing.consolidation_plan(wh.purchase_orders, wh.vendors, wh.vendor_scorecard, wh.raw.fx_rates)
+
+
+def extract_quality_gate(spark: SparkSession, landing: str) -> DataFrame:
+    """Write the rows of the purchasing extracts that fail a check to ``quarantine.failing_rows`` and count them by rule."""
+    wh = _wh(spark, landing)
+    ensure_layers(spark, ["quarantine"])
+    failed = wh.write("quarantine", "failing_rows", extract_checks.failing_rows(wh.raw))
+    return extract_checks.gate_report(wh.raw, failed)
+
+
 def fifo_stock_value(spark: SparkSession, landing: str) -> DataFrame:
     """Stock value by first in, first out."""
     wh = _wh(spark, landing)

@@ -1,4 +1,4 @@
-"""Purchasing analyses over the order table: header history, spend subtotals, currency effects and materials bought together."""
+"""Purchasing analyses over the order table: header history, spend subtotals, currency effects, bundling, contracts and choice of vendors."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proculus.functions import exact_sum
-from proculus.functions.dates import odata_millis_sql
+from proculus.functions.dates import odata_date_sql, odata_millis_sql
 from proculus.operators import keep_first
-from proculus.operators.fx import with_usd_rate_on
+from proculus.operators.fx import with_usd_rate, with_usd_rate_on
 from proculus.plans.conform import _b, _date_sql, typed_po_headers
 from proculus.plans.marts import po_lines_in_usd
 from proculus.session import ensure_checkpoint_dir
@@ -110,3 +110,60 @@ def materials_ordered_together(po: DataFrame, *, least_orders: int = 5, least_sh
     return members.join(others, "with_materials").join(alone, "material_number").selectExpr(
         "with_materials", "material_number", "order_count", f"order_count / {n}D AS support", "order_count / _others AS confidence",
         f"(order_count / _others) / (_alone / {n}D) AS lift")
+
+
+def _contract_periods(records: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``keys`` and ``name``: the periods in which at least one info record of the key is valid.
+
+    Records are reduced to one per first day, and those that end no later than
+    an earlier one are left out, so a list is never longer than the days on
+    which records begin, however many records a material has.
+    """
+    days = records.groupBy(*keys, "_from").agg(F.max("_to").alias("_to"))
+    before = F.max("_to").over(Window.partitionBy(*keys).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1))
+    return days.withColumn("_before", before).where("_before IS NULL OR _to > _before").groupBy(*keys).agg(
+        F.collect_list(F.struct("_from", "_to")).alias(name))
+
+
+def off_contract_spend(po: DataFrame, info_records: DataFrame, fx: DataFrame) -> DataFrame:
+    """USD spend per vendor and material group: with the vendor's own info record, past another vendor's, or with none at all.
+
+    ``info_records`` are raw rows.  A record counts on the days from its first
+    to its last, open where a date is missing or unreadable.
+    """
+    live = info_records.where(f"{_b('Supplier')} IS NOT NULL AND {_b('Material')} IS NOT NULL AND NOT coalesce(IsDeleted, false)").selectExpr(
+        "Supplier AS vendor_id", "Material AS material_number",
+        f"coalesce({odata_date_sql('AvailabilityStartDate')}, DATE'0001-01-01') AS _from",
+        f"coalesce({odata_date_sql('AvailabilityEndDate')}, DATE'9999-12-31') AS _to")
+    lines = po.where("material_number IS NOT NULL AND po_date IS NOT NULL AND net_amount IS NOT NULL")
+    # Added up by day first, so a material that most lines buy meets the records as few rows.
+    days = po_lines_in_usd(lines, fx).groupBy("vendor_id", "material_group", "material_number", "po_date").agg(
+        F.count(F.lit(1)).alias("_lines"), exact_sum("usd_amount").alias("_usd"))
+    priced = (days.join(_contract_periods(live, ["vendor_id", "material_number"], "_own"), ["vendor_id", "material_number"], "left")
+              .join(_contract_periods(live, ["material_number"], "_any"), "material_number", "left"))
+    valid = lambda periods: f"coalesce(exists({periods}, p -> po_date BETWEEN p._from AND p._to), false)"
+    source = f"CASE WHEN {valid('_own')} THEN 'covered' WHEN {valid('_any')} THEN 'bypassed' ELSE 'no_source' END"
+    usd = lambda kind: F.expr(f"CAST(round(coalesce(sum(_usd) FILTER (WHERE _source = '{kind}'), 0), 2) AS DOUBLE) AS {kind}_usd")
+    return priced.withColumn("_source", F.expr(source)).groupBy("vendor_id", "material_group").agg(
+        usd("covered"), usd("bypassed"), usd("no_source"), F.expr("coalesce(sum(_lines) FILTER (WHERE _source = 'bypassed'), 0L) AS bypassed_lines"))
+
+
+def consolidation_plan(po: DataFrame, vendors: DataFrame, scorecard: DataFrame, fx: DataFrame) -> DataFrame:
+    """For each material that several vendors supply: the best of them, the spend to move there and what its prices would change.
+
+    The best vendor has the highest score among those that may be bought from
+    and aren't under review; then the one with the larger cost for the
+    material, then the smallest id.  Without any the last three columns are NULL.
+    """
+    cost = with_usd_rate(po.where("material_number IS NOT NULL AND order_qty > 0 AND net_price > 0 AND net_price_qty > 0"), "currency", fx)
+    # One row per material and vendor, so no later step meets the lines of a common material again.
+    supplied = cost.groupBy("material_number", "vendor_id").agg(
+        exact_sum(F.expr("order_qty * net_price / net_price_qty / usd_rate")).alias("_cost"), exact_sum("order_qty", 6).alias("_qty"))
+    qualified = (vendors.where("is_active AND NOT is_deleted AND NOT purchasing_blocked").select("vendor_id")
+                 .join(scorecard.where("vendor_tier <> 'UNDER REVIEW'").select("vendor_id", "vendor_score"), "vendor_id"))
+    best = "min(struct(-vendor_score AS score, -_cost AS cost, vendor_id, _qty AS qty)) FILTER (WHERE vendor_score IS NOT NULL) AS _best"
+    materials = supplied.join(qualified, "vendor_id", "left").groupBy("material_number").agg(
+        F.count(F.lit(1)).alias("vendor_count"), F.expr("CAST(sum(_cost) AS DOUBLE) AS _cost"), F.expr("CAST(sum(_qty) AS DOUBLE) AS _qty"), F.expr(best))
+    return materials.where("vendor_count > 1").withColumn("_movable", F.expr("_cost + CAST(_best.cost AS DOUBLE)")).selectExpr(
+        "material_number", "vendor_count", "round(_cost, 2) AS total_cost_usd", "_best.vendor_id AS best_vendor_id", "round(_movable, 2) AS movable_usd",
+        "round((_qty - CAST(_best.qty AS DOUBLE)) * (-CAST(_best.cost AS DOUBLE) / CAST(_best.qty AS DOUBLE)) - _movable, 2) AS price_effect_usd")

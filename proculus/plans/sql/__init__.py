@@ -18,6 +18,7 @@ REFERENCE_SQL = {
     "cycle_rating_report": "cycle_rating_report",
     "dashboard_kpis": "dashboard_kpis",
     "delivery_buckets": "delivery_buckets",
+    "extract_quality_gate": "extract_quality_gate",
     "fifo_stock_value": "fifo_stock_value",
     "inspection_lots_refresh": "inspection_lots",
     "inventory_action_report": "inventory_action_report",
@@ -36,6 +37,7 @@ REFERENCE_SQL = {
     "monthly_spend_trend": "monthly_spend_trend",
     "movement_type_report": "movement_type_report",
     "notification_resolution_curve": "notification_resolution_curve",
+    "off_contract_spend": "off_contract_spend",
     "overdue_pos_by_vendor": "overdue_pos_by_vendor",
     "pareto_vendors": "pareto_vendors",
     "planned_order_urgency": "planned_order_urgency",
@@ -68,6 +70,7 @@ REFERENCE_SQL = {
     "user_preferences": "user_preferences",
     "user_recent_sessions": "user_recent_sessions",
     "vendor_breakdown": "vendor_breakdown",
+    "vendor_consolidation_plan": "vendor_consolidation_plan",
     "vendor_control_totals": "vendor_control_totals",
     "vendor_cycle_times": "vendor_cycle_times",
     "vendor_performance_comparison": "vendor_performance_comparison",

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from proculus.operators.fx import with_usd_rate_on
+from proculus.plans.extract_checks import failing_rows, gate_report
 from proculus.plans.finance import budget_file_lines
 from proculus.plans.maintenance import resolution_curve
 from proculus.plans.purchasing import header_history, materials_ordered_together
@@ -172,3 +173,27 @@ def test_visits_follow_a_stream_over_restarts(spark, tmp_path):
         start_event_ingest(spark, landing, root, max_files_per_trigger=1).awaitTermination()
         seen += part
         assert sorted(tuple(r) for r in current_visits(spark, root).collect()) == visits_of(seen)
+
+
+def test_failing_rows_keep_their_values(spark):
+    extracts = {
+        "supplier_accounts": spark.createDataFrame([("V1",)], "Supplier string"),
+        "vendor_feed": spark.createDataFrame([("V2",)], "vendor_id string"),
+        "fx_rates": spark.createDataFrame([("usd", "Eur")], "base_currency string, target_currency string"),
+        "po_headers": spark.createDataFrame(
+            [("1", "V1", "/Date(0)/", "eur"), ("2", " ", "soon", None), ("3", "v1", "/Date(0)/", "XXX"), ("3", "V2", "/Date(0)/", "Usd")],
+            "PurchaseOrder string, Supplier string, CreationDate string, DocumentCurrency string"),
+        "po_lines": spark.createDataFrame([("1", "10", "2.5"), ("1", "20", "NaN"), ("9", "10", "0"), (None, "10", "many")],
+                                         "PurchaseOrder string, PurchaseOrderItem string, OrderQuantity string"),
+        "po_schedule_lines": spark.createDataFrame([("1", "10"), ("1", "30"), (None, "10")], "PurchasingDocument string, PurchasingDocumentItem string"),
+        "inspection_lots": spark.createDataFrame([], "Supplier string"),
+    }
+    failed = failing_rows(extracts)
+    got = sorted((r.table_name, r.rule, *(r.row_values[c] for c in extracts["po_headers"].columns)) for r in failed.where("table_name = 'po_headers'").collect())
+    second = ("2", " ", "soon", None)
+    assert got == [("po_headers", "BAD CREATION DATE", *second), ("po_headers", "NO VENDOR", *second), ("po_headers", "UNKNOWN CURRENCY", *second),
+                   ("po_headers", "UNKNOWN CURRENCY", "3", "v1", "/Date(0)/", "XXX"), ("po_headers", "UNKNOWN VENDOR", "3", "v1", "/Date(0)/", "XXX")]
+    assert [tuple(r) for r in gate_report(extracts, failed).collect()] == [
+        ("inspection_lots", "UNKNOWN VENDOR", 0, 0), ("po_headers", "BAD CREATION DATE", 4, 1), ("po_headers", "NO VENDOR", 4, 1),
+        ("po_headers", "UNKNOWN CURRENCY", 4, 2), ("po_headers", "UNKNOWN VENDOR", 4, 1), ("po_lines", "BAD QUANTITY", 4, 3),
+        ("po_lines", "NO HEADER", 4, 2), ("po_schedule_lines", "NO LINE", 3, 2)]
