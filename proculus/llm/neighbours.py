@@ -6,7 +6,8 @@ are laid end to end in one order that Spark sorts by ranges and cuts into blocks
 own block and those beside it on every curve.
 
 How far a query must look depends on the vectors. It is read off some queries whose true neighbours are searched in the
-whole table. Where the windows would hold as many candidates as the table has, all vectors are compared instead.
+whole table: the more curves, the nearer a neighbour is on one of them, and as many are used as make the least work.
+Vectors without any structure take few curves and wide windows, so a query never costs much more than one pass.
 """
 
 from __future__ import annotations
@@ -73,14 +74,23 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
-def _every_pair(queries: DataFrame, offered: DataFrame) -> DataFrame:
-    """Both tables dealt to groups (chunk, block) of bounded size, so that each query meets each vector in one of them."""
-    chunks = max(1, -(-queries.count() // GROUP))
+def _distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Euclidean distances; those whose squares are too large for a double are taken at a smaller scale."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        out = np.sqrt(((vectors - point) ** 2).sum(1))
+        far = ~np.isfinite(out)
+        if far.any():
+            scale = max(np.abs(vectors[far]).max(), np.abs(point).max())
+            out[far] = np.sqrt(((vectors[far] / scale - point / scale) ** 2).sum(1)) * scale
+    return out
+
+
+def _with_all(queries: DataFrame, offered: DataFrame) -> DataFrame:
+    """A few queries beside each block of the vectors on offer."""
     blocks = max(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-offered.count() // GROUP))
-    one = lambda n: F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("long")
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    return (queries.select("id", "asks", "vector", one(chunks).alias("chunk"), each(blocks).alias("block"))
-            .unionByName(offered.select("id", "asks", "vector", each(chunks).alias("chunk"), one(blocks).alias("block"))))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    one = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("long")
+    return queries.select("id", "asks", "vector", each.alias("block")).unionByName(offered.select("id", "asks", "vector", one.alias("block"))).withColumn("chunk", F.lit(0))
 
 
 def _nearest(dealt: DataFrame, k: int) -> DataFrame:
@@ -101,9 +111,8 @@ def _nearest(dealt: DataFrame, k: int) -> DataFrame:
                 slack = 1e-14 * len(vector) * (length.max() + (vector**2).sum())
                 near = np.flatnonzero(~(about > np.partition(about, k - 1)[k - 1] + slack)) if len(own) > k else np.arange(len(own))
                 near = near[own[near] != query]
-                score = np.sqrt(((found[near] - vector) ** 2).sum(1))
+                score = _distances(found[near], vector)
                 best = np.lexsort((own[near], score))[:k]
-                best = best[np.isfinite(score[best])]
                 out.append((np.full(len(best), query), own[near[best]], score[best]))
         return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "id", "score"), zip(*out))})
 
@@ -134,11 +143,23 @@ def _places(rows: DataFrame, curves: int) -> DataFrame:
     return placed.join(F.broadcast(before), "part").select("id", "asks", "curve", (within + F.col("before")).alias("at")).checkpoint()
 
 
-def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_query: str, *, k: int = 10, curves: int = 16, window: int = 2000, recall: float = 0.95) -> DataFrame:
+def _reach(places: DataFrame, queries: DataFrame, offered: DataFrame, k: int, window: int, recall: float) -> tuple[int, int]:
+    """Number of curves and reach of the windows that find the share recall of the true neighbours of some queries with the least work."""
+    tests = queries.orderBy(F.xxhash64("id"), "id").limit(TESTS).checkpoint()
+    true = F.broadcast(_nearest(_with_all(tests, offered), k).select("query_id", "id"))  # k rows for each test
+    asking = F.broadcast(true.join(places.where("asks").select(F.col("id").alias("query_id"), "curve", F.col("at").alias("from")), "query_id"))
+    gaps = places.where("not asks").join(asking, ["id", "curve"]).groupBy("query_id", "id", "curve").agg(F.min(F.abs(F.col("at") - F.col("from"))).alias("gap"))
+    so_far = gaps.withColumn("gap", F.min("gap").over(Window.partitionBy("query_id", "id").orderBy("curve")))
+    needed = so_far.groupBy("curve").agg(F.percentile("gap", F.lit(recall)).alias("gap")).collect()  # a row for each curve
+    choices = [(r["curve"] + 1, max(window, math.ceil(r["gap"]))) for r in needed]
+    return min(choices, key=lambda choice: (choice[0] * choice[1], choice), default=(1, window))
+
+
+def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_query: str, *, k: int = 10, curves: int = 16, window: int = 200, recall: float = 0.97) -> DataFrame:
     """query_id, rank (from 1), id_col, score: the k nearest other vectors found for each row where is_query holds.
 
-    Windows reach at least window vectors to both sides, and as far as it takes to find the share recall of the true
-    neighbours of a sample of the queries.
+    Windows on up to curves curves reach at least window vectors to both sides, and as far as it takes to find the share
+    recall of the true neighbours of a sample of the queries.
 
     score is the Euclidean distance; ties go to the smaller id. Vectors that are NULL, zero, hold a NULL or a value that
     isn't finite, or are shorter than the longest take no part, nor do rows without an id. Rows that repeat an id are
@@ -157,20 +178,14 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_quer
     offered = valid.withColumn("_n", F.row_number().over(among_equal)).where(F.col("_n") <= k + 1).select("id", "vector", F.lit(False).alias("asks"))
     rows = offered.unionByName(valid.where("asks")).checkpoint()
 
-    offered, queries = rows.where("not asks"), rows.where("asks").distinct()
-    total, reach = offered.count(), window
-    if 3 * curves * reach < total:
-        places = _places(rows, curves)
-        tests = queries.orderBy(F.xxhash64("id"), "id").limit(TESTS).checkpoint()
-        true = F.broadcast(_nearest(_every_pair(tests, offered), k).select("query_id", "id"))  # k rows for each test
-        asking = F.broadcast(true.join(places.where("asks").select(F.col("id").alias("query_id"), "curve", F.col("at").alias("from")), "query_id"))
-        gaps = places.where("not asks").join(asking, ["id", "curve"]).groupBy("query_id", "id").agg(F.min(F.abs(F.col("at") - F.col("from"))).alias("gap"))
-        reach = max(reach, math.ceil(gaps.agg(F.percentile("gap", F.lit(recall))).first()[0] or 0))
-    if 3 * curves * reach < total:
-        beside = -(-reach // GROUP)
-        block = F.floor(F.col("at") / -(-reach // beside))
-        blocks = F.when(F.col("asks"), F.sequence(block - beside, block + beside)).otherwise(F.array(block))
-        dealt = places.select("id", "asks", F.lit(0).alias("chunk"), F.explode(blocks).alias("block")).distinct().join(rows.distinct(), ["id", "asks"])
-    else:
-        dealt = _every_pair(queries, offered)
-    return _nearest(dealt, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    places = _places(rows, curves)
+    used, reach = _reach(places, rows.where("asks").distinct(), rows.where("not asks"), k, window, recall)
+    beside = -(-reach // GROUP)
+    block = F.floor(F.col("at") / -(-reach // beside))
+    blocks = F.when(F.col("asks"), F.sequence(block - beside, block + beside)).otherwise(F.array(block))
+    met = places.where(F.col("curve") < used).select("id", "asks", F.explode(blocks).alias("block")).distinct()
+    # Where many queries look into one block, it is offered to several groups of them.
+    crowds = met.where("asks").groupBy("block").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("chunks"))
+    one, each = F.pmod(F.xxhash64("id"), F.col("chunks")), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    dealt = met.join(crowds, "block").select("id", "asks", "block", F.explode(F.when(F.col("asks"), F.array(one)).otherwise(each)).alias("chunk"))
+    return _nearest(dealt.join(rows.distinct(), ["id", "asks"]), k).select("query_id", "rank", F.col("id").alias(id_col), "score")
