@@ -1,6 +1,8 @@
 """Near duplicates, repeated passages, quality, licences and fingerprints on small made-up texts."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from corpus_pipeline import one_of_each_kind
 from proculus.llm import jaccard_join
 from proculus.llm.fingerprints import containment, distinct_shingles, fingerprint, merge_parts, merged, resemblance
 from proculus.llm.jaccard_join import near_duplicate_components
-from proculus.llm.licenses import scan_licences
+from proculus.llm.licenses import known_statements, known_texts, scan_licences, stated_licences
 from proculus.llm.quality import quality_column, train_line_model
 from proculus.llm.span_dedup import remove_repeated_spans
 
@@ -110,13 +112,70 @@ def test_quality_tells_junk_lines_it_never_saw(spark):
 def test_licence_of_file_folder_and_nobody(spark):
     rows = [("a/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/b/x.py", "print()"), ("a/b/own.py", "# Released under the MIT license\ncode"),
             ("a/c/COPYING.txt", "This work is licensed under the GNU General Public License, version 3."), ("a/c/d/e.py", None), ("f.py", "no licence known"), (None, "x"), ("ab/g.py", "")]
-    files = spark.createDataFrame([(p, t, "x", "y") for p, t in rows], "path string, text string, folder string, given string")
-    got = {r.path: (r.licence, r.licence_from) for r in scan_licences(files, "path", "text").collect()}
+    files = spark.createDataFrame([(p, t, "x", "y", "z") for p, t in rows], "path string, text string, folder string, given string, licence string")
+    found = scan_licences(files, "path", "text")
+    assert found.columns == ["path", "folder", "given", "stated_licence", "score", "licence", "licence_from"]
+    got = {r.path: (r.licence, r.licence_from) for r in found.collect()}
     assert got == {"a/LICENSE": ("Apache-2.0", "a/LICENSE"), "a/b/x.py": ("Apache-2.0", "a/LICENSE"), "a/b/own.py": ("MIT", "a/b/own.py"),
-                   "a/c/COPYING.txt": ("GPL-3.0", "a/c/COPYING.txt"), "a/c/d/e.py": ("GPL-3.0", "a/c/COPYING.txt"), "f.py": (None, None), None: (None, None), "ab/g.py": (None, None)}
+                   "a/c/COPYING.txt": ("GPL-3.0-only", "a/c/COPYING.txt"), "a/c/d/e.py": ("GPL-3.0-only", "a/c/COPYING.txt"), "f.py": (None, None), None: (None, None), "ab/g.py": (None, None)}
     assert scan_licences(files.limit(0), "path", "text").count() == 0
 
 
+GPL_HEADER = """{0} parser.c - reads things
+{0}
+{0} This program is free software; you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation; either version {1} of the License, or
+{0} (at your option) any later version.
+{0}
+{0} This program is distributed in the hope that it will be useful,
+{0} but WITHOUT ANY WARRANTY; without even the implied warranty of
+{0} MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+{0} GNU General Public License for more details.
+
+code();
+"""
+#: Made-up files that state a licence, or seem to.
+STATED = [
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0-or-later"), ("// SPDX-License-Identifier: GPL-2.0-only\n", "GPL-2.0-only"),
+    ("# SPDX-License-Identifier: LGPL-3.0-only", "LGPL-3.0-only"), ("/* SPDX-License-Identifier: GPL-2.0 */", "GPL-2.0-only"),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\n", "(MIT OR Apache-2.0)"),
+    ("This is under the GNU General Public License, version 1.", "GPL-1.0-only"), ("Licensed under the GPLv3.", "GPL-3.0-only"), ("Licence: GPLv2 or later", "GPL-2.0-or-later"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Not licensed under the MIT License", None), ("This file is not released under the MIT License.", None), ("I got my driving licence at MIT in spring, after two years of waiting.", None),
+    ("Every warranty ends when the licence plate of the car is changed, said the dealer.", None),
+    (GPL_HEADER.format(" *", 3), "GPL-3.0-or-later"), (GPL_HEADER.format("#", 2), "GPL-2.0-or-later"), (GPL_HEADER.format("//", 1), "GPL-1.0-or-later"),
+    ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one at http://mozilla.org/MPL/2.0/.\n", "MPL-2.0"),
+    ('/*\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance with the License.\n */', "Apache-2.0"),
+]
+
+
+def test_statements_and_headers(spark):
+    files = spark.createDataFrame([(f"{k}.c", text) for k, (text, _) in enumerate(STATED)], "path string, text string")
+    got = {r.path: r.licence for r in stated_licences(files, "path", "text").collect()}
+    wrong = {text: (got.get(f"{k}.c"), want) for k, (text, want) in enumerate(STATED) if got.get(f"{k}.c") != want}
+    assert not wrong
+
+
+def test_full_texts_with_names_and_as_comments(spark):
+    texts = [(licence, re.sub("<.*?>|The Regents of the University of California", "2021 Jane Made-up and others", text)) for licence, text in known_texts()]
+    rows = [(f"{licence}/LICENSE", text) for licence, text in texts] + [(f"{licence}/main.c", "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\n\nint main() {}") for licence, text in texts]
+    got = {r.path: r.licence for r in stated_licences(spark.createDataFrame(rows, "path string, text string"), "path", "text").collect()}
+    assert got == {path: path.split("/")[0] for path, _ in rows}
+
+
+def test_scores_equal_plain_cosine(spark):
+    said, known = "Released under the GNU General Public License, version 2, by Made-up People", known_statements()
+    split = lambda text: Counter(re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", re.sub(r"v\.? ?(?=[0-9])", " ", re.sub(r"(?<=[0-9])\.0(?![0-9])", "", text.lower()))))
+    found = Counter(t for _, text in known for t in split(text))
+    vector = lambda text: {t: n * (np.log((1 + len(known)) / found[t]) if found[t] else 1.5) for t, n in split(text).items()}
+    length = lambda v: np.sqrt(sum(x * x for x in v.values()))
+    own = vector(said)
+    want = max(sum(own.get(t, 0) * x for t, x in v.items()) / length(own) / length(v) for licence, text in known if licence == "GPL-2.0-only" for v in [vector(text)])
+    got = stated_licences(spark.createDataFrame([("x", said)], "path string, text string"), "path", "text", least=0.1).first()
+    assert got["licence"] == "GPL-2.0-only" and abs(got["score"] - want) < 1e-6
+
+
 def test_fingerprints_estimate_and_merge(spark):
     pick = random.Random(6)
     a, b = words(pick, 3000), words(pick, 1500)
