@@ -16,6 +16,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proculus.session import ensure_checkpoint_dir
+
 #: SPDX identifiers of the texts in the folder licence_texts.
 TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "ISC", "LGPL-2.1-only", "LGPL-3.0-only", "MIT", "MPL-2.0")
 #: Names of licences in statements by SPDX identifier; those of the GNU and Creative Commons families are put together below.
@@ -106,7 +108,9 @@ def _known_terms(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame
         deciding = " ".join(sorted(t for t in own if re.search(DECIDING, t)))
         rows += [{"template": k, "licence": licence, "deciding": deciding, "term": t, "rarity": rarity[t], "weight": n * rarity[t] / length} for t, n in own.items()]
     kind = "array<struct<template: int, licence: string, deciding: string, term: string, rarity: double, weight: double>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
+    ensure_checkpoint_dir(spark)
+    # Stored, so that the plans that read it don't each carry all of it on the driver.
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind))).checkpoint()
 
 
 def _resembling(said: DataFrame, known: list[tuple[str, str]], least: float, *, exact: bool) -> DataFrame:
