@@ -5,9 +5,10 @@ The first order puts rare shingles first, so that a passage found in thousands o
 pairs that share enough of those prefixes go on. They must also share prefixes in rising and in falling order of the
 hashes before their whole sets are compared.
 
-Documents with equal sets are one node from the start. A shingle whose prefixes hold many documents (a large family of
-near copies) is not turned into pairs: its members are searched for connections in blocks, which stops testing a member
-as soon as it is connected.
+Documents with equal sets are one node from the start. Families of near copies are connected before any pairs are made:
+each document that shares a shingle with many others is searched together with those of its most common shingle, in
+blocks, and its set travels there twice at most. Only documents that are still apart then make pairs, so the work does not
+grow with the square of a family.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ COUNTERS = 1 << 21
 MARKS = 1 << 25
 #: Bytes of an array in one row while tasks' arrays are joined.
 PIECE = 1 << 14
-#: Documents in a shingle's group up to which it is turned into pairs, and documents searched together beyond it.
+#: Documents apart from a shingle's largest family up to which it is turned into pairs, and documents searched together.
 PAIRED, BLOCK = 64, 2048
 
 
@@ -77,8 +78,13 @@ def _mark(id_col: str) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(MARKS)).cast("int")
 
 
+def _classes(total: np.ndarray) -> np.ndarray:
+    """Logarithms of what counters hold beyond the usual, which is all that rare shingles add up to in a large table."""
+    return np.log2(np.maximum(total - np.median(total), 1)).astype(np.uint8)
+
+
 def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
-    """For each counter, the logarithm of the number of documents whose shingles fall there; over all documents."""
+    """For each counter, how common the shingles are that fall there; over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -87,7 +93,7 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
             total += np.bincount(found, minlength=COUNTERS)
         yield _pieces(total.astype("<f4"))
 
-    found = _joined(texts.mapInArrow(count, "piece int, data binary"), "<f4", np.add, lambda total: np.minimum(np.log2(np.maximum(total, 1)), 30).astype(np.uint8))
+    found = _joined(texts.mapInArrow(count, "piece int, data binary"), "<f4", np.add, _classes)
     return found if len(found) else np.zeros(COUNTERS, np.uint8)
 
 
@@ -176,18 +182,43 @@ def near_duplicate_components(docs: DataFrame, id_col: str, text_col: str, *, wo
     posted = (nodes.select("id", "n_shingles", F.element_at("prefix", -1).alias("last"), F.size("prefix").alias("taken"), F.explode("prefix").alias("token"))
               .withColumn("members", F.count("*").over(group)).where("members > 1").checkpoint())
 
-    few = posted.where(F.col("members") <= PAIRED)
-    a, b = (few.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n_shingles", "last", "taken")]) for side in "ab")
-    like = F.expr(f"id_a < id_b and 100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
-    # All common shingles up to the prefix that ends first are counted; what that prefix has beyond them is not common.
-    most = "if(last_a <= last_b, n_shingles_a - taken_a, n_shingles_b - taken_b) + count(*)"
-    pairs = (a.join(b, "token").where(like).groupBy("id_a", "id_b", "n_shingles_a", "n_shingles_b", "last_a", "last_b", "taken_a", "taken_b")
-             .agg(F.expr(f"{100 + percent} * ({most}) >= {percent} * (n_shingles_a + n_shingles_b)").alias("possible"))
-             .where("possible").select("id_a", "id_b").checkpoint())
+    kind = docs.schema["id"].dataType.simpleString()
 
-    many = posted.where(F.col("members") > PAIRED).select("token", "id", "members")
+    def search(table: pa.Table) -> pa.Table:
+        found = _connections(table["id"].to_pylist(), [x.values.to_numpy() for x in table["shingles"]], percent)
+        return pa.table({"a": pa.array([x for x, _ in found], table["id"].type), "b": pa.array([x for _, x in found], table["id"].type)})
+
+    # Families first. Those larger than a block are dealt to blocks in two ways, so that the blocks get connected too.
+    common = posted.where(F.col("members") > PAIRED)
+    home = common.groupBy("id").agg(F.max(F.struct("members", "token")).alias("home")).select("id", "home.*").checkpoint()
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = (home.withColumn("blocks", blocks).withColumn("way", F.explode(F.expr("sequence(0, if(blocks > 1, 1, 0))")))
+             .select("id", "token", "way", F.expr("pmod(xxhash64(id, way), blocks)").alias("block")))
+    known = docs.where("id is not null")
+    families = dealt.join(_sets(known, _marked(home), words), "id").groupBy("token", "way", "block").applyInArrow(search, f"a {kind}, b {kind}")
+    families = connected_components(families).select(F.col("node").alias("id"), F.col("component").alias("family")).checkpoint()
+
+    # What is left are pairs across families. In a common shingle's group they all have an end outside its largest family.
+    common = common.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")).checkpoint()
+    largest = (common.groupBy("token", "family").count()
+               .groupBy("token").agg(F.max(F.struct("count", "family")).alias("most"), F.sum("count").alias("all"))
+               .select("token", F.col("most.family").alias("largest"), (F.col("all") - F.col("most.count")).alias("others")).checkpoint())
+    met = (posted.where(F.col("members") <= PAIRED).withColumn("family", F.col("id")).withColumn("apart", F.lit(True))
+           .unionByName(common.join(largest.where(F.col("others").between(1, PAIRED)), "token").withColumn("apart", F.expr("family != largest")).drop("largest", "others")))
+    a, b = (met.select("token", F.col("family").alias(f"family_{side}"), F.col("apart").alias(f"apart_{side}"), F.struct("id", "n_shingles", "last", "taken").alias(side)) for side in "ab")
+    like = F.expr(f"family_a != family_b and (a.id < b.id or not apart_b) and 100 * least(a.n_shingles, b.n_shingles) >= {percent} * greatest(a.n_shingles, b.n_shingles)")
+    # All common shingles up to the prefix that ends first are counted; what that prefix has beyond them is not common.
+    most = "if(a.last <= b.last, a.n_shingles - a.taken, b.n_shingles - b.taken) + count(*)"
+    pairs = (a.where("apart_a").join(b, "token").where(like).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a", "b")
+             .agg(F.expr(f"{100 + percent} * ({most}) >= {percent} * (a.n_shingles + b.n_shingles)").alias("possible"))
+             .where("possible").select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")))
+    for side in "ab":
+        pairs = pairs.join(families.select(F.col("id").alias(f"id_{side}"), F.col("family").alias(f"family_{side}")), f"id_{side}", "left")
+    pairs = pairs.where("family_a is null or family_b is null or family_a != family_b").select("id_a", "id_b").checkpoint()
+
+    many = common.join(largest.where(F.col("others") > PAIRED), "token").select("token", "id", "members")
     wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).unionByName(many.select("id"))
-    sets = _sets(docs.where("id is not null"), _marked(wanted), words).checkpoint()
+    sets = _sets(known, _marked(wanted), words).checkpoint()
 
     head = lambda s: f"slice(shingles_{s}, 1, size(shingles_{s}) - cast(ceil({percent} * size(shingles_{s}) / 100) as int) + 1)"
     tail = lambda s: f"slice(shingles_{s}, cast(ceil({percent} * size(shingles_{s}) / 100) as int), size(shingles_{s}))"
@@ -197,18 +228,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str, text_col: str, *, wo
              .where(f"case when not arrays_overlap({head('a')}, {head('b')}) then false when not arrays_overlap({tail('a')}, {tail('b')}) then false else {alike} end")
              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
-    # A family larger than a block is dealt to pairs of blocks, so that each two members meet in one task.
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    # Where many families share a shingle, its documents are dealt to pairs of blocks, so that each two meet in one task.
     dealt = (many.withColumn("blocks", blocks).withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id").join(sets, "id"))
-    kind = docs.schema["id"].dataType.simpleString()
-
-    def search(table: pa.Table) -> pa.Table:
-        found = _connections(table["id"].to_pylist(), [x.values.to_numpy() for x in table["shingles"]], percent)
-        return pa.table({"a": pa.array([x for x, _ in found], table["id"].type), "b": pa.array([x for _, x in found], table["id"].type)})
-
     links = links.unionByName(dealt.groupBy("token", "low", "high").applyInArrow(search, f"a {kind}, b {kind}"))
+    links = links.unionByName(families.select(F.col("id").alias("a"), F.col("family").alias("b")))
     component = connected_components(links).select(F.col("node").alias("first_id"), "component")
     first = signed.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("id").alias("first_id")).join(component, "first_id", "left")
     return (signed.drop("prefix").join(first, ["key_a", "key_b"], "left")

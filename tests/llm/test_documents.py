@@ -49,6 +49,36 @@ def test_components_equal_brute_force(spark, monkeypatch, paired):
     assert [(got[k].n_shingles, got[k].component_id) for k in range(len(texts))] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+def test_families_of_near_copies_that_fill_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PAIRED", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    pick = random.Random(11)
+    base, texts = words(pick, 100), []
+    for _ in range(6):  # families that share most of their text, yet do not link with each other
+        own = base[:80] + words(pick, 20)
+        for k in range(12):
+            copy = [*own]
+            for _ in range(1 + k % 3):
+                copy[pick.randrange(100)] = words(pick, 1)[0]
+            texts.append(" ".join(copy))
+    sets, root = [shingles(t, 5) for t in texts], list(range(len(texts)))
+    for _ in texts:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    root[a] = root[b] = min(root[a], root[b])
+    rows = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    assert 5 < len(set(root)) < 60
+    assert {r.id: r.component_id for r in near_duplicate_components(rows, "id", "text").collect()} == dict(enumerate(root))
+
+
+def test_common_shingles_stand_out_in_full_counters():
+    held = np.random.default_rng(1).poisson(400, 4096).astype("<f4")
+    held[7] += 200
+    found = jaccard_join._classes(held)
+    assert found[7] == found.max() and (found == found.max()).sum() < 5
+
+
 def test_components_of_odd_rows(spark):
     kind = "id long, text string"
     assert near_duplicate_components(spark.createDataFrame([], kind), "id", "text").count() == 0
