@@ -28,7 +28,7 @@ def one_of_each_kind(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Different texts under one id, or without an id, are documents of their own; those without an id come last.
     """
     # Sorts as the ids do, and tells apart texts that share one.
-    key = "concat(coalesce(lpad(hex(doc_id ^ bigint('-9223372036854775808')), 16, '0'), 'none'), '-', hex(xxhash64(text)))"
+    key = "unhex(concat(coalesce('00' || lpad(hex(doc_id ^ bigint('-9223372036854775808')), 16, '0'), '01'), lpad(hex(xxhash64(text)), 16, '0')))"
     keyed = docs.withColumn("_key", F.expr(key))
     kept = near_duplicate_components(keyed, "_key", "text").where("component_id = _key").select("_key").distinct()
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
