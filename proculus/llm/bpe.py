@@ -327,3 +327,20 @@ def decode_column(ids: Column, vocabulary_json: str) -> Column:
             yield pa.array((None if x is None else words.decode(x) for x in (y.values.to_numpy(zero_copy_only=False).tolist() if y.is_valid else None for y in batch)), type=pa.string())
 
     return decoded(ids)
+
+
+def round_trip_column(text: Column, vocabulary_json: str) -> Column:
+    """Token ids of a text column and the text that they decode to, as struct<ids, decoded>; NULL counts as the empty text.
+
+    Both are worked out in the same Python worker, so that a task holds one vocabulary.
+    """
+
+    @arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = vocabulary(vocabulary_json)
+        for batch in texts:
+            ids = [*words.encode_all(x.as_py() for x in batch)]
+            decoded = pa.array((words.decode(x.tolist()) for x in ids), type=pa.string())
+            yield pa.StructArray.from_arrays([lists_of(ids, pa.int32()), decoded], ["ids", "decoded"])
+
+    return there_and_back(text)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proculus.llm.bpe import decode_column, encode_column, read_vocabulary
+from proculus.llm.bpe import read_vocabulary, round_trip_column
 from proculus.llm.jaccard_join import near_duplicate_components
 from proculus.llm.languages import language_column, train_language_model
 from proculus.llm.neighbours import nearest_neighbours
@@ -40,9 +40,9 @@ def tokenizer_json(path: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     words = tokenizer_json(tokenizer)
-    ids = _table(spark, folder, "documents").select("doc_id", encode_column(F.col("text"), words).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decode_column(F.col("ids"), words), 256).alias("decoded_sha256"))
+    done = _table(spark, folder, "documents").select("doc_id", round_trip_column(F.col("text"), words).alias("done")).select("doc_id", "done.*")
+    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from proculus.llm.bpe import BytePairVocabulary, decode_column, encode_column, read_vocabulary
+from proculus.llm.bpe import BytePairVocabulary, decode_column, encode_column, read_vocabulary, round_trip_column
 from proculus.llm.packing import pack, plan_packing, token_pieces
 from proculus.llm.token_counts import build_trees, edit_tree, edited_column, matches_column, tree_column
 
@@ -100,6 +100,15 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark, path):
         assert sum(r.length for r in documents[k]) == len(ids) * (2 if k == 0 else 1)
 
 
+def test_round_trip_gives_ids_and_text_from_one_worker(spark, path):
+    words = read_vocabulary(path)
+    rows = spark.createDataFrame([("naïve cafés, 12 of them",), ("",), (None,), ("<|endoftext|> \n\n x",)], "text string")
+    both = rows.select("text", round_trip_column(F.col("text"), words).alias("done")).select("text", "done.*")
+    expected = rows.select("text", encode_column(F.col("text"), words).alias("ids")).withColumn("decoded", decode_column(F.col("ids"), words))
+    assert both.collect() == expected.collect()
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_table(spark, path):
     none = spark.createDataFrame([], "id int, text string")
     assert pack(token_pieces(none, "id", "text", read_vocabulary(path))).count() == 0
