@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from proculus.llm.components import connected_components
 from proculus.llm.shingles import mixed, shingle_sets
-from proculus.session import ensure_checkpoint_dir
+from proculus.session import ensure_checkpoint_dir, small_batches
 
 #: Counters of the frequency sketch. Shingles that share a counter count as equally frequent; any order is right.
 COUNTERS = 1 << 21
@@ -173,8 +173,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str, text_col: str, *, wo
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    classes = _frequency_classes(docs.select("text"), words)
-    signed = _signatures(docs, classes, words, percent).checkpoint()
+    with small_batches(docs.sparkSession):  # a batch's shingles take many times the room of its texts
+        classes = _frequency_classes(docs.select("text"), words)
+        signed = _signatures(docs, classes, words, percent).checkpoint()
 
     nodes = signed.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min_by(F.struct("id", "n_shingles", "prefix"), "id").alias("first"))
     nodes = nodes.select("first.*").where("id is not null")
@@ -196,7 +197,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str, text_col: str, *, wo
              .select("id", "token", "way", F.expr("pmod(xxhash64(id, way), blocks)").alias("block")))
     known = docs.where("id is not null")
     families = dealt.join(_sets(known, _marked(home), words), "id").groupBy("token", "way", "block").applyInArrow(search, f"a {kind}, b {kind}")
-    families = connected_components(families).select(F.col("node").alias("id"), F.col("component").alias("family")).checkpoint()
+    with small_batches(docs.sparkSession):
+        families = connected_components(families)
+    families = families.select(F.col("node").alias("id"), F.col("component").alias("family")).checkpoint()
 
     # What is left are pairs across families. In a common shingle's group they all have an end outside its largest family.
     common = common.join(families, "id", "left").withColumn("family", F.coalesce("family", "id")).checkpoint()
@@ -218,7 +221,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str, text_col: str, *, wo
 
     many = common.join(largest.where(F.col("others") > PAIRED), "token").select("token", "id", "members")
     wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).unionByName(many.select("id"))
-    sets = _sets(known, _marked(wanted), words).checkpoint()
+    with small_batches(docs.sparkSession):
+        sets = _sets(known, _marked(wanted), words).checkpoint()
 
     head = lambda s: f"slice(shingles_{s}, 1, size(shingles_{s}) - cast(ceil({percent} * size(shingles_{s}) / 100) as int) + 1)"
     tail = lambda s: f"slice(shingles_{s}, cast(ceil({percent} * size(shingles_{s}) / 100) as int), size(shingles_{s}))"

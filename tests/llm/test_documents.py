@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from proculus.llm.jaccard_join import near_duplicate_components
 from proculus.llm.licenses import known_statements, known_texts, scan_licences, stated_licences
 from proculus.llm.quality import quality_column, train_line_model
 from proculus.llm.span_dedup import remove_repeated_spans
+from proculus.session import small_batches
 
 
 def words(pick: random.Random, n: int) -> list[str]:
@@ -220,3 +222,22 @@ def test_fingerprints_estimate_and_merge(spark):
     assert abs(got[0] - exact) < 0.15 and got[1] > 0.75 and abs(got[2] / 2996 - 1) < 0.3 and got[3] == prints["a"] and got[4] == 1
     parts = merge_parts(rows.where("name in ('start', 'rest')").withColumn("doc", F.lit(1)), ["doc"], "print")
     assert parts.first()["print"] == prints["a"]
+
+
+def test_texts_reach_the_shingle_steps_in_small_batches(spark, monkeypatch):
+    """20 MB of made-up texts; the workers' memory grows with the largest batch."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    seen, before = [], spark.conf.get(key)
+    steps = {name: getattr(jaccard_join, name) for name in ("_frequency_classes", "_signatures")}
+    for name, step in steps.items():
+        monkeypatch.setattr(jaccard_join, name, lambda *args, step=step: (seen.append(spark.conf.get(key)), step(*args))[1])
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", "repeat(concat('w', id, ' '), 2000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    with small_batches(spark):
+        assert max(r.size for r in rows.select("text").mapInArrow(sizes, "size long").collect()) < 5_000_000
+    assert near_duplicate_components(rows, "id", "text").count() == 2000
+    assert seen == ["4m", "4m"] and spark.conf.get(key) == before
