@@ -8,8 +8,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from proculus.operators.fx import with_usd_rate_on
+from proculus.plans.conform import movements_by_group
 from proculus.plans.extract_checks import failing_rows, gate_report
 from proculus.plans.finance import budget_file_lines
 from proculus.plans.maintenance import resolution_curve
@@ -197,3 +199,14 @@ def test_failing_rows_keep_their_values(spark):
         ("inspection_lots", "UNKNOWN VENDOR", 0, 0), ("po_headers", "BAD CREATION DATE", 4, 1), ("po_headers", "NO VENDOR", 4, 1),
         ("po_headers", "UNKNOWN CURRENCY", 4, 2), ("po_headers", "UNKNOWN VENDOR", 4, 1), ("po_lines", "BAD QUANTITY", 4, 3),
         ("po_lines", "NO HEADER", 4, 2), ("po_schedule_lines", "NO LINE", 3, 2)]
+
+
+@pytest.mark.parametrize("busy", [1, 100_000])
+def test_movements_are_counted_alike_in_quiet_and_busy_places(spark, busy):
+    """Made-up movements: repeated documents, NULL vendors and a NULL plant."""
+    rows = [("m1", "p1", "a", "d1", "2025", "v1"), ("m1", "p1", "a", "d1", "2025", "v2"), ("m1", "p1", "a", "d2", "2025", None),
+            ("m1", "p1", "b", "d1", "2024", None), ("m2", None, "a", "d1", "2025", "v1"), ("m2", None, "a", "d1", None, "v1")]
+    docs = spark.createDataFrame(rows, "material_number string, plant string, base_unit string, material_doc string, doc_year string, vendor_id string")
+    got = movements_by_group(docs, ["material_number", "plant", "base_unit"], {"docs": ["material_doc", "doc_year"], "vendors": ["vendor_id"]},
+                             [F.count(F.lit(1)).alias("n")], busy)
+    assert sorted(map(tuple, got.collect()), key=str) == [("m1", "p1", "a", 2, 2, 3), ("m1", "p1", "b", 1, 0, 1), ("m2", None, "a", 1, 1, 2)]
