@@ -48,9 +48,20 @@ def start_movement_ingest(spark: SparkSession, source: str, root: str, *, max_fi
     return start_append(rows.where(~F.coalesce("GoodsMovementIsCancelled", F.lit(False))), root, available_now)
 
 
-def current_material_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The conformed material-document table as of everything ingested so far."""
-    return conform.material_documents(ingested(spark, root, RAW_SCHEMAS["goods_movements"]))
+#: Movements that one task puts in order, in some hundreds of MB.
+ROWS_A_TASK = 400_000
+
+
+def current_material_documents(spark: SparkSession, root: str, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """The conformed material-document table as of everything ingested so far.
+
+    A table too large for the session's shuffle partitions is dealt over more tasks, so that none grows with the table.
+    """
+    rows = ingested(spark, root, RAW_SCHEMAS["goods_movements"])
+    tasks = -(-rows.count() // rows_a_task)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *conform.MATERIAL_DOCUMENT_KEYS)
+    return conform.material_documents(rows)
 
 
 def start_header_upsert(spark: SparkSession, source: str, root: str, *, max_files_per_trigger: int | None = None,

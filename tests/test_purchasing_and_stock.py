@@ -20,7 +20,7 @@ from proculus.plans.stock import fifo_stock_value, sporadic_demand_forecast
 from proculus.plans.visits import visits
 from proculus.sources import RAW_SCHEMAS, read_csv_records
 from proculus.sources.schemas import EVENTS
-from proculus.streaming import current_visits, start_event_ingest
+from proculus.streaming import current_material_documents, current_visits, start_event_ingest
 
 AS_OF = dt.date(2025, 6, 30)
 DOCUMENTS = ("material_number string, plant string, base_unit string, company_currency string, posting_date date, doc_year string, "
@@ -210,3 +210,13 @@ def test_movements_are_counted_alike_in_quiet_and_busy_places(spark, busy):
     got = movements_by_group(docs, ["material_number", "plant", "base_unit"], {"docs": ["material_doc", "doc_year"], "vendors": ["vendor_id"]},
                              [F.count(F.lit(1)).alias("n")], busy)
     assert sorted(map(tuple, got.collect()), key=str) == [("m1", "p1", "a", 2, 2, 3), ("m1", "p1", "b", 1, 0, 1), ("m2", None, "a", 1, 1, 2)]
+
+
+def test_large_movement_tables_are_dealt_over_more_tasks(spark, tmp_path):
+    """Made-up movements, each delivered twice; the later extraction stays."""
+    raw = spark.range(600).selectExpr("cast(id % 300 as string) AS MaterialDocument", "'2025' AS MaterialDocumentYear", "'1' AS MaterialDocumentItem",
+                                      "if(id < 300, 'old', 'new') AS Plant", "timestamp_seconds(id) AS ExtractedAt")
+    raw.write.parquet(f"{tmp_path}/rows")
+    got = current_material_documents(spark, str(tmp_path), rows_a_task=20)
+    assert got.rdd.getNumPartitions() == 30
+    assert sorted((int(r.material_doc), r.plant) for r in got.collect()) == [(k, "new") for k in range(300)]
