@@ -43,16 +43,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def token_ids(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """From a parsed `tokenizers` file the ids of ordinary tokens, by their bytes, and of special ones, by their text."""
+    letters = _byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}, special
+
+
 class BytePairVocabulary:
     """A byte-level BPE vocabulary read from the JSON text of a `tokenizers` file."""
 
     def __init__(self, text: str) -> None:
         spec = json.loads(text)
-        letters = _byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
         names = spec["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.ids = {as_bytes(t): i for t, i in names.items() if t not in self.special}
+        self.ids, self.special = token_ids(spec)
         size = max([*names.values(), *self.special.values()]) + 1
         self.tokens = [b""] * size
         for token, i in self.ids.items():

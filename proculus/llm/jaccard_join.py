@@ -39,10 +39,10 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _pieces(array: np.ndarray) -> pa.RecordBatch:
-    """An array as rows (piece, data) of PIECE bytes, so that no row or batch grows with it."""
-    data = array.tobytes()
-    parts = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
-    return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["piece", "data"])
+    """An array as rows (piece, data) of PIECE bytes, so that no row grows with it; the rows share its memory."""
+    ends = np.r_[0 : array.nbytes : PIECE, array.nbytes].astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(array)])
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), parts], ["piece", "data"])
 
 
 def _joined(pieces: DataFrame, kind: str, join: np.ufunc, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -64,10 +64,11 @@ def _marked(ids: DataFrame) -> np.ndarray:
     """A bit map with the marks of all ids."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(MARKS, dtype=bool)
+        found = np.zeros(MARKS // 8, dtype=np.uint8)
         for batch in batches:
-            found[batch.column(0).to_numpy()] = True
-        yield _pieces(np.packbits(found))
+            own = batch.column(0).to_numpy()
+            np.bitwise_or.at(found, own >> 3, (128 >> (own & 7)).astype(np.uint8))
+        yield _pieces(found)
 
     parts = ids.select(_mark("id")).coalesce(max(1, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8))
     found = _joined(parts.mapInArrow(mark, "piece int, data binary"), "u1", np.bitwise_or, np.asarray)

@@ -8,11 +8,13 @@ left is packed best fit. The plan then says, for the n-th piece of each length,
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack as packed
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +22,32 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proculus.llm.bpe import WORD, BytePairVocabulary
-from proculus.session import ensure_checkpoint_dir
+from proculus.llm.bpe import WORD, token_ids
+from proculus.session import ensure_checkpoint_dir, small_batches
 
 
-class _LibraryWords(BytePairVocabulary):
-    """The same ids, with words new to the worker encoded by the tiktoken library; packing needs no more than ids."""
+class TextEncoder:
+    """Token ids of whole texts by the tiktoken library, with the vocabulary of a `tokenizers` file's JSON text.
 
-    def __init__(self, text: str) -> None:
-        super().__init__(text)
-        self._library = tiktoken.Encoding("packing", pat_str=WORD.pattern, mergeable_ranks=self.ids, special_tokens={})
+    It keeps nothing of the texts, so that a Python worker holds no more than the vocabulary, however much it encodes.
+    """
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [packed(f"<{len(ids)}i", *ids) for ids in map(self._library.encode_ordinary, words)]
+    def __init__(self, text: str) -> None:
+        ids, self.special = token_ids(json.loads(text))
+        self._library = tiktoken.Encoding("packing", pat_str=WORD.pattern, mergeable_ranks=ids, special_tokens={})
+        self._cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        return self._encode_words([" " + c for c in chunks])
+    def encode(self, text: str) -> np.ndarray:
+        """Ids as little-endian 32-bit integers; strings of special tokens become those tokens."""
+        if not any(s in text for s in self.special):
+            return np.array(self._library.encode_ordinary(text), dtype="<u4")
+        parts = ([self.special[p]] if p in self.special else self._library.encode_ordinary(p) for p in self._cut.split(text))
+        return np.fromiter(chain.from_iterable(parts), dtype="<u4")
 
 
-@lru_cache(maxsize=2)
-def _words(text: str) -> _LibraryWords:
-    return _LibraryWords(text)
+@lru_cache(maxsize=1)
+def _encoder(text: str) -> TextEncoder:
+    return TextEncoder(text)
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -106,11 +113,11 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary_json: s
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(vocabulary_json)
+        encoder = _encoder(vocabulary_json)
         for batch in batches:
             rows, begin, length, number, sums = [], [], [], [], []
-            for k, ids in enumerate(words.encode_all(x.as_py() for x in batch.column(1))):
-                raw = ids.tobytes() + end
+            for k, text in enumerate(batch.column(1)):
+                raw = encoder.encode(text.as_py() or "").tobytes() + end
                 at, n = 0, len(raw) // 4
                 while at < n:
                     to = at + ((n - at) % size or size)
@@ -133,7 +140,9 @@ def pack(pieces: DataFrame, *, size: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    pieces = pieces.withColumn("_part", F.expr(f"pmod(xxhash64({', '.join(f'`{c}`' for c in pieces.columns)}), {spark.conf.get('spark.sql.shuffle.partitions')})")).checkpoint()
+    pieces = pieces.withColumn("_part", F.expr(f"pmod(xxhash64({', '.join(f'`{c}`' for c in pieces.columns)}), {spark.conf.get('spark.sql.shuffle.partitions')})"))
+    with small_batches(spark):  # the pieces may still have to be cut from texts
+        pieces = pieces.checkpoint()
     parts = pieces.groupBy("length", "_part").count().checkpoint()
     counts = {r.length: r.n for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
 

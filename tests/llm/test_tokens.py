@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from proculus.llm.bpe import BytePairVocabulary, decode_column, encode_column, read_vocabulary, round_trip_column
-from proculus.llm.packing import pack, plan_packing, token_pieces
+from proculus.llm.packing import TextEncoder, pack, plan_packing, token_pieces
 from proculus.llm.token_counts import build_trees, edit_tree, edited_column, matches_column, tree_column
 
 TEXTS = [None, "", " ", "a  b", "a   b", " a\n b\n\n  c \n", "x \n", "it's we'll I'm 's", " a <|endoftext|>  b<|endoftext|>", "\x1c\x1d a\x85 c\xa0d",
@@ -100,6 +101,20 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark, path):
         assert sum(r.length for r in documents[k]) == len(ids) * (2 if k == 0 else 1)
 
 
+def test_encoder_of_packing_keeps_nothing_of_its_texts(path):
+    """A worker lives on after its task, so whatever it kept of 100,000 made-up words would stay in memory."""
+    encoder, theirs = TextEncoder(read_vocabulary(path)), Tokenizer.from_file(path)
+    assert encoder.encode(TEXTS[8]).tolist() == theirs.encode(TEXTS[8], add_special_tokens=False).ids
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0]
+        for k in range(100):
+            encoder.encode(" ".join(f"w{k}x{n}" for n in range(1000)))
+        assert tracemalloc.get_traced_memory()[0] - before < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_round_trip_gives_ids_and_text_from_one_worker(spark, path):
     words = read_vocabulary(path)
     rows = spark.createDataFrame([("naïve cafés, 12 of them",), ("",), (None,), ("<|endoftext|> \n\n x",)], "text string")
